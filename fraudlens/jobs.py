@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.plans import behaviour, kpis, rules, views
+from fraudlens.plans import (
+    analytics,
+    behaviour,
+    contracts,
+    ingest,
+    kpis,
+    maintenance,
+    quality,
+    rules,
+    summaries,
+    views,
+)
+from fraudlens.session import scratch_dir
 from fraudlens.sources import BankTables
 
 
@@ -286,3 +298,171 @@ def refund_bursts(spark: SparkSession, root: str) -> DataFrame:
 def avg_logins(spark: SparkSession, root: str) -> DataFrame:
     b = _bank(spark, root)
     return behaviour.avg_logins(b.customers, b.logins)
+
+
+# Data quality
+
+
+def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(_bank(spark, root).all())
+
+
+def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(_bank(spark, root).all())
+
+
+def missing_required_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_required(_bank(spark, root).all())
+
+
+def invalid_value_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invalid_values(_bank(spark, root).all())
+
+
+def validate_bank_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the four checks, write each one's violation rows under ``out`` and
+    report violations per table and check (read back from the written rows)."""
+    out = out or scratch_dir(spark, "quality")
+    written = {}
+    for name, rows in quality.run_checks(_bank(spark, root).all()).items():
+        path = f"{out}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        written[name] = spark.read.parquet(path)
+    return quality.violation_counts(written)
+
+
+# Analyst tables and profiles
+
+
+def enrich_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the enriched table partitioned by transaction date and return it."""
+    from fraudlens.sources.writer import write_by_date
+
+    b = _bank(spark, root)
+    enriched = summaries.enrich_transactions(b.current_txns, b.accounts, b.cards, b.merchants)
+    out = out or scratch_dir(spark, "enriched")
+    written = write_by_date(enriched, out, "txn_timestamp", sort_by=["account_id", "txn_timestamp"])
+    return written.select(*summaries.ENRICHED_COLUMNS)
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    b = _bank(spark, root)
+    return summaries.customer_summary(b.customers, b.accounts, b.current_txns, b.cards, b.logins)
+
+
+def merchant_summary(spark: SparkSession, root: str) -> DataFrame:
+    b = _bank(spark, root)
+    return summaries.merchant_summary(b.merchants, b.current_txns, b.accounts)
+
+
+def daily_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.daily_activity_summary(_bank(spark, root).current_txns)
+
+
+# Rule evaluation and approximate statistics
+
+
+def rule_precision_vs_labels(spark: SparkSession, root: str) -> DataFrame:
+    b = _bank(spark, root)
+    return analytics.rule_precision_vs_labels(b.current_txns, b.transaction_labels)
+
+
+def alert_precision_by_type(spark: SparkSession, root: str) -> DataFrame:
+    b = _bank(spark, root)
+    return analytics.alert_precision_by_type(b.fraud_alerts, b.transaction_labels)
+
+
+def customer_rule_flags(spark: SparkSession, root: str) -> DataFrame:
+    b = _bank(spark, root)
+    return analytics.customer_rule_flags(b.current_txns, b.accounts, b.logins, b.fraud_alerts)
+
+
+def amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.amount_quantiles(_bank(spark, root).current_txns)
+
+
+def approx_merchant_reach(spark: SparkSession, root: str) -> DataFrame:
+    b = _bank(spark, root)
+    return analytics.approx_merchant_reach(b.current_txns, b.accounts)
+
+
+def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_daily_active_accounts(_bank(spark, root).txns)
+
+
+# Loading, layout and maintenance
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.preview(_bank(spark, root).txns, ["transaction_id", "created_at"])
+
+
+def ingest_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the transaction feed into ``out``/clean (by date) and ``out``/quarantine."""
+    b = _bank(spark, root)
+    out = out or scratch_dir(spark, "ingest-transactions")
+    return ingest.ingest_transactions(
+        b.txns, b.accounts, b.cards, b.merchants, b.branches, f"{out}/clean", f"{out}/quarantine"
+    )
+
+
+def ingest_reference_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the five reference tables into ``out``; report rows read, written, rejected."""
+    from fraudlens.plans.contracts import apply_defaults
+
+    b = _bank(spark, root)
+    out = out or scratch_dir(spark, "ingest-reference")
+    names = ("customers", "branches", "accounts", "cards", "merchants")
+    raw = {n: apply_defaults(b.table(n), n) for n in names}
+    parts = []
+    rejected_all = []
+    for name, (accepted, rejected) in ingest.clean_reference_tables(raw).items():
+        accepted.write.mode("overwrite").parquet(f"{out}/{name}")
+        parts.append((name, "rows_read", raw[name]))
+        parts.append((name, "rows_written", spark.read.parquet(f"{out}/{name}")))
+        rejected_all.append(rejected)
+    ingest.union_all(rejected_all).write.mode("overwrite").parquet(f"{out}/_quarantine")
+    quarantine = spark.read.parquet(f"{out}/_quarantine")
+    for name in names:
+        parts.append((name, "rows_rejected", quarantine.where(quarantine["table_name"] == name)))
+    return ingest.load_report(parts, ["rows_read", "rows_written", "rows_rejected"])
+
+
+def ingest_activity_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load logins, transfers, alerts and labels into ``out``; report the counts."""
+    b = _bank(spark, root)
+    out = out or scratch_dir(spark, "ingest-activity")
+    names = ("logins", "transfers", "fraud_alerts", "transaction_labels")
+    raw = {n: b.table(n) for n in names}
+    cleaned = ingest.clean_activity_tables(raw, b.customers, b.accounts, b.txns)
+    parts = []
+    rejected_all = []
+    for name, (unique, accepted, rejected) in cleaned.items():
+        accepted.write.mode("overwrite").parquet(f"{out}/{name}")
+        parts.append((name, "rows_read", raw[name]))
+        parts.append((name, "_unique", unique))
+        parts.append((name, "rows_written", spark.read.parquet(f"{out}/{name}")))
+        rejected_all.append(rejected)
+    ingest.union_all(rejected_all).write.mode("overwrite").parquet(f"{out}/_quarantine")
+    quarantine = spark.read.parquet(f"{out}/_quarantine")
+    for name in names:
+        parts.append((name, "rows_rejected", quarantine.where(quarantine["table_name"] == name)))
+    report = ingest.load_report(parts, ["rows_read", "_unique", "rows_rejected", "rows_written"])
+    return report.select(
+        "table_name",
+        "rows_read",
+        (report["rows_read"] - report["_unique"]).alias("duplicates"),
+        "rows_rejected",
+        "rows_written",
+    )
+
+
+def write_partitioned_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the feed by date under ``out``, verify the round trip, report per date."""
+    out = out or scratch_dir(spark, "txns-by-date")
+    return maintenance.write_and_verify(_bank(spark, root).txns, out)
+
+
+def apply_customer_updates(spark: SparkSession, root: str) -> DataFrame:
+    b = _bank(spark, root)
+    return maintenance.apply_customer_updates(b.customers, b.customer_updates)

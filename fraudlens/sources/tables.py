@@ -83,6 +83,12 @@ class BankTables:
     def customer_updates(self) -> DataFrame:
         return self.table("customer_updates")
 
+    def all(self, names=None) -> dict[str, DataFrame]:
+        """The named tables (default: the ten bank tables) by name."""
+        from fraudlens.schemas import BANK_TABLES
+
+        return {n: self.table(n) for n in (names or BANK_TABLES)}
+
     @cached_property
     def current_txns(self) -> DataFrame:
         return current_transactions(self.txns)
