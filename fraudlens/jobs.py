@@ -8,15 +8,18 @@ transaction reports read the current version of each transaction.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.plans import (
+    alerts,
     analytics,
     behaviour,
     contracts,
     ingest,
     kpis,
     maintenance,
+    networks,
     quality,
     rules,
     summaries,
@@ -466,3 +469,53 @@ def write_partitioned_tables(spark: SparkSession, root: str, out: str | None = N
 def apply_customer_updates(spark: SparkSession, root: str) -> DataFrame:
     b = _bank(spark, root)
     return maintenance.apply_customer_updates(b.customers, b.customer_updates)
+
+
+# Networks
+
+
+def transfer_network_components(spark: SparkSession, root: str) -> DataFrame:
+    return networks.transfer_network_components(_bank(spark, root).transfers)
+
+
+def shared_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    b = _bank(spark, root)
+    return networks.shared_identity_clusters(b.accounts, b.cards, b.logins)
+
+
+# Alerts
+
+
+def raise_fraud_alerts(spark: SparkSession, root: str, alerts_table: str | None = None) -> DataFrame:
+    """Raise new open alerts and append them to the alert table at ``alerts_table``.
+
+    The table starts as a copy of the stored alerts when it does not exist
+    yet. Returns the alerts raised by this run; a second run raises none.
+    """
+    b = _bank(spark, root)
+    alerts_table = alerts_table or scratch_dir(spark, "alerts")
+    try:
+        existing = spark.read.parquet(alerts_table)
+    except AnalysisException:
+        b.fraud_alerts.write.parquet(alerts_table)
+        existing = spark.read.parquet(alerts_table)
+    raised = alerts.new_alerts(b.current_txns, b.merchants, existing, scratch_dir(spark, "alert-ids"))
+    raised.write.mode("append").parquet(alerts_table)
+    return raised
+
+
+# Whole report runs
+
+
+def full_report_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every view, KPI and rule result under ``out``; row count per result."""
+    from fraudlens import report
+
+    return report.run_report(spark, root, out or scratch_dir(spark, "report"))
+
+
+def rule_hits_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each fraud rule's flagged rows under ``out``; hits per rule."""
+    from fraudlens import report
+
+    return report.run_rules(spark, root, out or scratch_dir(spark, "rule-hits"))
