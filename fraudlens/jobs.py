@@ -19,6 +19,7 @@ from fraudlens.plans import (
     ingest,
     kpis,
     maintenance,
+    model,
     networks,
     quality,
     rules,
@@ -519,3 +520,47 @@ def rule_hits_summary(spark: SparkSession, root: str, out: str | None = None) ->
     from fraudlens import report
 
     return report.run_rules(spark, root, out or scratch_dir(spark, "rule-hits"))
+
+
+# Fraud model
+
+
+def fraud_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train the fraud model on the labels, save it under ``out``/model and write
+    every transaction's score to ``out``/scores; return the scores."""
+    b = _bank(spark, root)
+    out = out or scratch_dir(spark, "fraud-model")
+    return model.fraud_scores(
+        b.current_txns, b.transaction_labels, b.accounts, b.cards, b.merchants, f"{out}/model", f"{out}/scores"
+    )
+
+
+# Streaming jobs: each consumes the whole feed available now, then returns its table.
+
+
+def stream_transactions_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    from fraudlens.streaming import monitors
+
+    feed = monitors.read_feed(spark, root, "txns")
+    return monitors.stream_transactions_ingest(feed, state or scratch_dir(spark, "stream-ingest"))
+
+
+def stream_minute_velocity(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    from fraudlens.streaming import monitors
+
+    feed = monitors.read_feed(spark, root, "txns")
+    return monitors.stream_minute_velocity(feed, state or scratch_dir(spark, "stream-velocity"))
+
+
+def stream_daily_outflow(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    from fraudlens.streaming import monitors
+
+    feed = monitors.read_feed(spark, root, "txns")
+    return monitors.stream_daily_outflow(feed, state or scratch_dir(spark, "stream-outflow"))
+
+
+def stream_login_bursts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    from fraudlens.streaming import monitors
+
+    feed = monitors.read_feed(spark, root, "logins")
+    return monitors.stream_login_bursts(feed, state or scratch_dir(spark, "stream-logins"))

@@ -55,6 +55,33 @@ def _overwrite_dates(rows: DataFrame, path: str, staging: str) -> None:
     )
 
 
+def _winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows that win the merge, with their new date and the stored row's date."""
+    candidates = normalise_transactions(current_transactions(batch))
+    current = stored.select(
+        "transaction_id", F.col("created_at").alias("_stored_at"), F.col(DATE_COLUMN).alias("_old_date")
+    )
+    return (
+        candidates.join(current, "transaction_id", "left")
+        .where(F.col("_stored_at").isNull() | (F.col("created_at") > F.col("_stored_at")))
+        .withColumn(DATE_COLUMN, txn_date(TS))
+    )
+
+
+def changed_dates(spark: SparkSession, path: str, batch: DataFrame) -> list:
+    """Dates whose rows a merge of ``batch`` into ``path`` would change.
+
+    The list is bounded by the calendar span of the data.
+    """
+    winners = _winners(spark.read.parquet(path), batch)
+    dates = (
+        winners.select(F.col(DATE_COLUMN).alias("d"))
+        .union(winners.where(F.col("_old_date").isNotNull()).select(F.col("_old_date").alias("d")))
+        .distinct()
+    )
+    return sorted(r["d"] for r in dates.collect())
+
+
 def merge_transactions(
     spark: SparkSession, path: str, batch: DataFrame, staging: str
 ) -> tuple[DataFrame, list]:
@@ -66,27 +93,13 @@ def merge_transactions(
     (before or after the change) are rewritten. Returns the merged table and
     the dates that changed.
     """
+    dates = changed_dates(spark, path, batch)
     stored = spark.read.parquet(path)
-    candidates = normalise_transactions(current_transactions(batch))
-    current = stored.select("transaction_id", F.col("created_at").alias("_stored_at"), F.col(DATE_COLUMN).alias("_old_date"))
-    winners = (
-        candidates.join(current, "transaction_id", "left")
-        .where(F.col("_stored_at").isNull() | (F.col("created_at") > F.col("_stored_at")))
-        .withColumn(DATE_COLUMN, txn_date(TS))
-    )
-    changed_dates = (
-        winners.select(F.col(DATE_COLUMN).alias("d"))
-        .union(winners.where(F.col("_old_date").isNotNull()).select(F.col("_old_date").alias("d")))
-        .distinct()
-    )
-    # The set of changed dates is bounded by the calendar span of the data.
-    dates = [r["d"] for r in changed_dates.collect()]
     if not dates:
         return stored.select(*TXN_COLUMNS), dates
-    ids = winners.select("transaction_id")
-    kept = (
-        stored.where(F.col(DATE_COLUMN).isin(dates))
-        .join(ids, "transaction_id", "left_anti")
+    winners = _winners(stored, batch)
+    kept = stored.where(F.col(DATE_COLUMN).isin(dates)).join(
+        winners.select("transaction_id"), "transaction_id", "left_anti"
     )
     rebuilt = kept.unionByName(winners.select(*TXN_COLUMNS, DATE_COLUMN))
     _overwrite_dates(rebuilt, path, staging)
@@ -247,3 +260,8 @@ SELECT f.customer_id, f.first_name, f.last_name, f.email, f.phone, f.date_of_bir
   coalesce(max(o.changed_at) FILTER (WHERE o.stage = 1 AND (o.p_stage IS NULL OR NOT o.same)), max(o.updated_at)) AS updated_at
 FROM o JOIN o f ON f.customer_id = o.customer_id AND f.rn = f.n
 GROUP BY f.customer_id, f.first_name, f.last_name, f.email, f.phone, f.date_of_birth"""
+
+CURRENT_NORMALISED_TXNS_SQL = """SELECT transaction_id, account_id, related_account_id, card_id, merchant_id, branch_id,
+  lower(trim(transaction_type)) AS transaction_type, amount, currency, order_id, lower(trim(status)) AS status,
+  lower(trim(channel)) AS channel, txn_timestamp, created_at, merchant_city, merchant_country, txn_raw_json
+FROM txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1"""
