@@ -5,8 +5,9 @@ from fraudlens.functions.columns import (
     alert_type_name,
     epoch_micros,
     epoch_seconds,
+    int_div,
     norm,
     txn_date,
 )
 
-__all__ = ["alert_type_name", "epoch_micros", "epoch_seconds", "norm", "txn_date"]
+__all__ = ["alert_type_name", "epoch_micros", "epoch_seconds", "int_div", "norm", "txn_date"]

@@ -33,6 +33,12 @@ def epoch_micros(ts: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
 
 
+def int_div(c: str | Column, n: int) -> Column:
+    """Floor of ``c / n`` for integers, computed exactly in integer arithmetic."""
+    c = _col(c)
+    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+
+
 def txn_date(ts: str | Column) -> Column:
     """Calendar date of a wall-clock timestamp."""
     return F.to_date(_col(ts))

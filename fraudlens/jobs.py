@@ -264,7 +264,7 @@ def recent_logins(spark: SparkSession, root: str) -> DataFrame:
 
 def top_alerts(spark: SparkSession, root: str) -> DataFrame:
     b = _bank(spark, root)
-    return views.top_alerts(b.fraud_alerts, b.current_txns, b.accounts)
+    return views.top_alerts(b.fraud_alerts, b.txns, b.accounts)
 
 
 # Behavioural checks

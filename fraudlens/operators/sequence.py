@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions import epoch_micros
+from fraudlens.functions import epoch_micros, int_div
 
 SLICE = "_slice"
 CONTEXT = "_context"
@@ -64,7 +64,7 @@ def time_sliced(
     length = slice_seconds * _MICRO
     span = look_back_seconds * _MICRO
     us = epoch_micros(ts)
-    own = F.floor(F.col(MICROS) / F.lit(length))
+    own = int_div(MICROS, length)
     # An event is context for the next slice when it lies within the look-back
     # span of that slice's start.
     needed_next = F.col(MICROS) > (own + 1) * F.lit(length) - F.lit(span)
@@ -118,7 +118,7 @@ def breaches(
 
 
 def _hour_of(ts: str) -> Column:
-    return F.floor(epoch_micros(ts) / F.lit(3600 * _MICRO))
+    return int_div(epoch_micros(ts), 3600 * _MICRO)
 
 
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str) -> DataFrame:
@@ -160,7 +160,7 @@ def row_sliced(
     if rows_per_slice <= look_back:
         raise ValueError("a slice must hold more rows than the look-back")
     positioned = with_positions(df, keys, order, ts)
-    own = F.floor(F.col(POS) / F.lit(rows_per_slice))
+    own = int_div(POS, rows_per_slice)
     needed_next = F.pmod(F.col(POS), F.lit(rows_per_slice)) >= rows_per_slice - look_back
     copies = F.when(
         needed_next,

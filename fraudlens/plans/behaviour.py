@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions import norm, txn_date
+from fraudlens.functions import int_div, norm, txn_date
 from fraudlens.functions.decimals import MEAN_TYPE, money_sum
 from fraudlens.operators import sequence
 from fraudlens.plans import kpis
@@ -97,7 +97,7 @@ def card_location_hops(t: DataFrame, merchants: DataFrame, minutes: int = 15) ->
         "prev_transaction_id",
         "prev_city",
         "city",
-        F.floor(gap_us / 1_000_000).cast("bigint").alias("gap_seconds"),
+        int_div(gap_us, 1_000_000).alias("gap_seconds"),
     )
 
 

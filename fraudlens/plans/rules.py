@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions import epoch_seconds, norm
+from fraudlens.functions import epoch_seconds, int_div, norm
 from fraudlens.functions.decimals import mean_of
 from fraudlens.plans import kpis
 from fraudlens.plans.oracle import CURRENT_TXNS, avg6
@@ -56,7 +56,7 @@ def minute_velocity(t: DataFrame, threshold: int = 10) -> DataFrame:
     One row per such (account, minute); the window bounds are the first and
     last event times inside the minute.
     """
-    minute = F.floor(epoch_seconds(TS) / 60)
+    minute = int_div(epoch_seconds(TS), 60)
     return (
         t.groupBy("account_id", minute.alias("minute"))
         .agg(

@@ -7,8 +7,8 @@ limited view is repeatable.
 Plan notes. A view that keeps every row of its left side (left joins on a
 unique parent key) takes its top ``n`` first and joins only those rows. The
 top-``n`` keys are then a bounded set, so restricting the large side to them
-uses a broadcast of at most ``n`` keys; a semi join on transaction_id is pushed
-below the per-transaction version ranking, so only those ids are ranked.
+uses a broadcast of at most ``n`` keys, applied to the raw feed before the
+per-transaction version ranking, so only those ids are ranked.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions import norm
+from fraudlens.operators.latest import current_transactions
 from fraudlens.plans.oracle import CURRENT_TXNS
 
 
@@ -123,8 +124,13 @@ def recent_logins(
     return _limit(ordered, n)
 
 
-def top_alerts(alerts: DataFrame, t: DataFrame, accounts: DataFrame, n: int | None = 30) -> DataFrame:
-    """Highest-scored alerts with their transaction and the alert account's owner."""
+def top_alerts(alerts: DataFrame, txns: DataFrame, accounts: DataFrame, n: int | None = 30) -> DataFrame:
+    """Highest-scored alerts with their transaction and the alert account's owner.
+
+    ``txns`` may be the raw feed or current transactions: only the alerted
+    ids are kept, then reduced to their latest version, so just those
+    transactions are ranked rather than the whole feed.
+    """
     top = _limit(
         alerts.orderBy(F.col("alert_score").desc_nulls_last(), "alert_id").select(
             "alert_id",
@@ -142,7 +148,7 @@ def top_alerts(alerts: DataFrame, t: DataFrame, accounts: DataFrame, n: int | No
     )
     if n is not None:
         ids = F.broadcast(ids)
-    tx = t.join(ids, "transaction_id", "left_semi").select(
+    tx = current_transactions(txns.join(ids, "transaction_id", "left_semi")).select(
         "transaction_id", "amount", norm("transaction_type").alias("transaction_type")
     )
     acc = accounts.select("account_id", "customer_id")

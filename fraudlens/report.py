@@ -31,7 +31,7 @@ VIEWS: dict[str, Result] = {
     "transaction_merchants": lambda b: views.transaction_merchants(b.current_txns, b.merchants),
     "transaction_cards": lambda b: views.transaction_cards(b.current_txns, b.cards),
     "recent_logins": lambda b: views.recent_logins(b.logins, b.customers, b.accounts),
-    "top_alerts": lambda b: views.top_alerts(b.fraud_alerts, b.current_txns, b.accounts),
+    "top_alerts": lambda b: views.top_alerts(b.fraud_alerts, b.txns, b.accounts),
 }
 
 KPIS: dict[str, Result] = {
