@@ -282,6 +282,11 @@ def same_day_countries(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.same_day_countries(_bank(spark, root).current_txns)
 
 
+def same_day_countries_by_card(spark: SparkSession, root: str) -> DataFrame:
+    """Cards used in more than two merchant countries on one calendar day."""
+    return behaviour.same_day_countries(_bank(spark, root).current_txns, key="card_id")
+
+
 def card_location_hops(spark: SparkSession, root: str) -> DataFrame:
     b = _bank(spark, root)
     return behaviour.card_location_hops(b.current_txns, b.merchants)

@@ -208,3 +208,8 @@ AVG_LOGINS_SQL = """SELECT avg(n) AS avg_logins FROM (
   SELECT l.customer_id, count(*) AS n FROM logins l JOIN customers c ON l.customer_id = c.customer_id
   GROUP BY l.customer_id
 )"""
+
+SAME_DAY_COUNTRIES_BY_CARD_SQL = f"""WITH {CURRENT_TXNS}
+SELECT card_id, CAST(txn_timestamp AS DATE) AS txn_date,
+  count(DISTINCT lower(trim(merchant_country))) AS country_count
+FROM t WHERE card_id IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT lower(trim(merchant_country))) > 2"""
