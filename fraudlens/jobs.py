@@ -382,7 +382,7 @@ def alert_precision_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_rule_flags(spark: SparkSession, root: str) -> DataFrame:
-    b = _bank(spark, root)
+    b = _bank(spark, root).materialise_current(scratch_dir(spark, "current-txns"))
     return analytics.customer_rule_flags(b.current_txns, b.accounts, b.logins, b.fraud_alerts)
 
 
@@ -498,7 +498,7 @@ def raise_fraud_alerts(spark: SparkSession, root: str, alerts_table: str | None
     The table starts as a copy of the stored alerts when it does not exist
     yet. Returns the alerts raised by this run; a second run raises none.
     """
-    b = _bank(spark, root)
+    b = _bank(spark, root).materialise_current(scratch_dir(spark, "current-txns"))
     alerts_table = alerts_table or scratch_dir(spark, "alerts")
     try:
         existing = spark.read.parquet(alerts_table)
@@ -533,8 +533,8 @@ def rule_hits_summary(spark: SparkSession, root: str, out: str | None = None) ->
 def fraud_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Train the fraud model on the labels, save it under ``out``/model and write
     every transaction's score to ``out``/scores; return the scores."""
-    b = _bank(spark, root)
     out = out or scratch_dir(spark, "fraud-model")
+    b = _bank(spark, root).materialise_current(f"{out}/current_txns")
     return model.fraud_scores(
         b.current_txns, b.transaction_labels, b.accounts, b.cards, b.merchants, f"{out}/model", f"{out}/scores"
     )

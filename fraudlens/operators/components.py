@@ -58,7 +58,9 @@ def _materialise(df: DataFrame, folder: str, step: int) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equality of two duplicate-free edge sets: equal sizes, all shared."""
+    n = a.count()
+    return n == b.count() and a.join(b, [U, V]).count() == n
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:

@@ -45,7 +45,7 @@ def _overwrite_dates(rows: DataFrame, path: str, staging: str) -> None:
     """Replace the date partitions present in ``rows`` (with date column) at ``path``."""
     spark = rows.sparkSession
     laid = layout_by_date(rows.drop(DATE_COLUMN), TS, ["account_id", TS])
-    laid.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(staging)
+    laid.write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy(DATE_COLUMN).parquet(staging)
     staged = spark.read.parquet(staging)
     (
         staged.write.mode("overwrite")

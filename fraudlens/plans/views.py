@@ -26,9 +26,17 @@ def _limit(df: DataFrame, n: int | None) -> DataFrame:
 
 
 def customer_accounts(customers: DataFrame, accounts: DataFrame, n: int | None = 20) -> DataFrame:
-    """Accounts with their owners, first ``n`` by account_id."""
+    """Accounts with their owners, first ``n`` by account_id.
+
+    Accounts of known owners are found with a semi join, the first ``n`` taken,
+    and only those are joined to their owners' names.
+    """
     owners = customers.select("customer_id", "first_name", "last_name")
-    joined = accounts.join(owners, "customer_id").select(
+    known = accounts.select("account_id", "customer_id", "account_type", "balance").join(
+        customers.select("customer_id"), "customer_id", "left_semi"
+    )
+    first = _limit(known.orderBy("account_id"), n)
+    joined = first.join(owners, "customer_id").select(
         "customer_id",
         "first_name",
         "last_name",
@@ -40,8 +48,16 @@ def customer_accounts(customers: DataFrame, accounts: DataFrame, n: int | None =
 
 
 def recent_transactions(accounts: DataFrame, t: DataFrame, n: int | None = 20) -> DataFrame:
-    """Newest transactions of known accounts with the account's owner."""
-    joined = t.join(accounts.select("account_id", "customer_id"), "account_id").select(
+    """Newest transactions of known accounts with the account's owner.
+
+    Transactions of known accounts are found with a semi join, the newest
+    ``n`` taken, and only those are joined to their owners.
+    """
+    known = t.select(
+        "account_id", "transaction_id", "transaction_type", "amount", "status", "txn_timestamp"
+    ).join(accounts.select("account_id"), "account_id", "left_semi")
+    newest = _limit(known.orderBy(F.col("txn_timestamp").desc(), "transaction_id"), n)
+    joined = newest.join(accounts.select("account_id", "customer_id"), "account_id").select(
         "account_id",
         "customer_id",
         "transaction_id",

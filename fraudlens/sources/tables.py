@@ -92,3 +92,14 @@ class BankTables:
     @cached_property
     def current_txns(self) -> DataFrame:
         return current_transactions(self.txns)
+
+    def materialise_current(self, path: str) -> "BankTables":
+        """Write the current transactions to ``path`` once and read them from there.
+
+        Jobs that run several plans over current transactions call this first,
+        so the version ranking (a shuffle of the feed) happens once and the
+        plans scan a stored table with column pruning and filter pushdown.
+        """
+        self.current_txns.write.mode("overwrite").parquet(path)
+        self.__dict__["current_txns"] = self.spark.read.parquet(path)
+        return self

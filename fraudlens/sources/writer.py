@@ -3,8 +3,10 @@
 Fact tables are written partitioned by the calendar date of their event time
 and sorted within each date by account and time, so a date range prunes
 whole directories and an account lookup skips row groups by their min/max
-statistics. Rows are hash-distributed on the date and a random salt, so a
-busy day becomes several files of bounded size rather than one huge task.
+statistics. Rows are range-partitioned on (date, sort columns): tasks get
+balanced slices of the sort order whatever the skew of a day or an account
+(a busy account's day is split by time across tasks), and each task writes
+files for one or a few dates. ``max_rows_per_file`` caps file size.
 """
 
 from __future__ import annotations
@@ -12,8 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from fraudlens.functions import txn_date
 
 DATE_COLUMN = "txn_date"
@@ -24,12 +24,11 @@ def with_date(df: DataFrame, ts: str, name: str = DATE_COLUMN) -> DataFrame:
 
 
 def layout_by_date(
-    df: DataFrame, ts: str, sort_by: Sequence[str], files_per_day: int = 8, name: str = DATE_COLUMN
+    df: DataFrame, ts: str, sort_by: Sequence[str], name: str = DATE_COLUMN
 ) -> DataFrame:
-    """Distribute rows by (date, salt) and sort each task's rows by date and ``sort_by``."""
+    """Range-partition rows on (date, ``sort_by``) and sort each task's rows the same way."""
     dated = with_date(df, ts, name)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-    return dated.repartition(name, salt).sortWithinPartitions(name, *sort_by)
+    return dated.repartitionByRange(name, *sort_by).sortWithinPartitions(name, *sort_by)
 
 
 def write_by_date(
@@ -38,8 +37,14 @@ def write_by_date(
     ts: str,
     sort_by: Sequence[str],
     mode: str = "overwrite",
-    files_per_day: int = 8,
+    max_rows_per_file: int = 5_000_000,
 ) -> DataFrame:
     """Write ``df`` partitioned by the date of ``ts`` and return the written table."""
-    layout_by_date(df, ts, sort_by, files_per_day).write.mode(mode).partitionBy(DATE_COLUMN).parquet(path)
+    (
+        layout_by_date(df, ts, sort_by)
+        .write.mode(mode)
+        .option("maxRecordsPerFile", max_rows_per_file)
+        .partitionBy(DATE_COLUMN)
+        .parquet(path)
+    )
     return df.sparkSession.read.parquet(path)
