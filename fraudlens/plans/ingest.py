@@ -265,3 +265,98 @@ def load_report(parts: list[tuple[str, str, DataFrame]], kinds: Sequence[str]) -
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def _in_list(col: str, values) -> str:
+    listed = ", ".join(f"'{v}'" for v in values)
+    return f"lower(trim({col})) IN ({listed})"
+
+
+def _fits(col: str, n: int) -> str:
+    return f"coalesce(length({col}) <= {n}, true)"
+
+
+def _fits_all(table: str, lengths: dict) -> str:
+    return " AND ".join(_fits(c, n) for c, n in lengths.get(table, {}).items()) or "true"
+
+
+INGEST_TRANSACTIONS_SQL = f"""WITH t AS (
+  SELECT * REPLACE (lower(trim(transaction_type)) AS transaction_type, lower(trim(status)) AS status,
+    lower(trim(channel)) AS channel)
+  FROM txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1
+)
+SELECT transaction_id, account_id, related_account_id, card_id, merchant_id, branch_id, transaction_type, amount,
+  currency, order_id, status, channel, txn_timestamp, created_at, merchant_city, merchant_country, txn_raw_json
+FROM t
+WHERE amount IS NOT NULL AND {_in_list('transaction_type', TRANSACTION_TYPES)}
+  AND (status IS NULL OR {_in_list('status', TRANSACTION_STATUSES)})
+  AND (channel IS NULL OR {_in_list('channel', CHANNELS)})
+  AND (txn_raw_json IS NULL OR json_valid(txn_raw_json))
+  AND (account_id IS NULL OR account_id IN (SELECT account_id FROM accounts))
+  AND (card_id IS NULL OR card_id IN (SELECT card_id FROM cards))
+  AND (merchant_id IS NULL OR merchant_id IN (SELECT merchant_id FROM merchants))
+  AND (branch_id IS NULL OR branch_id IN (SELECT branch_id FROM branches))"""
+
+
+def _enums_ok(table: str) -> str:
+    return " AND ".join(
+        f"({c} IS NULL OR {_in_list(c, allowed)})" for c, allowed in REFERENCE_ENUMS.get(table, {}).items()
+    ) or "true"
+
+
+INGEST_REFERENCE_TABLES_SQL = f"""WITH c AS (
+  SELECT *, {_fits_all('customers', REFERENCE_LENGTHS)} AS base_ok FROM customers
+),
+owner AS (
+  SELECT lower(trim(email)) AS e, min(customer_id) AS m FROM c WHERE base_ok AND email IS NOT NULL GROUP BY 1
+),
+cw AS (
+  SELECT c.* FROM c LEFT JOIN owner o ON lower(trim(c.email)) = o.e
+  WHERE c.base_ok AND (o.m IS NULL OR c.customer_id <= o.m)
+),
+bw AS (SELECT * FROM branches WHERE {_fits_all('branches', REFERENCE_LENGTHS)}),
+mw AS (SELECT * FROM merchants WHERE {_fits_all('merchants', REFERENCE_LENGTHS)}),
+aw AS (
+  SELECT * FROM accounts WHERE customer_id IS NOT NULL AND {_fits_all('accounts', REFERENCE_LENGTHS)}
+    AND {_enums_ok('accounts')} AND customer_id IN (SELECT customer_id FROM cw)
+    AND (branch_id IS NULL OR branch_id IN (SELECT branch_id FROM bw))
+),
+kw AS (
+  SELECT * FROM cards WHERE account_id IS NOT NULL AND card_number_hash IS NOT NULL
+    AND {_fits_all('cards', REFERENCE_LENGTHS)} AND {_enums_ok('cards')}
+    AND account_id IN (SELECT account_id FROM aw)
+),
+counts AS (
+  SELECT 'customers' AS table_name, (SELECT count(*) FROM customers) AS rows_read, (SELECT count(*) FROM cw) AS rows_written
+  UNION ALL SELECT 'branches', (SELECT count(*) FROM branches), (SELECT count(*) FROM bw)
+  UNION ALL SELECT 'accounts', (SELECT count(*) FROM accounts), (SELECT count(*) FROM aw)
+  UNION ALL SELECT 'cards', (SELECT count(*) FROM cards), (SELECT count(*) FROM kw)
+  UNION ALL SELECT 'merchants', (SELECT count(*) FROM merchants), (SELECT count(*) FROM mw)
+)
+SELECT table_name, rows_read, rows_written, rows_read - rows_written AS rows_rejected FROM counts"""
+
+
+def _activity_sql() -> str:
+    keep = {
+        "logins": f"customer_id IS NOT NULL AND login_time IS NOT NULL AND {_fits_all('logins', ACTIVITY_LENGTHS)}"
+        " AND customer_id IN (SELECT customer_id FROM customers)",
+        "transfers": "from_account IS NOT NULL AND to_account IS NOT NULL AND amount IS NOT NULL"
+        f" AND transfer_timestamp IS NOT NULL AND (status IS NULL OR {_in_list('status', TRANSFER_STATUSES)})",
+        "fraud_alerts": f"(alert_status IS NULL OR {_in_list('alert_status', ALERT_STATUSES)})"
+        " AND (account_id IS NULL OR account_id IN (SELECT account_id FROM accounts))"
+        " AND (transaction_id IS NULL OR transaction_id IN (SELECT transaction_id FROM txns))",
+        "transaction_labels": f"(label_source IS NULL OR {_in_list('label_source', LABEL_SOURCES)})"
+        " AND (transaction_id IS NULL OR transaction_id IN (SELECT transaction_id FROM txns))",
+    }
+    parts = []
+    for table, condition in keep.items():
+        parts.append(
+            f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_read,
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicates,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) WHERE {condition}) AS rows_rejected,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) WHERE {condition}) AS rows_written"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+INGEST_ACTIVITY_TABLES_SQL = _activity_sql()

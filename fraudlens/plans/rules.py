@@ -41,9 +41,16 @@ def flag_groups(
     measure: Column,
     name: str,
     threshold,
+    drop_null_keys: bool = False,
 ) -> DataFrame:
-    """Groups of ``df`` by ``keys`` whose ``measure`` is strictly above ``threshold``."""
-    return df.groupBy(*keys).agg(measure.alias(name)).where(F.col(name) > threshold)
+    """Groups of ``df`` by ``keys`` whose ``measure`` is strictly above ``threshold``.
+
+    A null key forms its own group unless ``drop_null_keys``.
+    """
+    groups = df.groupBy(*keys).agg(measure.alias(name)).where(F.col(name) > threshold)
+    if drop_null_keys:
+        groups = groups.dropna(subset=groups.columns[: len(keys)])
+    return groups
 
 
 def _of_type(t: DataFrame, kind: str) -> DataFrame:
@@ -91,7 +98,7 @@ def many_devices(logins: DataFrame, threshold: int = 3) -> DataFrame:
     )
 
 
-def shared_ips(logins: DataFrame, threshold: int = 3) -> DataFrame:
+def shared_ips(logins: DataFrame, threshold: int = 3, drop_null_keys: bool = False) -> DataFrame:
     """Addresses used by more than ``threshold`` customers; null is one address."""
     return flag_groups(
         logins,
@@ -99,6 +106,7 @@ def shared_ips(logins: DataFrame, threshold: int = 3) -> DataFrame:
         F.count_distinct("customer_id"),
         "different_customers",
         threshold,
+        drop_null_keys,
     )
 
 
@@ -160,11 +168,15 @@ def shared_cards(cards: DataFrame, threshold: int = 1) -> DataFrame:
     )
 
 
-def merchant_exposure(t: DataFrame, accounts: DataFrame, threshold: int = 50) -> DataFrame:
+def merchant_exposure(
+    t: DataFrame, accounts: DataFrame, threshold: int = 50, drop_null_keys: bool = False
+) -> DataFrame:
     """Merchants reached by more than ``threshold`` customers; null merchant is one group."""
     pairs = t.select("account_id", "merchant_id").distinct()
     reached = pairs.join(accounts.select("account_id", "customer_id"), "account_id")
-    return flag_groups(reached, ["merchant_id"], F.count_distinct("customer_id"), "unique_customers", threshold)
+    return flag_groups(
+        reached, ["merchant_id"], F.count_distinct("customer_id"), "unique_customers", threshold, drop_null_keys
+    )
 
 
 def refunds(t: DataFrame) -> DataFrame:
@@ -177,16 +189,20 @@ def multi_account_logins(logins: DataFrame, threshold: int = 1) -> DataFrame:
     return flag_groups(logins, ["customer_id"], F.count_distinct("account_id"), "total_accounts", threshold)
 
 
-def repeat_alerts(alerts: DataFrame, threshold: int = 5) -> DataFrame:
+def repeat_alerts(alerts: DataFrame, threshold: int = 5, drop_null_keys: bool = False) -> DataFrame:
     """Accounts with more than ``threshold`` alerts; null account is one group."""
-    return flag_groups(alerts, ["account_id"], _rows(), "total_alerts", threshold)
+    return flag_groups(alerts, ["account_id"], _rows(), "total_alerts", threshold, drop_null_keys)
 
 
-def card_many_cities(t: DataFrame, merchants: DataFrame, threshold: int = 5) -> DataFrame:
+def card_many_cities(
+    t: DataFrame, merchants: DataFrame, threshold: int = 5, drop_null_keys: bool = False
+) -> DataFrame:
     """Cards used at merchants in more than ``threshold`` cities; cardless rows are one group."""
     pairs = t.select("card_id", "merchant_id").distinct()
     located = pairs.join(merchants.select("merchant_id", "city"), "merchant_id", "left")
-    return flag_groups(located, ["card_id"], F.count_distinct(norm("city")), "different_cities", threshold)
+    return flag_groups(
+        located, ["card_id"], F.count_distinct(norm("city")), "different_cities", threshold, drop_null_keys
+    )
 
 
 def many_transfers(transfers: DataFrame, threshold: int = 10) -> DataFrame:

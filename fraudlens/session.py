@@ -35,8 +35,9 @@ def build_session(master: str | None = None, app: str = "fraudlens", **conf: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none, as in a local run, a fresh local folder
-    is created and registered.
+    Only when the session names none and runs in local mode, a fresh local
+    folder is created and registered; on a cluster the setting is required,
+    since a machine-local folder is not visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -44,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir() or current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     local = tempfile.mkdtemp(prefix="fraudlens-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -22,6 +22,7 @@ MODULES = [
     "fraudlens.plans.summaries",
     "fraudlens.plans.analytics",
     "fraudlens.plans.contracts",
+    "fraudlens.plans.ingest",
     "fraudlens.plans.maintenance",
     "fraudlens.plans.networks",
     "fraudlens.plans.alerts",

@@ -167,3 +167,12 @@ def test_latest_version_wins(spark):
     final = txn(1, "2024-01-02 10:00:00", status="success", created_at=dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc))
     t = current_transactions(table(spark, "txns", [first, final, final]))
     assert [r.status for r in t.collect()] == ["success"]
+
+
+def test_null_key_groups_can_be_dropped(spark):
+    alerts = [{"alert_id": i, "account_id": None} for i in range(6)] + [
+        {"alert_id": 10 + i, "account_id": 3} for i in range(6)
+    ]
+    df = table(spark, "fraud_alerts", alerts)
+    assert sorted((r.account_id or 0) for r in rules.repeat_alerts(df).collect()) == [0, 3]
+    assert [r.account_id for r in rules.repeat_alerts(df, drop_null_keys=True).collect()] == [3]
