@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = dt.datetime(1970, 1, 1)
+# The wall-clock epoch, parsed from text so no time zone takes part.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: str | Column) -> Column:

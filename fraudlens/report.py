@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -111,16 +112,27 @@ class _Materialised(BankTables):
 
 
 def run_results(
-    spark: SparkSession, source_root: str, output_root: str, results: dict[str, Result]
+    spark: SparkSession,
+    source_root: str,
+    output_root: str,
+    results: dict[str, Result],
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
-    """Write each of ``results`` under ``output_root``; one (output_name, row_count) row each."""
+    """Write each of ``results`` under ``output_root``; one (output_name, row_count) row each.
+
+    Results are submitted from ``concurrent_jobs`` threads, so small results
+    overlap instead of leaving the cluster idle between jobs.
+    """
     bank = BankTables(spark, source_root)
     current = _write_once(lambda: bank.current_txns, os.path.join(output_root, "_current_txns"), spark)
     bank = _Materialised(spark, source_root, current)
-    written = {
-        name: _write_once(lambda make=make: make(bank), os.path.join(output_root, name), spark)
-        for name, make in results.items()
-    }
+
+    def write(item):
+        name, make = item
+        return name, _write_once(lambda: make(bank), os.path.join(output_root, name), spark)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        written = dict(pool.map(write, results.items()))
     tagged = [df.select(F.lit(name).alias("output_name")) for name, df in written.items()]
     counts = tagged[0]
     for df in tagged[1:]:
