@@ -293,7 +293,13 @@ def card_location_hops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def amount_spikes(spark: SparkSession, root: str) -> DataFrame:
-    return behaviour.amount_spikes(_bank(spark, root).current_txns)
+    """Amount spikes over a stored narrow copy of the current amounts, so the
+    version ranking runs once although positions read the rows twice."""
+    t = _bank(spark, root).current_txns
+    narrow = t.where(t["amount"].isNotNull()).select("account_id", "transaction_id", "amount", "txn_timestamp")
+    path = scratch_dir(spark, "amounts")
+    narrow.write.mode("overwrite").parquet(path)
+    return behaviour.amount_spikes(spark.read.parquet(path))
 
 
 def login_bursts(spark: SparkSession, root: str) -> DataFrame:

@@ -117,16 +117,24 @@ def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFram
     Exact repeats act once. updated_at moves to the changed_at of the last
     change that altered a field (compared exactly, null-safe); an unknown id
     is inserted from its first change.
+
+    Only customers named in the feed are re-sequenced: the rest pass through
+    an anti join on the feed's ids, so the cost follows the feed's size rather
+    than the customer table's.
     """
     cols = ("customer_id", *CUSTOMER_FIELDS)
-    base = customers.select(
+    out_cols = [*cols, "created_at", "updated_at"]
+    changes = updates.select(*cols, "changed_at").distinct()
+    ids = changes.select("customer_id").distinct()
+    untouched = customers.join(ids, "customer_id", "left_anti").select(*out_cols)
+    base = customers.join(ids, "customer_id", "left_semi").select(
         *cols,
         F.lit(0).alias("_stage"),
         F.lit(None).cast("timestamp").alias("changed_at"),
         "created_at",
         "updated_at",
     )
-    changes = updates.select(*cols, "changed_at").distinct().select(
+    staged = changes.select(
         *cols,
         F.lit(1).alias("_stage"),
         "changed_at",
@@ -140,7 +148,7 @@ def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFram
     altered = ~has_prev | ~F.coalesce(
         prev_same[0] & prev_same[1] & prev_same[2] & prev_same[3] & prev_same[4], F.lit(False)
     )
-    seq = base.unionByName(changes).withColumn("_altered", F.when(F.col("_stage") == 1, altered))
+    seq = base.unionByName(staged).withColumn("_altered", F.when(F.col("_stage") == 1, altered))
     # Struct comparison puts nulls first, matching the window order.
     last = F.max_by(F.struct(*CUSTOMER_FIELDS), F.struct("_stage", "changed_at", *CUSTOMER_FIELDS))
     result = seq.groupBy("customer_id").agg(
@@ -151,12 +159,13 @@ def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFram
         F.max(F.when(F.col("_altered"), F.col("changed_at"))).alias("_last_altered"),
         F.min("_stage").alias("_is_new"),
     )
-    return result.select(
+    touched = result.select(
         "customer_id",
         *[F.col(f"_final.{c}").alias(c) for c in CUSTOMER_FIELDS],
         F.when(F.col("_is_new") == 1, F.col("_first_change")).otherwise(F.col("_created")).alias("created_at"),
         F.coalesce(F.col("_last_altered"), F.col("_updated")).alias("updated_at"),
     )
+    return untouched.unionByName(touched)
 
 
 def summary_for_dates(t: DataFrame) -> DataFrame:
