@@ -287,6 +287,23 @@ def same_day_countries_by_card(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.same_day_countries(_bank(spark, root).current_txns, key="card_id")
 
 
+def risky_merchant_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions at merchants in the high-risk categories."""
+    b = _bank(spark, root)
+    return behaviour.risky_merchant_transactions(b.current_txns, b.merchants)
+
+
+def atm_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with more than five cash withdrawals at ATMs."""
+    return behaviour.atm_withdrawals(_bank(spark, root).current_txns)
+
+
+def customer_failed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with more than five failed transactions over their accounts."""
+    b = _bank(spark, root)
+    return behaviour.customer_failed_transactions(b.current_txns, b.accounts)
+
+
 def card_location_hops(spark: SparkSession, root: str) -> DataFrame:
     b = _bank(spark, root)
     return behaviour.card_location_hops(b.current_txns, b.merchants)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions import int_div, norm, txn_date
 from fraudlens.functions.decimals import MEAN_TYPE, money_sum
 from fraudlens.operators import sequence
-from fraudlens.plans import kpis
+from fraudlens.plans import kpis, rules
 from fraudlens.plans.oracle import CURRENT_TXNS
 
 TS = "txn_timestamp"
@@ -152,6 +152,36 @@ def avg_logins(customers: DataFrame, logins: DataFrame) -> DataFrame:
     )
 
 
+def risky_merchant_transactions(
+    t: DataFrame, merchants: DataFrame, codes=None
+) -> DataFrame:
+    """Transactions made at merchants in the high-risk categories.
+
+    The classic rule lists the risky merchants themselves; this lists the
+    payments that involve them.
+    """
+    codes = codes or rules.RISKY_CATEGORY_CODES
+    risky = rules.risky_merchants(merchants, codes).select("merchant_id")
+    return t.join(risky, "merchant_id", "left_semi").select(*t.columns)
+
+
+def atm_withdrawals(t: DataFrame, threshold: int = 5) -> DataFrame:
+    """Accounts with more than ``threshold`` cash withdrawals at ATMs."""
+    atm = t.where((norm("transaction_type") == "cash_withdrawal") & (norm("channel") == "atm"))
+    return rules.flag_groups(atm, ["account_id"], F.count(F.lit(1)), "atm_withdrawals", threshold)
+
+
+def customer_failed_transactions(t: DataFrame, accounts: DataFrame, threshold: int = 5) -> DataFrame:
+    """Customers with more than ``threshold`` failed transactions over their accounts."""
+    per_account = t.where(norm("status") == "failed").groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_account.join(accounts.select("account_id", "customer_id"), "account_id")
+        .groupBy("customer_id")
+        .agg(F.sum("n").alias("failed_txns"))
+        .where(F.col("failed_txns") > threshold)
+    )
+
+
 def _trailing_sql(source: str, key: str, ts: str, seconds: int, threshold: int) -> str:
     return f"""c AS (
   SELECT {key}, {ts},
@@ -213,3 +243,16 @@ SAME_DAY_COUNTRIES_BY_CARD_SQL = f"""WITH {CURRENT_TXNS}
 SELECT card_id, CAST(txn_timestamp AS DATE) AS txn_date,
   count(DISTINCT lower(trim(merchant_country))) AS country_count
 FROM t WHERE card_id IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT lower(trim(merchant_country))) > 2"""
+
+RISKY_MERCHANT_TRANSACTIONS_SQL = f"""WITH {CURRENT_TXNS}
+SELECT t.* FROM t WHERE t.merchant_id IN (
+  SELECT merchant_id FROM merchants WHERE trim(merchant_category_code) IN ('5411', '5814', '4111'))"""
+
+ATM_WITHDRAWALS_SQL = f"""WITH {CURRENT_TXNS}
+SELECT account_id, count(*) AS atm_withdrawals FROM t
+WHERE lower(trim(transaction_type)) = 'cash_withdrawal' AND lower(trim(channel)) = 'atm'
+GROUP BY account_id HAVING count(*) > 5"""
+
+CUSTOMER_FAILED_TRANSACTIONS_SQL = f"""WITH {CURRENT_TXNS}
+SELECT a.customer_id, count(*) AS failed_txns FROM t JOIN accounts a ON t.account_id = a.account_id
+WHERE lower(trim(t.status)) = 'failed' GROUP BY a.customer_id HAVING count(*) > 5"""
