@@ -9,7 +9,8 @@ violating rows, so a caller can reject, quarantine or report them:
 * ``orphan_references``: non-null references that match no parent row;
 * ``missing_required``: rows leaving a required column null;
 * ``invalid_values``: enum, length and JSON violations;
-* ``validate``: the four together, counted per table and check.
+* ``run_checks`` and ``violation_counts``: the four together, counted per
+  table and check.
 
 Each check unions narrow projections of the tables and then shuffles once, so
 the cost is one pass over each table whatever the number of columns checked.
