@@ -21,8 +21,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(root, name))
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    A table written by day (``write_table``) carries a date partition level;
+    only the declared columns are returned.
+    """
+    decl = TABLES[name]
+    return spark.read.schema(decl.schema).parquet(table_path(root, name)).select(*decl.columns)
 
 
 class BankTables:

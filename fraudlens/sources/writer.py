@@ -48,3 +48,30 @@ def write_by_date(
         .parquet(path)
     )
     return df.sparkSession.read.parquet(path)
+
+
+# Event-time column and sort order of the fact tables; other tables are
+# written sorted by their key.
+FACT_LAYOUT = {
+    "txns": ("txn_timestamp", ["account_id", "txn_timestamp"]),
+    "logins": ("login_time", ["customer_id", "login_time"]),
+    "transfers": ("transfer_timestamp", ["from_account", "transfer_timestamp"]),
+}
+
+
+def write_table(df: DataFrame, table: str, root: str) -> DataFrame:
+    """Persist ``df`` as table ``table`` under ``root`` and return the stored table.
+
+    Fact tables are laid out by event date and sorted by entity and time
+    within each date; the others are range-partitioned and sorted by key.
+    """
+    from fraudlens.schemas import TABLES
+    from fraudlens.sources.tables import table_path
+
+    path = table_path(root, table)
+    if table in FACT_LAYOUT:
+        ts, sort_by = FACT_LAYOUT[table]
+        return write_by_date(df, path, ts, sort_by).drop(DATE_COLUMN)
+    key = TABLES[table].key
+    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -167,3 +167,16 @@ def test_second_alert_run_raises_nothing(spark, sf001):
     first.write.mode("append").parquet(store)
     second = alerts.new_alerts(bank.current_txns, bank.merchants, spark.read.parquet(store), _scratch())
     assert second.count() == 0
+
+
+def test_written_tables_read_back_whole(spark, odd_root):
+    from fraudlens.sources.tables import read_table
+    from fraudlens.sources.writer import write_table
+
+    bank = BankTables(spark, odd_root)
+    out = _scratch()
+    for name in ("txns", "logins", "accounts"):
+        original = bank.table(name)
+        write_table(original, name, out)
+        back = read_table(spark, out, name)
+        assert back.exceptAll(original).isEmpty() and original.exceptAll(back).isEmpty()
