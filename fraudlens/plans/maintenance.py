@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -180,6 +181,27 @@ def create_daily_summary(t: DataFrame, path: str) -> DataFrame:
     return t.sparkSession.read.parquet(path).drop("_d")
 
 
+def recorded_dates(spark: SparkSession, record: str, compute) -> list:
+    """Dates to refresh, recorded at ``record`` before any table changes.
+
+    If a previous attempt recorded dates and stopped before finishing, those
+    dates are refreshed too, so a retry never leaves a summary stale even
+    though the transaction merge it repeats is a no-op.
+    """
+    try:
+        earlier = [r["d"] for r in spark.read.parquet(record).collect()]
+    except AnalysisException:
+        earlier = []
+    dates = sorted(set(earlier) | set(compute()))
+    spark.createDataFrame([(d,) for d in dates], "d date").write.mode("overwrite").parquet(record)
+    return dates
+
+
+def clear_record(spark: SparkSession, record: str) -> None:
+    """Mark the recorded dates as applied."""
+    spark.createDataFrame([], "d date").write.mode("overwrite").parquet(record)
+
+
 def update_daily_summary(
     spark: SparkSession, txn_path: str, summary_path: str, batch: DataFrame, staging: str
 ) -> DataFrame:
@@ -188,23 +210,23 @@ def update_daily_summary(
 
     Touched dates are the dates of changed transactions before and after the
     change; late rows and corrected statuses therefore update days already
-    stored. Reapplying the batch changes nothing.
+    stored. Only the touched dates' transactions are read and summarised.
+    Reapplying the batch changes nothing.
     """
-    _, dates = merge_transactions(spark, txn_path, batch, os.path.join(staging, "txns"))
+    record = summary_path.rstrip("/") + "_pending"
+    dates = recorded_dates(spark, record, lambda: changed_dates(spark, txn_path, batch))
+    merge_transactions(spark, txn_path, batch, os.path.join(staging, "txns"))
     summary = spark.read.parquet(summary_path)
     if not dates:
         return summary.drop("_d")
     fresh = summary_for_dates(spark.read.parquet(txn_path).where(F.col(DATE_COLUMN).isin(dates)))
-    fresh = fresh.withColumn("_d", F.col("txn_date"))
+    # The summary holds one row per day, so it is rebuilt whole: untouched days
+    # as stored, touched days fresh; a day left without transactions drops out.
+    merged = summary.where(~F.col("txn_date").isin(dates)).drop("_d").unionByName(fresh)
     stage = os.path.join(staging, "summary")
-    fresh.write.mode("overwrite").partitionBy("_d").parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_d")
-        .parquet(summary_path)
-    )
+    merged.withColumn("_d", F.col("txn_date")).write.mode("overwrite").partitionBy("_d").parquet(stage)
+    spark.read.parquet(stage).write.mode("overwrite").partitionBy("_d").parquet(summary_path)
+    clear_record(spark, record)
     return spark.read.parquet(summary_path).drop("_d")
 
 
