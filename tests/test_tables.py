@@ -180,3 +180,20 @@ def test_written_tables_read_back_whole(spark, odd_root):
         write_table(original, name, out)
         back = read_table(spark, out, name)
         assert back.exceptAll(original).isEmpty() and original.exceptAll(back).isEmpty()
+
+
+def test_summary_retry_after_a_stop_between_merge_and_refresh(spark, sf001):
+    cutoff = dt.datetime(2024, 6, 1, tzinfo=UTC)
+    txns = BankTables(spark, sf001).txns
+    old, batch = txns.where(F.col("created_at") < cutoff), txns.where(F.col("created_at") >= cutoff)
+    base = _scratch()
+    current = maintenance.create_transaction_table(current_transactions(old), f"{base}/txns")
+    maintenance.create_daily_summary(current, f"{base}/summary")
+    # A first attempt records its dates and merges, then stops before the refresh.
+    maintenance.recorded_dates(
+        spark, f"{base}/summary_pending", lambda: maintenance.changed_dates(spark, f"{base}/txns", batch)
+    )
+    maintenance.merge_transactions(spark, f"{base}/txns", batch, f"{base}/stage0")
+    got = maintenance.update_daily_summary(spark, f"{base}/txns", f"{base}/summary", batch, f"{base}/stage1")
+    want = summaries.daily_activity_summary(current_transactions(txns))
+    assert sorted(got.collect()) == sorted(want.collect())
