@@ -26,8 +26,11 @@ from fraudlens.plans import (
     summaries,
     views,
 )
+from fraudlens import report
 from fraudlens.session import scratch_dir
 from fraudlens.sources import BankTables
+from fraudlens.sources.writer import write_by_date
+from fraudlens.streaming import monitors
 
 
 def _bank(spark: SparkSession, root: str) -> BankTables:
@@ -368,8 +371,6 @@ def validate_bank_tables(spark: SparkSession, root: str, out: str | None = None)
 
 def enrich_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the enriched table partitioned by transaction date and return it."""
-    from fraudlens.sources.writer import write_by_date
-
     b = _bank(spark, root)
     enriched = summaries.enrich_transactions(b.current_txns, b.accounts, b.cards, b.merchants)
     out = out or scratch_dir(spark, "enriched")
@@ -440,12 +441,10 @@ def ingest_transactions(spark: SparkSession, root: str, out: str | None = None)
 
 def ingest_reference_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the five reference tables into ``out``; report rows read, written, rejected."""
-    from fraudlens.plans.contracts import apply_defaults
-
     b = _bank(spark, root)
     out = out or scratch_dir(spark, "ingest-reference")
     names = ("customers", "branches", "accounts", "cards", "merchants")
-    raw = {n: apply_defaults(b.table(n), n) for n in names}
+    raw = {n: contracts.apply_defaults(b.table(n), n) for n in names}
     parts = []
     rejected_all = []
     for name, (accepted, rejected) in ingest.clean_reference_tables(raw).items():
@@ -538,15 +537,11 @@ def raise_fraud_alerts(spark: SparkSession, root: str, alerts_table: str | None
 
 def full_report_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every view, KPI and rule result under ``out``; row count per result."""
-    from fraudlens import report
-
     return report.run_report(spark, root, out or scratch_dir(spark, "report"))
 
 
 def rule_hits_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each fraud rule's flagged rows under ``out``; hits per rule."""
-    from fraudlens import report
-
     return report.run_rules(spark, root, out or scratch_dir(spark, "rule-hits"))
 
 
@@ -567,28 +562,20 @@ def fraud_model(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def stream_transactions_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    from fraudlens.streaming import monitors
-
     feed = monitors.read_feed(spark, root, "txns")
     return monitors.stream_transactions_ingest(feed, state or scratch_dir(spark, "stream-ingest"))
 
 
 def stream_minute_velocity(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    from fraudlens.streaming import monitors
-
     feed = monitors.read_feed(spark, root, "txns")
     return monitors.stream_minute_velocity(feed, state or scratch_dir(spark, "stream-velocity"))
 
 
 def stream_daily_outflow(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    from fraudlens.streaming import monitors
-
     feed = monitors.read_feed(spark, root, "txns")
     return monitors.stream_daily_outflow(feed, state or scratch_dir(spark, "stream-outflow"))
 
 
 def stream_login_bursts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    from fraudlens.streaming import monitors
-
     feed = monitors.read_feed(spark, root, "logins")
     return monitors.stream_login_bursts(feed, state or scratch_dir(spark, "stream-logins"))
