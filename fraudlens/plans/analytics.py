@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import alert_type_name, norm, txn_date
 from fraudlens.plans import rules
-from fraudlens.plans.oracle import CURRENT_TXNS
+from fraudlens.plans.sql_fragments import CURRENT_TXNS
 
 TS = "txn_timestamp"
 

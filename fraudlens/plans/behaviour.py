@@ -29,7 +29,7 @@ from fraudlens.functions import int_div, norm, txn_date
 from fraudlens.functions.decimals import MEAN_TYPE, money_sum
 from fraudlens.operators import sequence
 from fraudlens.plans import kpis, rules
-from fraudlens.plans.oracle import CURRENT_TXNS
+from fraudlens.plans.sql_fragments import CURRENT_TXNS
 
 TS = "txn_timestamp"
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import norm, txn_date
 from fraudlens.functions.decimals import SUM_TYPE, mean_of, money_sum
-from fraudlens.plans.oracle import CURRENT_TXNS, avg6
+from fraudlens.plans.sql_fragments import CURRENT_TXNS, avg6
 
 TS = "txn_timestamp"
 

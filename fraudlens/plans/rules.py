@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions import epoch_seconds, int_div, norm
 from fraudlens.functions.decimals import mean_of
 from fraudlens.plans import kpis
-from fraudlens.plans.oracle import CURRENT_TXNS, avg6
+from fraudlens.plans.sql_fragments import CURRENT_TXNS, avg6
 
 TS = "txn_timestamp"
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import norm
 from fraudlens.operators.latest import current_transactions
-from fraudlens.plans.oracle import CURRENT_TXNS
+from fraudlens.plans.sql_fragments import CURRENT_TXNS
 
 
 def _limit(df: DataFrame, n: int | None) -> DataFrame:
