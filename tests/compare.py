@@ -5,6 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+
+import duckdb
+
+from fraudlens.schemas import TABLES
 
 
 def _value(v):
@@ -50,3 +55,14 @@ def assert_same(spark_df, con, sql, columns=None):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: spark {g} != duckdb {w}"
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each raw table under ``root`` as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

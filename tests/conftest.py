@@ -1,13 +1,8 @@
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from fraudlens.schemas import TABLES
-
-BANK_TABLES = list(TABLES)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,13 +39,3 @@ def sf0001(data_root):
 @pytest.fixture(scope="session")
 def odd_root(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in BANK_TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from compare import duck
 from fraudlens import jobs, report
 from fraudlens.plans import model
 from fraudlens.sources import BankTables

@@ -9,8 +9,7 @@ import importlib
 
 import pytest
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from fraudlens import jobs
 
 MODULES = [
