@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,36 +102,76 @@ ACCOUNT_RULES = (
 )
 
 
+def _flag_names(flags: dict[str, Column]) -> Column:
+    """Array of the names whose condition holds (nulls never hold)."""
+    return F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in flags.items()]))
+
+
+def account_rule_hits(t: DataFrame, alerts: DataFrame) -> DataFrame:
+    """(account_id, rule_name) for every account rule at its default threshold.
+
+    Seven rules are measures of one grouping of transactions by account, so
+    they share a single aggregation (one scan and one shuffle); minute
+    velocity groups by (account, minute) and repeat alerts reads the alerts.
+    """
+    kind = norm("transaction_type")
+    amount = F.col("amount")
+    per_account = t.groupBy("account_id").agg(
+        F.count(F.when(norm("status") == "failed", 1)).alias("failed"),
+        F.sum(F.when(kind == "debit", amount)).alias("debits"),
+        F.count(F.when(amount < 500, 1)).alias("small"),
+        F.count_distinct(norm("merchant_country")).alias("countries"),
+        F.count(F.when(kind == "cash_withdrawal", 1)).alias("withdrawals"),
+        F.sum(amount).alias("total"),
+        F.count(amount).alias("priced"),
+        F.count(F.when(kind == "refund", 1)).alias("refunds"),
+    )
+    flags = {
+        "failed_transactions": F.col("failed") > 5,
+        "high_outflow": F.col("debits") > 100000,
+        "structuring": F.col("small") > 20,
+        "many_countries": F.col("countries") > 2,
+        "many_withdrawals": F.col("withdrawals") > 5,
+        "high_avg_amount": (F.col("priced") > 0) & (F.col("total") > F.col("priced") * F.lit(20000)),
+        "many_refunds": F.col("refunds") > 3,
+    }
+    grouped = per_account.select("account_id", F.explode(_flag_names(flags)).alias("rule_name"))
+    velocity = rules.minute_velocity(t).select("account_id", F.lit("minute_velocity").alias("rule_name"))
+    repeated = rules.repeat_alerts(alerts).select("account_id", F.lit("repeat_alerts").alias("rule_name"))
+    return grouped.unionByName(velocity.distinct()).unionByName(repeated)
+
+
+def customer_login_rule_hits(logins: DataFrame) -> DataFrame:
+    """(customer_id, rule_name) for the five login rules, from one aggregation."""
+    per_customer = logins.groupBy("customer_id").agg(
+        F.count_distinct(norm("ip_address")).alias("ips"),
+        F.count_distinct(norm("device_info")).alias("devices"),
+        F.count(F.when(~F.col("success"), 1)).alias("failures"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.count(F.lit(1)).alias("logins"),
+    )
+    flags = {
+        "many_ips": F.col("ips") > 5,
+        "many_devices": F.col("devices") > 3,
+        "login_failures": F.col("failures") > 5,
+        "multi_account_logins": F.col("accounts") > 1,
+        "many_logins": F.col("logins") > 20,
+    }
+    return per_customer.select("customer_id", F.explode(_flag_names(flags)).alias("rule_name"))
+
+
 def customer_rule_flags(
     t: DataFrame, accounts: DataFrame, logins: DataFrame, alerts: DataFrame
 ) -> DataFrame:
-    """Per flagged customer: the rules flagging them (sorted) and how many."""
-    by_customer = {
-        "many_ips": rules.many_ips(logins),
-        "many_devices": rules.many_devices(logins),
-        "login_failures": rules.login_failures(logins),
-        "multi_account_logins": rules.multi_account_logins(logins),
-        "many_logins": rules.many_logins(logins),
-    }
-    by_account = {
-        "minute_velocity": rules.minute_velocity(t),
-        "failed_transactions": rules.failed_transactions(t),
-        "high_outflow": rules.high_outflow(accounts, t),
-        "structuring": rules.structuring(t),
-        "many_countries": rules.many_countries(t),
-        "many_withdrawals": rules.many_withdrawals(t),
-        "high_avg_amount": rules.high_avg_amount(t),
-        "many_refunds": rules.many_refunds(t),
-        "repeat_alerts": rules.repeat_alerts(alerts),
-    }
-    customer_hits = [
-        df.select("customer_id", F.lit(name).alias("rule_name")) for name, df in by_customer.items()
-    ]
-    account_hits = reduce(
-        DataFrame.unionByName,
-        [df.select("account_id", F.lit(name).alias("rule_name")) for name, df in by_account.items()],
-    ).join(accounts.select("account_id", "customer_id"), "account_id")
-    hits = reduce(DataFrame.unionByName, customer_hits + [account_hits.select("customer_id", "rule_name")])
+    """Per flagged customer: the rules flagging them (sorted) and how many.
+
+    Account rules flag the owner of each flagged account; flagged accounts
+    that are null or unknown flag no one. Each rule is the one in
+    ``fraudlens.plans.rules`` at its default threshold.
+    """
+    owners = accounts.select("account_id", "customer_id")
+    through_accounts = account_rule_hits(t, alerts).join(owners, "account_id").select("customer_id", "rule_name")
+    hits = customer_login_rule_hits(logins).unionByName(through_accounts)
     return (
         hits.groupBy("customer_id")
         .agg(F.array_sort(F.collect_set("rule_name")).alias("rule_names"))
