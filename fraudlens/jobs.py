@@ -27,6 +27,7 @@ from fraudlens.plans import (
     views,
 )
 from fraudlens import report
+from fraudlens.schemas import TABLES
 from fraudlens.session import scratch_dir
 from fraudlens.sources import BankTables
 from fraudlens.sources.writer import write_by_date
@@ -406,7 +407,7 @@ def alert_precision_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_rule_flags(spark: SparkSession, root: str) -> DataFrame:
-    b = _bank(spark, root).materialise_current(scratch_dir(spark, "current-txns"))
+    b = _bank(spark, root)
     return analytics.customer_rule_flags(b.current_txns, b.accounts, b.logins, b.fraud_alerts)
 
 
@@ -520,7 +521,10 @@ def raise_fraud_alerts(spark: SparkSession, root: str, alerts_table: str | None
     The table starts as a copy of the stored alerts when it does not exist
     yet. Returns the alerts raised by this run; a second run raises none.
     """
-    b = _bank(spark, root).materialise_current(scratch_dir(spark, "current-txns"))
+    b = _bank(spark, root).materialise_current(
+        scratch_dir(spark, "current-txns"),
+        ["transaction_id", "account_id", "card_id", "merchant_id", "amount", "txn_timestamp"],
+    )
     alerts_table = alerts_table or scratch_dir(spark, "alerts")
     try:
         existing = spark.read.parquet(alerts_table)
@@ -552,7 +556,9 @@ def fraud_model(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """Train the fraud model on the labels, save it under ``out``/model and write
     every transaction's score to ``out``/scores; return the scores."""
     out = out or scratch_dir(spark, "fraud-model")
-    b = _bank(spark, root).materialise_current(f"{out}/current_txns")
+    b = _bank(spark, root).materialise_current(
+        f"{out}/current_txns", [c for c in TABLES["txns"].columns if c != "txn_raw_json"]
+    )
     return model.fraud_scores(
         b.current_txns, b.transaction_labels, b.accounts, b.cards, b.merchants, f"{out}/model", f"{out}/scores"
     )

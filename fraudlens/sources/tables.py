@@ -98,13 +98,16 @@ class BankTables:
     def current_txns(self) -> DataFrame:
         return current_transactions(self.txns)
 
-    def materialise_current(self, path: str) -> "BankTables":
+    def materialise_current(self, path: str, columns: list[str] | None = None) -> "BankTables":
         """Write the current transactions to ``path`` once and read them from there.
 
         Jobs that run several plans over current transactions call this first,
         so the version ranking (a shuffle of the feed) happens once and the
         plans scan a stored table with column pruning and filter pushdown.
+        ``columns`` keeps only what the plans read (the payload column alone
+        can outweigh all others).
         """
-        self.current_txns.write.mode("overwrite").parquet(path)
+        current = self.current_txns if columns is None else self.current_txns.select(*columns)
+        current.write.mode("overwrite").parquet(path)
         self.__dict__["current_txns"] = self.spark.read.parquet(path)
         return self
