@@ -69,20 +69,45 @@ def _winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def changed_dates(spark: SparkSession, path: str, batch: DataFrame) -> list:
-    """Dates whose rows a merge of ``batch`` into ``path`` would change.
-
-    The list is bounded by the calendar span of the data.
-    """
-    winners = _winners(spark.read.parquet(path), batch)
+def _dates_of(winners: DataFrame) -> list:
     dates = (
         winners.select(F.col(DATE_COLUMN).alias("d"))
         .union(winners.where(F.col("_old_date").isNotNull()).select(F.col("_old_date").alias("d")))
         .distinct()
     )
+    # Bounded by the calendar span of the data.
     return sorted(r["d"] for r in dates.collect())
 
 
+def plan_merge(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> tuple[DataFrame, list]:
+    """The rows a merge of ``batch`` into ``path`` would write, and the dates it changes.
+
+    The winning rows are stored under ``staging`` once, so the lookup of the
+    batch's ids in the table runs a single time.
+    """
+    winners_path = os.path.join(staging, "winners")
+    _winners(spark.read.parquet(path), batch).write.mode("overwrite").parquet(winners_path)
+    winners = spark.read.parquet(winners_path)
+    return winners, _dates_of(winners)
+
+
+def changed_dates(spark: SparkSession, path: str, batch: DataFrame) -> list:
+    """Dates whose rows a merge of ``batch`` into ``path`` would change."""
+    return _dates_of(_winners(spark.read.parquet(path), batch))
+
+
+def apply_merge(spark: SparkSession, path: str, winners: DataFrame, dates: list, staging: str) -> DataFrame:
+    """Rewrite the ``dates`` partitions of ``path`` with ``winners`` in place of older rows."""
+    stored = spark.read.parquet(path)
+    if dates:
+        kept = stored.where(F.col(DATE_COLUMN).isin(dates)).join(
+            winners.select("transaction_id"), "transaction_id", "left_anti"
+        )
+        rebuilt = kept.unionByName(winners.select(*TXN_COLUMNS, DATE_COLUMN))
+        _overwrite_dates(rebuilt, path, os.path.join(staging, "rebuilt"))
+    return spark.read.parquet(path).select(*TXN_COLUMNS)
+
+
 def merge_transactions(
     spark: SparkSession, path: str, batch: DataFrame, staging: str
 ) -> tuple[DataFrame, list]:
@@ -94,17 +119,8 @@ def merge_transactions(
     (before or after the change) are rewritten. Returns the merged table and
     the dates that changed.
     """
-    dates = changed_dates(spark, path, batch)
-    stored = spark.read.parquet(path)
-    if not dates:
-        return stored.select(*TXN_COLUMNS), dates
-    winners = _winners(stored, batch)
-    kept = stored.where(F.col(DATE_COLUMN).isin(dates)).join(
-        winners.select("transaction_id"), "transaction_id", "left_anti"
-    )
-    rebuilt = kept.unionByName(winners.select(*TXN_COLUMNS, DATE_COLUMN))
-    _overwrite_dates(rebuilt, path, staging)
-    return spark.read.parquet(path).select(*TXN_COLUMNS), dates
+    winners, dates = plan_merge(spark, path, batch, staging)
+    return apply_merge(spark, path, winners, dates, staging), dates
 
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone", "date_of_birth")
@@ -214,8 +230,9 @@ def update_daily_summary(
     Reapplying the batch changes nothing.
     """
     record = summary_path.rstrip("/") + "_pending"
-    dates = recorded_dates(spark, record, lambda: changed_dates(spark, txn_path, batch))
-    merge_transactions(spark, txn_path, batch, os.path.join(staging, "txns"))
+    winners, planned = plan_merge(spark, txn_path, batch, os.path.join(staging, "txns"))
+    dates = recorded_dates(spark, record, lambda: planned)
+    apply_merge(spark, txn_path, winners, planned, os.path.join(staging, "txns"))
     summary = spark.read.parquet(summary_path)
     if not dates:
         return summary.drop("_d")

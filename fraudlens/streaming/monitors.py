@@ -106,8 +106,9 @@ def _apply_transactions(spark: SparkSession, batch: DataFrame, state: str, batch
         dates = _pending_dates(spark, state, batch_id, first_dates)
         maintenance.create_transaction_table(current_transactions(batch), table)
         return dates
-    dates = _pending_dates(spark, state, batch_id, lambda: maintenance.changed_dates(spark, table, batch))
-    maintenance.merge_transactions(spark, table, batch, stage)
+    winners, planned = maintenance.plan_merge(spark, table, batch, stage)
+    dates = _pending_dates(spark, state, batch_id, lambda: planned)
+    maintenance.apply_merge(spark, table, winners, planned, stage)
     return dates
 
 
