@@ -27,7 +27,7 @@ TS = "txn_timestamp"
 def transaction_rule_flags() -> dict[str, Column]:
     """Row-level conditions of the transaction rules, by rule name."""
     return {
-        "large_amounts": F.col("amount") > 50000,
+        "large_amounts": F.col("amount") > rules.LARGE_AMOUNT,
         "night_activity": F.hour(TS).between(0, 4),
         "refunds": norm("transaction_type") == "refund",
         "risky_locations": norm("merchant_city").isin(*rules.RISKY_CITIES),
@@ -119,7 +119,7 @@ def account_rule_hits(t: DataFrame, alerts: DataFrame) -> DataFrame:
     per_account = t.groupBy("account_id").agg(
         F.count(F.when(norm("status") == "failed", 1)).alias("failed"),
         F.sum(F.when(kind == "debit", amount)).alias("debits"),
-        F.count(F.when(amount < 500, 1)).alias("small"),
+        F.count(F.when(amount < rules.SMALL_AMOUNT, 1)).alias("small"),
         F.count_distinct(norm("merchant_country")).alias("countries"),
         F.count(F.when(kind == "cash_withdrawal", 1)).alias("withdrawals"),
         F.sum(amount).alias("total"),
@@ -127,13 +127,13 @@ def account_rule_hits(t: DataFrame, alerts: DataFrame) -> DataFrame:
         F.count(F.when(kind == "refund", 1)).alias("refunds"),
     )
     flags = {
-        "failed_transactions": F.col("failed") > 5,
-        "high_outflow": F.col("debits") > 100000,
-        "structuring": F.col("small") > 20,
-        "many_countries": F.col("countries") > 2,
-        "many_withdrawals": F.col("withdrawals") > 5,
-        "high_avg_amount": (F.col("priced") > 0) & (F.col("total") > F.col("priced") * F.lit(20000)),
-        "many_refunds": F.col("refunds") > 3,
+        "failed_transactions": F.col("failed") > rules.FAILED_TRANSACTIONS_LIMIT,
+        "high_outflow": F.col("debits") > rules.HIGH_OUTFLOW_LIMIT,
+        "structuring": F.col("small") > rules.STRUCTURING_LIMIT,
+        "many_countries": F.col("countries") > rules.MANY_COUNTRIES_LIMIT,
+        "many_withdrawals": F.col("withdrawals") > rules.MANY_WITHDRAWALS_LIMIT,
+        "high_avg_amount": (F.col("priced") > 0) & (F.col("total") > F.col("priced") * F.lit(rules.HIGH_AVG_AMOUNT_LIMIT)),
+        "many_refunds": F.col("refunds") > rules.MANY_REFUNDS_LIMIT,
     }
     grouped = per_account.select("account_id", F.explode(_flag_names(flags)).alias("rule_name"))
     velocity = rules.minute_velocity(t).select("account_id", F.lit("minute_velocity").alias("rule_name"))
@@ -151,11 +151,11 @@ def customer_login_rule_hits(logins: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("logins"),
     )
     flags = {
-        "many_ips": F.col("ips") > 5,
-        "many_devices": F.col("devices") > 3,
-        "login_failures": F.col("failures") > 5,
-        "multi_account_logins": F.col("accounts") > 1,
-        "many_logins": F.col("logins") > 20,
+        "many_ips": F.col("ips") > rules.MANY_IPS_LIMIT,
+        "many_devices": F.col("devices") > rules.MANY_DEVICES_LIMIT,
+        "login_failures": F.col("failures") > rules.LOGIN_FAILURES_LIMIT,
+        "multi_account_logins": F.col("accounts") > rules.MULTI_ACCOUNT_LOGINS_LIMIT,
+        "many_logins": F.col("logins") > rules.MANY_LOGINS_LIMIT,
     }
     return per_customer.select("customer_id", F.explode(_flag_names(flags)).alias("rule_name"))
 

@@ -29,6 +29,30 @@ from fraudlens.plans.sql_fragments import CURRENT_TXNS, avg6
 
 TS = "txn_timestamp"
 
+# Default thresholds of the rules; every comparison with them is strict.
+MINUTE_VELOCITY_LIMIT = 10
+LARGE_AMOUNT = 50000
+MANY_IPS_LIMIT = 5
+MANY_DEVICES_LIMIT = 3
+SHARED_IPS_LIMIT = 3
+FAILED_TRANSACTIONS_LIMIT = 5
+HIGH_OUTFLOW_LIMIT = 100000
+STRUCTURING_LIMIT = 20
+MANY_COUNTRIES_LIMIT = 2
+LOGIN_FAILURES_LIMIT = 5
+MULTI_ACCOUNT_LOGINS_LIMIT = 1
+REPEAT_ALERTS_LIMIT = 5
+MANY_WITHDRAWALS_LIMIT = 5
+HIGH_AVG_AMOUNT_LIMIT = 20000
+MANY_LOGINS_LIMIT = 20
+MANY_REFUNDS_LIMIT = 3
+SMALL_AMOUNT = 500
+SHORT_SPAN_MINUTES = 15
+SHARED_CARDS_LIMIT = 1
+MERCHANT_EXPOSURE_LIMIT = 50
+CARD_CITIES_LIMIT = 5
+MANY_TRANSFERS_LIMIT = 10
+
 
 def _rows() -> Column:
     """Row count of a group."""
@@ -57,7 +81,7 @@ def _of_type(t: DataFrame, kind: str) -> DataFrame:
     return t.where(norm("transaction_type") == kind)
 
 
-def minute_velocity(t: DataFrame, threshold: int = 10) -> DataFrame:
+def minute_velocity(t: DataFrame, threshold: int = MINUTE_VELOCITY_LIMIT) -> DataFrame:
     """Accounts with more than ``threshold`` transactions in one calendar minute.
 
     One row per such (account, minute); the window bounds are the first and
@@ -76,7 +100,7 @@ def minute_velocity(t: DataFrame, threshold: int = 10) -> DataFrame:
     )
 
 
-def large_amounts(t: DataFrame, threshold=50000) -> DataFrame:
+def large_amounts(t: DataFrame, threshold=LARGE_AMOUNT) -> DataFrame:
     """Transactions with an amount strictly above ``threshold``."""
     return t.where(F.col("amount") > threshold)
 
@@ -86,19 +110,21 @@ def night_activity(t: DataFrame, first_hour: int = 0, last_hour: int = 4) -> Dat
     return t.where(F.hour(TS).between(first_hour, last_hour))
 
 
-def many_ips(logins: DataFrame, threshold: int = 5) -> DataFrame:
+def many_ips(logins: DataFrame, threshold: int = MANY_IPS_LIMIT) -> DataFrame:
     """Customers seen from more than ``threshold`` distinct IP addresses."""
     return flag_groups(logins, ["customer_id"], F.count_distinct(norm("ip_address")), "ip_count", threshold)
 
 
-def many_devices(logins: DataFrame, threshold: int = 3) -> DataFrame:
+def many_devices(logins: DataFrame, threshold: int = MANY_DEVICES_LIMIT) -> DataFrame:
     """Customers seen on more than ``threshold`` distinct devices."""
     return flag_groups(
         logins, ["customer_id"], F.count_distinct(norm("device_info")), "device_count", threshold
     )
 
 
-def shared_ips(logins: DataFrame, threshold: int = 3, drop_null_keys: bool = False) -> DataFrame:
+def shared_ips(
+    logins: DataFrame, threshold: int = SHARED_IPS_LIMIT, drop_null_keys: bool = False
+) -> DataFrame:
     """Addresses used by more than ``threshold`` customers; null is one address."""
     return flag_groups(
         logins,
@@ -118,13 +144,13 @@ def risky_merchants(merchants: DataFrame, codes: Sequence[str] = RISKY_CATEGORY_
     return merchants.where(F.trim("merchant_category_code").isin(*codes))
 
 
-def failed_transactions(t: DataFrame, threshold: int = 5) -> DataFrame:
+def failed_transactions(t: DataFrame, threshold: int = FAILED_TRANSACTIONS_LIMIT) -> DataFrame:
     """Accounts with more than ``threshold`` failed transactions."""
     failed = t.where(norm("status") == "failed")
     return flag_groups(failed, ["account_id"], _rows(), "failed_txns", threshold)
 
 
-def high_outflow(accounts: DataFrame, t: DataFrame, threshold=100000) -> DataFrame:
+def high_outflow(accounts: DataFrame, t: DataFrame, threshold=HIGH_OUTFLOW_LIMIT) -> DataFrame:
     """Known accounts whose lifetime debit total exceeds ``threshold``."""
     debits = kpis.account_debits(accounts, t)
     return debits.where(F.col("total_debit") > threshold).select(
@@ -132,20 +158,20 @@ def high_outflow(accounts: DataFrame, t: DataFrame, threshold=100000) -> DataFra
     )
 
 
-def structuring(t: DataFrame, below=500, threshold: int = 20) -> DataFrame:
+def structuring(t: DataFrame, below=SMALL_AMOUNT, threshold: int = STRUCTURING_LIMIT) -> DataFrame:
     """Accounts with more than ``threshold`` transactions under ``below``."""
     small = t.where(F.col("amount") < below)
     return flag_groups(small, ["account_id"], _rows(), "txn_count", threshold)
 
 
-def many_countries(t: DataFrame, threshold: int = 2) -> DataFrame:
+def many_countries(t: DataFrame, threshold: int = MANY_COUNTRIES_LIMIT) -> DataFrame:
     """Accounts that used more than ``threshold`` merchant countries, ever."""
     return flag_groups(
         t, ["account_id"], F.count_distinct(norm("merchant_country")), "country_count", threshold
     )
 
 
-def short_card_span(t: DataFrame, minutes: int = 15) -> DataFrame:
+def short_card_span(t: DataFrame, minutes: int = SHORT_SPAN_MINUTES) -> DataFrame:
     """Cards whose whole history spans under ``minutes`` whole minutes.
 
     A card used once spans zero and qualifies; cardless rows form one group.
@@ -155,13 +181,13 @@ def short_card_span(t: DataFrame, minutes: int = 15) -> DataFrame:
     return spans.where(span < minutes * 60)
 
 
-def login_failures(logins: DataFrame, threshold: int = 5) -> DataFrame:
+def login_failures(logins: DataFrame, threshold: int = LOGIN_FAILURES_LIMIT) -> DataFrame:
     """Customers with more than ``threshold`` failed logins (null is not a failure)."""
     failed = logins.where(~F.col("success"))
     return flag_groups(failed, ["customer_id"], _rows(), "failed_attempts", threshold)
 
 
-def shared_cards(cards: DataFrame, threshold: int = 1) -> DataFrame:
+def shared_cards(cards: DataFrame, threshold: int = SHARED_CARDS_LIMIT) -> DataFrame:
     """Card numbers linked to more than ``threshold`` accounts."""
     return flag_groups(
         cards, ["card_number_hash"], F.count_distinct("account_id"), "linked_accounts", threshold
@@ -169,7 +195,7 @@ def shared_cards(cards: DataFrame, threshold: int = 1) -> DataFrame:
 
 
 def merchant_exposure(
-    t: DataFrame, accounts: DataFrame, threshold: int = 50, drop_null_keys: bool = False
+    t: DataFrame, accounts: DataFrame, threshold: int = MERCHANT_EXPOSURE_LIMIT, drop_null_keys: bool = False
 ) -> DataFrame:
     """Merchants reached by more than ``threshold`` customers; null merchant is one group."""
     pairs = t.select("account_id", "merchant_id").distinct()
@@ -184,18 +210,22 @@ def refunds(t: DataFrame) -> DataFrame:
     return _of_type(t, "refund").orderBy(F.col("amount").desc_nulls_last(), "transaction_id")
 
 
-def multi_account_logins(logins: DataFrame, threshold: int = 1) -> DataFrame:
+def multi_account_logins(
+    logins: DataFrame, threshold: int = MULTI_ACCOUNT_LOGINS_LIMIT
+) -> DataFrame:
     """Customers logging in to more than ``threshold`` accounts."""
     return flag_groups(logins, ["customer_id"], F.count_distinct("account_id"), "total_accounts", threshold)
 
 
-def repeat_alerts(alerts: DataFrame, threshold: int = 5, drop_null_keys: bool = False) -> DataFrame:
+def repeat_alerts(
+    alerts: DataFrame, threshold: int = REPEAT_ALERTS_LIMIT, drop_null_keys: bool = False
+) -> DataFrame:
     """Accounts with more than ``threshold`` alerts; null account is one group."""
     return flag_groups(alerts, ["account_id"], _rows(), "total_alerts", threshold, drop_null_keys)
 
 
 def card_many_cities(
-    t: DataFrame, merchants: DataFrame, threshold: int = 5, drop_null_keys: bool = False
+    t: DataFrame, merchants: DataFrame, threshold: int = CARD_CITIES_LIMIT, drop_null_keys: bool = False
 ) -> DataFrame:
     """Cards used at merchants in more than ``threshold`` cities; cardless rows are one group."""
     pairs = t.select("card_id", "merchant_id").distinct()
@@ -205,19 +235,19 @@ def card_many_cities(
     )
 
 
-def many_transfers(transfers: DataFrame, threshold: int = 10) -> DataFrame:
+def many_transfers(transfers: DataFrame, threshold: int = MANY_TRANSFERS_LIMIT) -> DataFrame:
     """Accounts that sent more than ``threshold`` distinct transfers."""
     return flag_groups(
         transfers, ["from_account"], F.count_distinct("transfer_id"), "transfer_count", threshold
     )
 
 
-def many_withdrawals(t: DataFrame, threshold: int = 5) -> DataFrame:
+def many_withdrawals(t: DataFrame, threshold: int = MANY_WITHDRAWALS_LIMIT) -> DataFrame:
     """Accounts with more than ``threshold`` cash withdrawals on any channel."""
     return flag_groups(_of_type(t, "cash_withdrawal"), ["account_id"], _rows(), "cash_withdrawals", threshold)
 
 
-def high_avg_amount(t: DataFrame, threshold=20000) -> DataFrame:
+def high_avg_amount(t: DataFrame, threshold=HIGH_AVG_AMOUNT_LIMIT) -> DataFrame:
     """Accounts whose exact lifetime mean amount is above ``threshold``."""
     sums = t.groupBy("account_id").agg(F.sum("amount").alias("s"), F.count("amount").alias("n"))
     exact_above = (F.col("n") > 0) & (F.col("s") > F.col("n") * F.lit(threshold))
@@ -232,12 +262,12 @@ def risky_locations(t: DataFrame, cities: Sequence[str] = RISKY_CITIES) -> DataF
     return t.where(norm("merchant_city").isin(*[c.lower() for c in cities]))
 
 
-def many_logins(logins: DataFrame, threshold: int = 20) -> DataFrame:
+def many_logins(logins: DataFrame, threshold: int = MANY_LOGINS_LIMIT) -> DataFrame:
     """Customers with more than ``threshold`` logins, ever."""
     return flag_groups(logins, ["customer_id"], _rows(), "total_logins", threshold)
 
 
-def many_refunds(t: DataFrame, threshold: int = 3) -> DataFrame:
+def many_refunds(t: DataFrame, threshold: int = MANY_REFUNDS_LIMIT) -> DataFrame:
     """Accounts with more than ``threshold`` refunds, ever."""
     return flag_groups(_of_type(t, "refund"), ["account_id"], _rows(), "refund_count", threshold)
 

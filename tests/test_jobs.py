@@ -128,3 +128,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = jobs.count_by_channel(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "txn_raw_json" not in plan.split("ReadSchema")[1].split("\n")[0]
 
+
+
+def test_command_line_lists_and_runs_jobs(capsys, spark, sf0001):
+    from fraudlens.__main__ import job_names, main
+
+    assert "top_spenders" in job_names() and "full_report_run" in job_names()
+    out = _scratch()
+    assert main(["count_by_status", sf0001, "--out", f"{out}/status"]) == 0
+    assert spark.read.parquet(f"{out}/status").count() > 0
