@@ -46,9 +46,19 @@ def _reasons(*checks: tuple[str, Column]) -> Column:
     )
 
 
-def _flag_known(df: DataFrame, col: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the non-null ``col`` matches a parent key."""
-    keys = parent.select(F.col(parent_key).alias(col)).distinct().withColumn(flag, F.lit(True))
+def _flag_known(
+    df: DataFrame, col: str, parent: DataFrame, parent_key: str, flag: str, cut: bool = False
+) -> DataFrame:
+    """Add boolean ``flag``: the non-null ``col`` matches a parent key.
+
+    With ``cut``, for a small child of a large parent, the parent's keys are
+    first cut to the values the child refers to, so those values are broadcast
+    and the parent is filtered where it is scanned rather than shuffled.
+    """
+    keys = parent.select(F.col(parent_key).alias(col))
+    if cut:
+        keys = keys.join(df.select(col).where(F.col(col).isNotNull()).distinct(), col, "left_semi")
+    keys = keys.distinct().withColumn(flag, F.lit(True))
     return df.join(keys, col, "left").withColumn(
         flag, F.when(F.col(col).isNull(), F.lit(True)).otherwise(F.coalesce(F.col(flag), F.lit(False)))
     )
@@ -241,7 +251,7 @@ def clean_activity_tables(
         checks += [(f"{c}_too_long", F.char_length(c) > n) for c, n in ACTIVITY_LENGTHS.get(table, {}).items()]
         for i, (col, parent, key, reason) in enumerate(parents.get(table, [])):
             flag = f"_known{i}"
-            df = _flag_known(df, col, parent, key, flag)
+            df = _flag_known(df, col, parent, key, flag, cut=parent is txns)
             checks.append((reason, _unknown(flag)))
         checked = df.withColumn(REASONS, _reasons(*checks))
         accepted, rejected = _split(checked, table, columns)

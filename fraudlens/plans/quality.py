@@ -121,6 +121,12 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
             .select(F.col(child_key).alias("child_key"), F.col(column).alias("missing_value"))
         )
         parents = tables[parent].select(F.col(parent_key).alias("missing_value"))
+        if parent == "txns":
+            # The feed is the largest table and its children (alerts, labels)
+            # are small: cut the feed's keys to the values they refer to, so
+            # those values are broadcast and the feed is filtered as it is
+            # scanned instead of shuffled.
+            parents = parents.join(refs.select("missing_value").distinct(), "missing_value", "left_semi")
         found.append(
             refs.join(parents, "missing_value", "left_anti").select(
                 F.lit(child).alias("table_name"),
