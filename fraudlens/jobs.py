@@ -371,11 +371,13 @@ def validate_bank_tables(spark: SparkSession, root: str, out: str | None = None)
 
 
 def enrich_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the enriched table partitioned by transaction date and return it."""
+    """Write the enriched table by transaction date to ``out``/enriched_txns and return it."""
     b = _bank(spark, root)
     enriched = summaries.enrich_transactions(b.current_txns, b.accounts, b.cards, b.merchants)
     out = out or scratch_dir(spark, "enriched")
-    written = write_by_date(enriched, out, "txn_timestamp", sort_by=["account_id", "txn_timestamp"])
+    written = write_by_date(
+        enriched, f"{out}/enriched_txns", "txn_timestamp", sort_by=["account_id", "txn_timestamp"]
+    )
     return written.select(*summaries.ENRICHED_COLUMNS)
 
 
@@ -490,9 +492,9 @@ def ingest_activity_tables(spark: SparkSession, root: str, out: str | None = Non
 
 
 def write_partitioned_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the feed by date under ``out``, verify the round trip, report per date."""
+    """Write the feed by date to ``out``/txns, verify the round trip, report per date."""
     out = out or scratch_dir(spark, "txns-by-date")
-    return maintenance.write_and_verify(_bank(spark, root).txns, out)
+    return maintenance.write_and_verify(_bank(spark, root).txns, f"{out}/txns")
 
 
 def apply_customer_updates(spark: SparkSession, root: str) -> DataFrame:
