@@ -408,6 +408,11 @@ def alert_precision_by_type(spark: SparkSession, root: str) -> DataFrame:
     return analytics.alert_precision_by_type(b.fraud_alerts, b.transaction_labels)
 
 
+def alert_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open and investigating alerts per type and age band."""
+    return analytics.alert_backlog(_bank(spark, root).fraud_alerts)
+
+
 def customer_rule_flags(spark: SparkSession, root: str) -> DataFrame:
     b = _bank(spark, root)
     return analytics.customer_rule_flags(b.current_txns, b.accounts, b.logins, b.fraud_alerts)

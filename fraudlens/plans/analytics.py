@@ -260,3 +260,43 @@ FROM ({hits}) GROUP BY customer_id"""
 
 
 CUSTOMER_RULE_FLAGS_SQL = _customer_rule_flags_sql()
+
+
+# Age bands of open alerts, in days since the alert was raised: upper bounds.
+BACKLOG_BANDS = (("under_1_day", 1), ("1_to_7_days", 7), ("7_to_30_days", 30))
+OLDEST_BAND = "30_days_or_more"
+
+
+def alert_backlog(alerts: DataFrame, as_of=None) -> DataFrame:
+    """Open and investigating alerts per type and age band, for investigator workload.
+
+    Age is counted from ``created_at`` to ``as_of`` (by default the newest
+    alert's ``created_at``, read from the table as one value). Types are
+    trimmed and lower-cased with older names mapped to current ones.
+    """
+    if as_of is None:
+        as_of = alerts.agg(F.max("created_at")).first()[0]
+    pending = alerts.where(norm("alert_status").isin("open", "investigating"))
+    age_us = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("created_at")
+    band = F.lit(OLDEST_BAND)
+    for name, upper in reversed(BACKLOG_BANDS):
+        band = F.when(age_us < upper * 86_400_000_000, F.lit(name)).otherwise(band)
+    return pending.groupBy(
+        alert_type_name("alert_type").alias("alert_type"),
+        F.when(F.col("created_at").isNull(), F.lit(None)).otherwise(band).alias("age_band"),
+    ).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count(F.when(norm("alert_status") == "investigating", 1)).alias("investigating"),
+    )
+
+
+ALERT_BACKLOG_SQL = """WITH a AS (
+  SELECT *, (epoch_us((SELECT max(created_at) FROM fraud_alerts)) - epoch_us(created_at)) / 86400000000 AS age
+  FROM fraud_alerts WHERE lower(trim(alert_status)) IN ('open', 'investigating')
+)
+SELECT CASE lower(trim(alert_type)) WHEN 'amount' THEN 'suspicious_amount' WHEN 'geo' THEN 'geo_anomaly'
+    ELSE lower(trim(alert_type)) END AS alert_type,
+  CASE WHEN created_at IS NULL THEN NULL WHEN age < 1 THEN 'under_1_day' WHEN age < 7 THEN '1_to_7_days'
+    WHEN age < 30 THEN '7_to_30_days' ELSE '30_days_or_more' END AS age_band,
+  count(*) AS alerts, count(*) FILTER (WHERE lower(trim(alert_status)) = 'investigating') AS investigating
+FROM a GROUP BY 1, 2"""
