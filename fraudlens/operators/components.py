@@ -58,7 +58,11 @@ def _materialise(df: DataFrame, folder: str, step: int) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Equality of two duplicate-free edge sets: equal sizes, all shared."""
+    """Equality of two duplicate-free edge sets: equal sizes, all shared.
+
+    The sizes come from the stored files' metadata; the join runs only when
+    they agree, which in practice is the final round.
+    """
     n = a.count()
     return n == b.count() and a.join(b, [U, V]).count() == n
 
