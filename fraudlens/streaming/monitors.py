@@ -9,6 +9,9 @@ Layout under a job's state folder:
   the batch is applied;
 * ``checkpoint``: the stream's offsets and commits.
 
+Each job either consumes everything available and returns its table, or,
+given ``every`` (a trigger interval), keeps running and returns the query.
+
 Per micro-batch, a transaction monitor records the dates the batch changes,
 merges the batch into ``txns`` and recomputes its result for those dates,
 reading only those date partitions. If the job dies between the merge and
@@ -73,12 +76,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _run(writer, checkpoint: str) -> None:
-    """Run a stream over all available input, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, every: str | None = None):
+    """Start the stream; without ``every``, consume all available input and stop.
+
+    With ``every`` (such as ``"1 minute"``) the stream keeps running with that
+    trigger interval and its ``StreamingQuery`` is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def _pending_dates(spark: SparkSession, state: str, batch_id: int, compute: Callable[[], list]) -> list:
@@ -146,51 +157,68 @@ def _result(spark: SparkSession, state: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*empty.columns)
 
 
-def stream_transactions_ingest(stream: DataFrame, state: str) -> DataFrame:
-    """Apply the transaction stream to ``state``/txns; return the table."""
+def stream_transactions_ingest(stream: DataFrame, state: str, every: str | None = None):
+    """Apply the transaction stream to ``state``/txns; return the table.
+
+    With ``every`` the stream keeps running and its query is returned.
+    """
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _apply_transactions(spark, batch, state, batch_id)
 
-    _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"))
+    running = _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"), every)
+    if running is not None:
+        return running
     return spark.read.parquet(os.path.join(state, "txns")).select(*TABLES["txns"].columns)
 
 
 def _transaction_monitor(
-    stream: DataFrame, state: str, compute: Callable[[DataFrame], DataFrame], schema: str
-) -> DataFrame:
+    stream: DataFrame,
+    state: str,
+    compute: Callable[[DataFrame], DataFrame],
+    schema: str,
+    every: str | None = None,
+):
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dates = _apply_transactions(spark, batch, state, batch_id)
         _refresh_by_date(spark, state, dates, compute, batch_id)
 
-    _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"))
-    return _result(spark, state, schema)
+    running = _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"), every)
+    return running if running is not None else _result(spark, state, schema)
 
 
-def stream_minute_velocity(stream: DataFrame, state: str, threshold: int = 10) -> DataFrame:
+def stream_minute_velocity(
+    stream: DataFrame, state: str, threshold: int = rules.MINUTE_VELOCITY_LIMIT, every: str | None = None
+):
     """Accounts with more than ``threshold`` distinct transactions in one calendar minute."""
     return _transaction_monitor(
         stream,
         state,
         lambda t: rules.minute_velocity(t, threshold).withColumn("_day", txn_date("window_start")),
         "account_id bigint, txn_count bigint, window_start timestamp_ntz, window_end timestamp_ntz",
+        every,
     )
 
 
-def stream_daily_outflow(stream: DataFrame, state: str, threshold=100000) -> DataFrame:
+def stream_daily_outflow(
+    stream: DataFrame, state: str, threshold=rules.HIGH_OUTFLOW_LIMIT, every: str | None = None
+):
     """(account, day) pairs whose debits exceed ``threshold``, kept current."""
     return _transaction_monitor(
         stream,
         state,
         lambda t: behaviour.daily_outflow(t, threshold).withColumn("_day", F.col("txn_date")),
         "account_id bigint, txn_date date, total_out decimal(28,2)",
+        every,
     )
 
 
-def stream_login_bursts(stream: DataFrame, state: str, seconds: int = 3600, threshold: int = 20) -> DataFrame:
+def stream_login_bursts(
+    stream: DataFrame, state: str, seconds: int = 3600, threshold: int = 20, every: str | None = None
+):
     """Customers with more than ``threshold`` logins within ``seconds``, kept current."""
     spark = stream.sparkSession
     store = os.path.join(state, "logins")
@@ -242,7 +270,9 @@ def stream_login_bursts(stream: DataFrame, state: str, seconds: int = 3600, thre
         delta.write.mode("overwrite").parquet(out)
         spark.read.parquet(out).write.mode("overwrite").parquet(result)
 
-    _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"))
+    running = _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"), every)
+    if running is not None:
+        return running
     return _result(spark, state, "customer_id bigint, peak_count bigint, first_breach timestamp_ntz")
 
 

@@ -70,3 +70,22 @@ def test_login_bursts_survive_restart(spark, sf001):
     want = behaviour.login_bursts(BankTables(spark, sf001).logins)
     assert got.count() > 0
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_running_monitor_keeps_up_with_landing_files(spark, sf001):
+    root, parts = _feed_in_parts(spark, sf001, "txns", "created_at", 3)
+    watched = os.path.join(root, "landing", "txns.parquet")
+    state = tempfile.mkdtemp(prefix="fraudlens-state-")
+    _land(parts[0], watched, 0)
+    feed = monitors.read_feed(spark, os.path.dirname(watched), "txns", files_per_batch=1)
+    query = monitors.stream_daily_outflow(feed, state, every="1 second")
+    try:
+        query.processAllAvailable()
+        for i, part in enumerate(parts[1:], start=1):
+            _land(part, watched, i)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(os.path.join(state, "result")).select("account_id", "txn_date", "total_out")
+    want = behaviour.daily_outflow(current_transactions(BankTables(spark, sf001).txns))
+    assert sorted(got.collect()) == sorted(want.collect())
