@@ -88,3 +88,34 @@ def test_violation_counts_per_table_and_check(spark):
         for r in quality.violation_counts(quality.run_checks(tables)).collect()
     }
     assert counts == {("customers", "duplicate_key"): 1}
+
+
+def test_reference_load_keeps_the_first_valid_owner_of_an_email(spark):
+    from fraudlens.plans import ingest
+
+    tables = _tables(
+        spark,
+        customers=[
+            {"customer_id": 1, "first_name": "x" * 101, "email": "dup@x.in"},
+            {"customer_id": 2, "email": " DUP@x.in"},
+            {"customer_id": 3, "email": "dup@x.in"},
+            {"customer_id": 4, "email": None},
+            {"customer_id": 5, "email": None},
+        ],
+        accounts=[
+            {"account_id": 10, "customer_id": 2, "account_type": " Savings"},
+            {"account_id": 11, "customer_id": 3},
+            {"account_id": 12, "customer_id": 4, "account_type": "gold"},
+        ],
+        cards=[
+            {"card_id": 1, "account_id": 10, "card_number_hash": "h"},
+            {"card_id": 2, "account_id": 11, "card_number_hash": "h"},
+        ],
+    )
+    out = ingest.clean_reference_tables(tables)
+    kept = {t: sorted(r[0] for r in acc.collect()) for t, (acc, _) in out.items()}
+    assert kept["customers"] == [2, 4, 5]
+    assert kept["accounts"] == [10]
+    assert kept["cards"] == [1]
+    reasons = {r.key_value: r.reason for r in out["customers"][1].collect()}
+    assert reasons == {"1": "first_name_too_long", "3": "email_duplicate"}
