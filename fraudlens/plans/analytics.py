@@ -132,7 +132,8 @@ def account_rule_hits(t: DataFrame, alerts: DataFrame) -> DataFrame:
         "structuring": F.col("small") > rules.STRUCTURING_LIMIT,
         "many_countries": F.col("countries") > rules.MANY_COUNTRIES_LIMIT,
         "many_withdrawals": F.col("withdrawals") > rules.MANY_WITHDRAWALS_LIMIT,
-        "high_avg_amount": (F.col("priced") > 0) & (F.col("total") > F.col("priced") * F.lit(rules.HIGH_AVG_AMOUNT_LIMIT)),
+        "high_avg_amount": (F.col("priced") > 0)
+        & (F.col("total") > F.col("priced") * F.lit(rules.HIGH_AVG_AMOUNT_LIMIT)),
         "many_refunds": F.col("refunds") > rules.MANY_REFUNDS_LIMIT,
     }
     grouped = per_account.select("account_id", F.explode(_flag_names(flags)).alias("rule_name"))

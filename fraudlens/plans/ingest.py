@@ -104,10 +104,16 @@ def clean_transactions(
         REASONS,
         _reasons(
             ("amount_null", F.col("amount").isNull()),
-            ("transaction_type_invalid", ~F.coalesce(F.col("transaction_type").isin(*TRANSACTION_TYPES), F.lit(False))),
+            (
+                "transaction_type_invalid",
+                ~F.coalesce(F.col("transaction_type").isin(*TRANSACTION_TYPES), F.lit(False)),
+            ),
             ("status_invalid", F.col("status").isNotNull() & ~F.col("status").isin(*TRANSACTION_STATUSES)),
             ("channel_invalid", F.col("channel").isNotNull() & ~F.col("channel").isin(*CHANNELS)),
-            ("txn_raw_json_invalid", F.col("txn_raw_json").isNotNull() & F.try_parse_json("txn_raw_json").isNull()),
+            (
+                "txn_raw_json_invalid",
+                F.col("txn_raw_json").isNotNull() & F.try_parse_json("txn_raw_json").isNull(),
+            ),
             ("account_unknown", _unknown("_acct")),
             ("card_unknown", _unknown("_card")),
             ("merchant_unknown", _unknown("_merch")),

@@ -55,7 +55,9 @@ def test_activity_load_counts_add_up(spark, odd_root):
     for r in rows:
         assert r.duplicates + r.rows_rejected + r.rows_written == r.rows_read
     con = duck(odd_root)
-    repeats = con.execute("SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transfers)) FROM transfers").fetchone()[0]
+    repeats = con.execute(
+        "SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transfers)) FROM transfers"
+    ).fetchone()[0]
     assert {r.table_name: r.duplicates for r in rows}["transfers"] == repeats
 
 
@@ -64,7 +66,8 @@ def test_quantiles_are_within_one_percent_of_rank(spark, sf001):
     con = duck(sf001)
     amounts = con.execute(
         """SELECT lower(trim(transaction_type)), list(amount ORDER BY amount) FROM (
-             SELECT * FROM txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1)
+             SELECT * FROM txns
+             QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1)
            WHERE amount IS NOT NULL GROUP BY 1"""
     ).fetchall()
     for kind, values in amounts:
@@ -102,7 +105,8 @@ def test_fraud_model_ranks_held_out_labels(spark, data_root):
     scores = jobs.fraud_model(spark, root, out)
     bank = BankTables(spark, root)
     assert scores.count() == bank.current_txns.count()
-    assert scores.where(F.col("fraud_score").isNull() | (F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+    score = F.col("fraud_score")
+    assert scores.where(score.isNull() | (score < 0) | (score > 1)).count() == 0
     assert model.held_out_auc(scores, bank.transaction_labels) >= 0.78
     assert os.path.isdir(f"{out}/model")
 

@@ -68,7 +68,9 @@ def test_invalid_enums_lengths_and_json(spark):
             txn(1, "2024-01-02 10:00:00", kind=" DEBIT ", channel="UPI", txn_raw_json='{"a": 1}'),
             txn(2, "2024-01-02 10:00:00", kind="bribe", currency="RUPEE", txn_raw_json='{"a": '),
         ],
-        logins=[{"login_id": 5, "customer_id": 1, "login_time": ts("2024-01-02 10:00:00"), "ip_address": "1" * 46}],
+        logins=[
+            {"login_id": 5, "customer_id": 1, "login_time": ts("2024-01-02 10:00:00"), "ip_address": "1" * 46}
+        ],
     )
     rows = sorted(
         (r.table_name, r.key_value, r.column_name, r.value) for r in quality.invalid_values(tables).collect()

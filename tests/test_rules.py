@@ -163,8 +163,9 @@ def test_recent_logins_fan_out_per_owned_account(spark):
 def test_latest_version_wins(spark):
     import datetime as dt
 
-    first = txn(1, "2024-01-02 10:00:00", status="pending", created_at=dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc))
-    final = txn(1, "2024-01-02 10:00:00", status="success", created_at=dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc))
+    utc = dt.timezone.utc
+    first = txn(1, "2024-01-02 10:00:00", status="pending", created_at=dt.datetime(2024, 1, 2, tzinfo=utc))
+    final = txn(1, "2024-01-02 10:00:00", status="success", created_at=dt.datetime(2024, 1, 3, tzinfo=utc))
     t = current_transactions(table(spark, "txns", [first, final, final]))
     assert [r.status for r in t.collect()] == ["success"]
 

@@ -40,7 +40,8 @@ def test_csv_binds_by_header_name_and_reads_flags(spark):
     labels = _scratch()
     with open(os.path.join(labels, "labels.csv"), "w") as f:
         f.write("is_fraud,transaction_id\n1,10\n0,11\n,12\n")
-    flags = {r.transaction_id: r.is_fraud for r in contracts.load_csv(spark, "transaction_labels", labels).collect()}
+    loaded = contracts.load_csv(spark, "transaction_labels", labels)
+    flags = {r.transaction_id: r.is_fraud for r in loaded.collect()}
     assert flags == {10: True, 11: False, 12: None}
 
 
@@ -150,11 +151,18 @@ def test_components_match_union_find(spark):
 
 def test_identity_links_are_stars_not_pairs(spark):
     accounts = table(spark, "accounts", [{"account_id": a, "customer_id": a} for a in range(1, 6)])
-    cards = table(spark, "cards", [{"card_id": a, "account_id": a, "card_number_hash": "same"} for a in range(1, 6)])
-    logins = table(spark, "logins", [{"login_id": 1, "customer_id": 9, "account_id": 5, "login_time": ts("2024-01-02 10:00:00")}])
+    cards = table(
+        spark, "cards", [{"card_id": a, "account_id": a, "card_number_hash": "same"} for a in range(1, 6)]
+    )
+    logins = table(
+        spark,
+        "logins",
+        [{"login_id": 1, "customer_id": 9, "account_id": 5, "login_time": ts("2024-01-02 10:00:00")}],
+    )
     links = networks.identity_links(accounts, cards, logins)
     assert links.count() == 5
-    clusters = {r.customer_id: (r.cluster_id, r.cluster_size) for r in networks.shared_identity_clusters(accounts, cards, logins).collect()}
+    found = networks.shared_identity_clusters(accounts, cards, logins).collect()
+    clusters = {r.customer_id: (r.cluster_id, r.cluster_size) for r in found}
     assert clusters == {c: (1, 6) for c in (1, 2, 3, 4, 5, 9)}
 
 
