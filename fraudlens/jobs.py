@@ -592,3 +592,8 @@ def stream_daily_outflow(spark: SparkSession, root: str, state: str | None = Non
 def stream_login_bursts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     feed = monitors.read_feed(spark, root, "logins")
     return monitors.stream_login_bursts(feed, state or scratch_dir(spark, "stream-logins"))
+
+
+def stream_same_day_countries(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    feed = monitors.read_feed(spark, root, "txns")
+    return monitors.stream_same_day_countries(feed, state or scratch_dir(spark, "stream-countries"))

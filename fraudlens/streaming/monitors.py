@@ -1,5 +1,6 @@
 """Streaming ingestion and monitors: the deduplicated transaction table, minute
-velocity, daily outflow and login bursts, kept current as the feeds arrive.
+velocity, daily outflow, same-day countries and login bursts, kept current as
+the feeds arrive.
 
 Layout under a job's state folder:
 
@@ -216,6 +217,19 @@ def stream_daily_outflow(
     )
 
 
+def stream_same_day_countries(
+    stream: DataFrame, state: str, threshold: int = rules.MANY_COUNTRIES_LIMIT, every: str | None = None
+):
+    """(account, day) pairs with more than ``threshold`` merchant countries, kept current."""
+    return _transaction_monitor(
+        stream,
+        state,
+        lambda t: behaviour.same_day_countries(t, threshold=threshold).withColumn("_day", F.col("txn_date")),
+        "account_id bigint, txn_date date, country_count bigint",
+        every,
+    )
+
+
 def stream_login_bursts(
     stream: DataFrame, state: str, seconds: int = 3600, threshold: int = 20, every: str | None = None
 ):
@@ -282,3 +296,4 @@ STREAM_TRANSACTIONS_INGEST_SQL = maintenance.CURRENT_NORMALISED_TXNS_SQL
 STREAM_MINUTE_VELOCITY_SQL = rules.MINUTE_VELOCITY_SQL
 STREAM_DAILY_OUTFLOW_SQL = behaviour.DAILY_OUTFLOW_SQL
 STREAM_LOGIN_BURSTS_SQL = behaviour.LOGIN_BURSTS_SQL
+STREAM_SAME_DAY_COUNTRIES_SQL = behaviour.SAME_DAY_COUNTRIES_SQL

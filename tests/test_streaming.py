@@ -89,3 +89,9 @@ def test_running_monitor_keeps_up_with_landing_files(spark, sf001):
     got = spark.read.parquet(os.path.join(state, "result")).select("account_id", "txn_date", "total_out")
     want = behaviour.daily_outflow(current_transactions(BankTables(spark, sf001).txns))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_same_day_countries_survive_restart(spark, sf001):
+    got = _run_in_two_goes(spark, sf001, "txns", "created_at", monitors.stream_same_day_countries)
+    want = behaviour.same_day_countries(current_transactions(BankTables(spark, sf001).txns))
+    assert sorted(got.collect()) == sorted(want.collect())
