@@ -67,7 +67,7 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return n == b.count() and a.join(b, [U, V]).count() == n
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node in ``edges`` (columns ``src``, ``dst``).
 
     ``component`` is the smallest node id of the node's component. Self-loops
