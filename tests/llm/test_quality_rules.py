@@ -24,7 +24,7 @@ def test_counts(documents, odd_documents, spark):
 def test_lines_that_a_host_repeats_are_removed(spark):
     """Made-up pages: a long footer on every page of one host, and the same footer on one page of another."""
     footer = " ".join(f"footer{k}" for k in range(200))
-    body = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
+    body = lambda k, n: " ".join("ab"[k >> b & 1] * 3 for b in range(9)) + "".join(f" w{i}" for i in range(n - 9))
     rows = [(k, f"{body(k, 60)}\n{footer.upper() if k % 2 else footer}", "a") for k in range(40)]
     rows += [(k, f"{body(k, 300)}\n{footer}", "a") for k in range(40, 50)] + [(100, f"{body(100, 60)}\n{footer}", "b")]
     rows += [(200 + k, body(7, 90), "a") for k in range(30)]
