@@ -12,8 +12,9 @@ Documents with equal sets are one node from the start. In a list, nodes are firs
 compared with one of them only; a large group of near-copies so becomes one
 component after comparing each of its members a few times, not each with each.
 What remains is every pair of one list whose members are in different components:
-those are all compared, so no link between components is lost. All comparisons are
-exact, on whole texts.
+those are all compared, so no link between components is lost. A comparison first
+looks at parity bitmaps, which differ in no more bits than the sets do in shingles;
+pairs that pass are compared exactly, on whole texts.
 
 Sets are told apart by 64-bit hashes of their shingles.
 """
@@ -36,6 +37,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 MOST_PAIRED = 64
 
+#: Shingles whose frequency is kept (8 bytes each): it orders the most frequent ones, and so affects the speed only.
+RANKED = 1_000_000
+
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
     """The different shingles of a text as sorted hashes; a text of fewer words is one shingle, without words none."""
@@ -65,11 +69,11 @@ def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def describe(docs: DataFrame, doc_id: str, text: str, common_share: float = 0.005) -> DataFrame:
+def describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """One row per document (doc_id, text_hash, n_shingles, set_id) and, with the column ``shingle``, counts of shingles.
 
-    Counts are per batch of documents, of shingles in more than ``common_share`` of them. A row
-    without document or shingle sums up a batch: ``n`` occurrences, ``met`` meetings of two.
+    Counts are per batch of documents, of shingles in two of its sets or more. A row without
+    document or shingle sums up a batch: ``n`` occurrences, ``met`` meetings of two.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,7 +86,7 @@ def describe(docs: DataFrame, doc_id: str, text: str, common_share: float = 0.00
             one_each = {set_number(s): s for s in sets if len(s)}
             if one_each:
                 found, n = np.unique(np.concatenate(list(one_each.values())), return_counts=True)
-                keep = n > max(3, common_share * len(one_each))
+                keep = n > 1
                 rows = pd.DataFrame({"shingle": pd.array(found[keep].view(np.int64), "Int64"), "n": n[keep], "met": 0})
                 total = pd.DataFrame({"shingle": pd.array([None], "Int64"), "n": [int(n.sum())], "met": [int((n * (n - 1)).sum())]})
                 for extra in (rows, total):
@@ -101,17 +105,16 @@ def boundary(meetings: float, percent: int) -> int:
     return max(cheap, default=3)
 
 
-def filed(s: np.ndarray, common: np.ndarray, split: int, percent: int) -> np.ndarray:
-    """The keys that a set is filed under. ``common``: frequent shingles by rising count, which come last in the order."""
+def filed(s: np.ndarray, ranked: np.ndarray, ranks: np.ndarray, split: int, percent: int) -> np.ndarray:
+    """The keys that a set is filed under. ``ranked``: frequent shingles, sorted; ``ranks``: their places by rising frequency."""
     n = len(s)
     free = n - required(n, percent)
     if n < 3:
         return np.zeros(0, np.uint64)
     rank = np.zeros(n, np.int64)
-    if len(common):
-        by_hash = np.argsort(common)
-        at = np.minimum(np.searchsorted(common, s, sorter=by_hash), len(common) - 1)
-        rank = np.where(common[by_hash[at]] == s, by_hash[at] + 1, 0)
+    if len(ranked):
+        at = np.minimum(np.searchsorted(ranked, s), len(ranked) - 1)
+        rank = np.where(ranked[at] == s, ranks[at], 0)
     first = s[np.lexsort((s, rank))][: free + 2]
     keys = []
     if n <= split:
@@ -123,7 +126,9 @@ def filed(s: np.ndarray, common: np.ndarray, split: int, percent: int) -> np.nda
 
 
 def file_sets(docs: DataFrame, text: str, common: np.ndarray, split: int, percent: int) -> DataFrame:
-    """(key, set_id): each set under its keys, once for each batch."""
+    """(key, set_id): each set under its keys, once for each batch. ``common``: frequent shingles by rising frequency."""
+    by_hash = np.argsort(common)
+    ranked, ranks = common[by_hash], by_hash + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -133,7 +138,7 @@ def file_sets(docs: DataFrame, text: str, common: np.ndarray, split: int, percen
                 s = shingles(t)
                 if len(s) >= 3 and (number := set_number(s)) not in done:
                     done.add(number)
-                    keys.append(filed(s, common, split, percent))
+                    keys.append(filed(s, ranked, ranks, split, percent))
                     ids.append(np.full(len(keys[-1]), number))
             if keys:
                 yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "set_id": np.concatenate(ids)})
@@ -141,13 +146,42 @@ def file_sets(docs: DataFrame, text: str, common: np.ndarray, split: int, percen
     return docs.select(F.col(text).alias("text")).mapInPandas(run, "key long, set_id long")
 
 
-def compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """(src, dst) of the pairs (a, b) whose texts are alike. ``texts``: set_id, n and text."""
-    sizes = texts.select("set_id", "n")
+def parity_bits(s: np.ndarray) -> bytes:
+    """A bit for each hash value modulo the bitmap's size, set if an odd number of shingles has it."""
+    size = max(64, 1 << int(len(s)).bit_length())
+    return np.packbits(np.bincount((s >> np.uint64(20)).astype(np.int64) % size, minlength=size) & 1).tobytes()
+
+
+def may_link(a: bytes, b: bytes, total: int, percent: int) -> bool:
+    """False only if two sets of ``total`` shingles together differ in too many to link."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(x) < len(y):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum()) * (100 + percent) <= total * (100 - percent)
+
+
+def sketches(texts: DataFrame) -> DataFrame:
+    """(set_id, n, bits) of texts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b[["set_id", "n"]].assign(bits=[parity_bits(shingles(t)) for t in b["text"]])
+
+    return texts.mapInPandas(run, "set_id long, n long, bits binary")
+
+
+def compare(pairs: DataFrame, texts: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) of the pairs (a, b) whose texts are alike. ``texts``: set_id, text; ``bitmaps``: set_id, n, bits."""
+
+    @F.pandas_udf("boolean")
+    def possible(x: pd.Series, y: pd.Series, total: pd.Series) -> pd.Series:
+        return pd.Series([may_link(a, b, n, percent) for a, b, n in zip(x, y, total, strict=True)], dtype=bool)
+
     near = (
-        pairs.join(sizes.withColumnsRenamed({"set_id": "a", "n": "na"}), "a")
-        .join(sizes.withColumnsRenamed({"set_id": "b", "n": "nb"}), "b")
+        pairs.join(bitmaps.toDF("a", "na", "bits_a"), "a")
+        .join(bitmaps.toDF("b", "nb", "bits_b"), "b")
         .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+        .where(possible("bits_a", "bits_b", F.col("na") + F.col("nb")))
         .select("a", "b")
     )
     both = near.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a").join(
@@ -168,6 +202,8 @@ def find_components(spark: SparkSession, filed_sets: DataFrame, texts_of: Callab
     members = filed_sets.select("set_id").distinct()
     texts_of(members).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
+    sketches(texts).write.parquet(f"{folder}/bitmaps")
+    bitmaps = spark.read.parquet(f"{folder}/bitmaps")
     edges = checked = None
     component = filed_sets.select("key", "set_id", F.col("set_id").alias("component"))
     for step in ("least", "greatest", "all"):
@@ -186,7 +222,7 @@ def find_components(spark: SparkSession, filed_sets: DataFrame, texts_of: Callab
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs.write.parquet(f"{folder}/pairs-{step}")
         pairs = spark.read.parquet(f"{folder}/pairs-{step}")
-        compare(pairs, texts, percent).write.parquet(f"{folder}/links-{step}")
+        compare(pairs, texts, bitmaps, percent).write.parquet(f"{folder}/links-{step}")
         links = spark.read.parquet(f"{folder}/links-{step}")
         checked = pairs if checked is None else checked.unionByName(pairs)
         edges = links if edges is None else edges.unionByName(links)
@@ -215,10 +251,8 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     if not total["n"]:
         return rows.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     split = boundary(total["met"] / total["n"], percent)
-    sets = rows.where("set_id is not null").agg(F.count("*")).first()[0]
-    # At most (mean set size) / share shingles are this common.
-    frequent = counts.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > 0.002 * sets)
-    common = frequent.orderBy("n", "shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
+    frequent = counts.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(RANKED)
+    common = frequent.toPandas().sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64).view(np.uint64)
 
     by_key = Window.partitionBy("key")
     shared = F.min("set_id").over(by_key) < F.max("set_id").over(by_key)
