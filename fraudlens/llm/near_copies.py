@@ -38,7 +38,7 @@ LOWER[65:91] += 32
 MOST_PAIRED = 64
 
 #: Shingles whose frequency is kept (8 bytes each): it orders the most frequent ones, and so affects the speed only.
-RANKED = 1_000_000
+RANKED = 200_000
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
