@@ -6,11 +6,14 @@ the limit have one of their first few shingles in common, and two of their first
 few plus one. Small sets are filed under every pair of those shingles, which
 hardly ever collide by chance; large sets, which have too many pairs, under the
 single shingles. The boundary is where pairs begin to cost more than the chance
-meetings in the lists of single shingles.
+meetings in the lists of single shingles. The smaller set of two must share more of
+itself, so only its very first shingles count; what very many texts have in common
+comes last and brings no two sets together by itself.
 
 Documents with equal sets are one node from the start. In a list, nodes are first
-compared with one of them only; a large group of near-copies so becomes one
-component after comparing each of its members a few times, not each with each.
+compared with one of them only, then with another one for each list; a large group
+of near-copies so becomes one component after comparing each of its members with some
+others, not each with each.
 What remains is every pair of one list whose members are in different components:
 those are all compared, so no link between components is lost. A comparison first
 looks at parity bitmaps, which differ in no more bits than the sets do in shingles;
@@ -64,6 +67,11 @@ def required(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def required_of_smaller(size: int, percent: int) -> int:
+    """Shingles that a set of this size shares with any set that it links with and that isn't smaller."""
+    return -(-2 * percent * size // (100 + percent))
+
+
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
@@ -105,45 +113,49 @@ def boundary(meetings: float, percent: int) -> int:
     return max(cheap, default=3)
 
 
-def filed(s: np.ndarray, ranked: np.ndarray, ranks: np.ndarray, split: int, percent: int) -> np.ndarray:
-    """The keys that a set is filed under. ``ranked``: frequent shingles, sorted; ``ranks``: their places by rising frequency."""
+def filed(s: np.ndarray, ranked: np.ndarray, ranks: np.ndarray, split: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that a set is filed under, and whether each also counts where this set is the smaller one.
+
+    ``ranked``: frequent shingles, sorted; ``ranks``: their places by rising frequency.
+    """
     n = len(s)
-    free = n - required(n, percent)
-    if n < 3:
-        return np.zeros(0, np.uint64)
+    free, free_small = n - required(n, percent), n - required_of_smaller(n, percent)
     rank = np.zeros(n, np.int64)
     if len(ranked):
         at = np.minimum(np.searchsorted(ranked, s), len(ranked) - 1)
         rank = np.where(ranked[at] == s, ranks[at], 0)
     first = s[np.lexsort((s, rank))][: free + 2]
-    keys = []
+    keys, early = [], []
     if n <= split:
         a, b = np.triu_indices(len(first), 1)
         keys.append(scramble(np.minimum(first[a], first[b]) * MIX + np.maximum(first[a], first[b])))
+        early.append(b < free_small + 2)
     if n >= required(split + 1, percent):
         keys.append(first[: free + 1])
-    return np.concatenate(keys)
+        early.append(np.arange(free + 1) < free_small + 1)
+    return np.concatenate(keys), np.concatenate(early)
 
 
 def file_sets(docs: DataFrame, text: str, common: np.ndarray, split: int, percent: int) -> DataFrame:
-    """(key, set_id): each set under its keys, once for each batch. ``common``: frequent shingles by rising frequency."""
+    """(key, set_id, n, early): each set under its keys, once for each batch. ``common``: frequent shingles by rising frequency."""
     by_hash = np.argsort(common)
     ranked, ranks = common[by_hash], by_hash + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             done: set[int] = set()
-            keys, ids = [], []
+            rows = []
             for t in b["text"]:
                 s = shingles(t)
                 if len(s) >= 3 and (number := set_number(s)) not in done:
                     done.add(number)
-                    keys.append(filed(s, ranked, ranks, split, percent))
-                    ids.append(np.full(len(keys[-1]), number))
-            if keys:
-                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "set_id": np.concatenate(ids)})
+                    keys, early = filed(s, ranked, ranks, split, percent)
+                    rows.append((keys, np.full(len(keys), number), np.full(len(keys), len(s), np.int32), early))
+            if rows:
+                keys, ids, n, early = map(np.concatenate, zip(*rows))
+                yield pd.DataFrame({"key": keys.view(np.int64), "set_id": ids, "n": n, "early": early})
 
-    return docs.select(F.col(text).alias("text")).mapInPandas(run, "key long, set_id long")
+    return docs.select(F.col(text).alias("text")).mapInPandas(run, "key long, set_id long, n int, early boolean")
 
 
 def parity_bits(s: np.ndarray) -> bytes:
@@ -198,23 +210,25 @@ def compare(pairs: DataFrame, texts: DataFrame, bitmaps: DataFrame, percent: int
 
 
 def find_components(spark: SparkSession, filed_sets: DataFrame, texts_of: Callable[[DataFrame], DataFrame], folder: str, percent: int) -> DataFrame:
-    """(node, component) of all sets with a link, from (key, set_id) of keys that several sets share."""
+    """(node, component) of all sets with a link, from (key, set_id, n, early) of keys that several sets share."""
     members = filed_sets.select("set_id").distinct()
     texts_of(members).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     sketches(texts).write.parquet(f"{folder}/bitmaps")
     bitmaps = spark.read.parquet(f"{folder}/bitmaps")
     edges = checked = None
-    component = filed_sets.select("key", "set_id", F.col("set_id").alias("component"))
-    for step in ("least", "greatest", "all"):
+    component = filed_sets.withColumn("component", F.col("set_id"))
+    for step in ("least", "mixed", "again", "all"):
         ends = component.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            (F.min if step == "least" else F.max)(F.struct("component", "set_id")).alias("pivot"),
+            F.min(F.struct(F.lit(0) if step == "least" else F.xxhash64("key", "set_id", F.lit(step)), "component", "set_id")).alias("pivot"),
         ).where(F.col("low") < F.col("high"))
         if step == "all":
             left = component.join(ends.select("key"), "key", "left_semi")
-            right = left.select("key", F.col("set_id").alias("b"), F.col("component").alias("other"))
-            pairs = left.withColumnRenamed("set_id", "a").join(right, "key").where("component < other")
+            right = left.select("key", F.col("set_id").alias("b"), F.col("component").alias("other"), F.col("n").alias("nb"))
+            pairs = left.withColumnRenamed("set_id", "a").where("early").join(right, "key").where(
+                (F.col("component") != F.col("other")) & (F.col("n") <= F.col("nb")) & (100 * F.col("n") >= percent * F.col("nb"))
+            )
         else:
             pairs = component.withColumnRenamed("set_id", "a").join(ends.select("key", F.col("pivot.set_id").alias("b"), F.col("pivot.component").alias("other")), "key").where("component <> other")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -228,7 +242,7 @@ def find_components(spark: SparkSession, filed_sets: DataFrame, texts_of: Callab
         edges = links if edges is None else edges.unionByName(links)
         labels = connected_components(edges)
         component = filed_sets.join(labels, filed_sets["set_id"] == labels["node"], "left").select(
-            "key", "set_id", F.coalesce("component", "set_id").alias("component")
+            *filed_sets.columns, F.coalesce("component", "set_id").alias("component")
         )
     return labels
 
@@ -255,8 +269,8 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     common = frequent.toPandas().sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64).view(np.uint64)
 
     by_key = Window.partitionBy("key")
-    shared = F.min("set_id").over(by_key) < F.max("set_id").over(by_key)
-    file_sets(docs, text, common, split, percent).withColumn("shared", shared).where("shared").select("key", "set_id").distinct().write.parquet(f"{folder}/filed")
+    shared = (F.min("set_id").over(by_key) < F.max("set_id").over(by_key)) & F.max("early").over(by_key)
+    file_sets(docs, text, common, split, percent).withColumn("shared", shared).where("shared").drop("shared").distinct().write.parquet(f"{folder}/filed")
 
     def texts_of(members: DataFrame) -> DataFrame:
         chosen = rows.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("c"), F.first("n_shingles").alias("n"))
