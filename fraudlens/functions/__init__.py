@@ -6,8 +6,9 @@ from fraudlens.functions.columns import (
     epoch_micros,
     epoch_seconds,
     int_div,
+    is_json,
     norm,
     txn_date,
 )
 
-__all__ = ["alert_type_name", "epoch_micros", "epoch_seconds", "int_div", "norm", "txn_date"]
+__all__ = ["alert_type_name", "epoch_micros", "epoch_seconds", "int_div", "is_json", "norm", "txn_date"]

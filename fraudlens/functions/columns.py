@@ -54,3 +54,14 @@ def alert_type_name(c: str | Column) -> Column:
     for old, new in ALERT_TYPE_ALIASES.items():
         out = F.when(n == old, F.lit(new)).otherwise(out)
     return out
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else; null for null.
+
+    Inside an array, before another element, trailing text breaks the array and a
+    value that closes it early changes its length.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", options)
+    return F.when(text.isNotNull(), F.coalesce(F.size(parsed) == 2, F.lit(False)))

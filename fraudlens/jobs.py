@@ -30,6 +30,7 @@ from fraudlens import report
 from fraudlens.schemas import TABLES
 from fraudlens.session import scratch_dir
 from fraudlens.sources import BankTables
+from fraudlens.sources.tables import stored_columns
 from fraudlens.sources.writer import write_by_date
 from fraudlens.streaming import monitors
 
@@ -282,6 +283,17 @@ def daily_outflow(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.daily_outflow(_bank(spark, root).current_txns)
 
 
+def daily_balance_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that spent more than half their balance in debits within a day."""
+    b = _bank(spark, root)
+    return behaviour.daily_balance_drop(b.current_txns, b.accounts)
+
+
+def refund_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts and merchants whose refunds are high relative to their purchases."""
+    return behaviour.refund_outliers(_bank(spark, root).current_txns)
+
+
 def same_day_countries(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.same_day_countries(_bank(spark, root).current_txns)
 
@@ -452,7 +464,7 @@ def ingest_reference_tables(spark: SparkSession, root: str, out: str | None = No
     b = _bank(spark, root)
     out = out or scratch_dir(spark, "ingest-reference")
     names = ("customers", "branches", "accounts", "cards", "merchants")
-    raw = {n: contracts.apply_defaults(b.table(n), n) for n in names}
+    raw = {n: contracts.apply_defaults(b.table(n).select(*stored_columns(spark, root, n)), n) for n in names}
     parts = []
     rejected_all = []
     for name, (accepted, rejected) in ingest.clean_reference_tables(raw).items():

@@ -15,6 +15,7 @@ recomputes at most one round.
 from __future__ import annotations
 
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return n == b.count() and a.join(b, [U, V]).count() == n
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node in ``edges`` (columns ``src``, ``dst``).
 
     ``component`` is the smallest node id of the node's component. Self-loops
@@ -87,15 +88,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct()
     )
     current = _materialise(links, folder, 0)
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         after_large = _large_star(current)
         after_small = _materialise(_small_star(after_large), folder, step)
         if _same(after_small, current):
             current = after_small
             break
         current = after_small
-    else:
-        raise RuntimeError("connected components did not converge")
     # At convergence every edge links a node to its component's smallest node.
     centre = current.groupBy(U).agg(F.min(V).alias("component"))
     return (

@@ -50,6 +50,46 @@ def daily_outflow(t: DataFrame, threshold=100000) -> DataFrame:
     )
 
 
+def daily_balance_drop(t: DataFrame, accounts: DataFrame, share: float = 0.5) -> DataFrame:
+    """(account, day) pairs whose debits total more than ``share`` of the account's stored balance."""
+    held = accounts.where(F.col("balance") > 0).select("account_id", "balance")
+    return daily_outflow(t, 0).join(held, "account_id").where(F.col("total_out") > F.col("balance") * F.lit(share).cast("decimal(4,2)"))
+
+
+def refund_outliers(t: DataFrame, least: int = 3, share: float = 0.5) -> DataFrame:
+    """Accounts and merchants with more than ``least`` refunds that total more than ``share`` of their purchases.
+
+    Totals are first taken per account and merchant, so the feed is shuffled once
+    and a busy merchant is summed from its accounts' totals.
+    """
+    kind = norm("transaction_type")
+    zero = F.lit(0).cast("decimal(28,2)")
+    total = lambda c, when: F.sum(F.when(when, F.col(c)))
+    pairs = (
+        t.where(kind.isin("refund", "debit", "payment"))
+        .groupBy("account_id", "merchant_id")
+        .agg(
+            F.count_if(kind == "refund").alias("n"),
+            total("amount", kind == "refund").cast("decimal(28,2)").alias("refunded"),
+            total("amount", kind != "refund").cast("decimal(28,2)").alias("spent"),
+        )
+    )
+    parties = pairs.select(F.inline(F.array(
+        F.struct(F.lit("account").alias("party_type"), F.col("account_id").alias("party_id")),
+        F.struct(F.lit("merchant").alias("party_type"), F.col("merchant_id").alias("party_id")),
+    )), "n", "refunded", "spent")
+    return (
+        parties.where((F.col("party_type") == "account") | F.col("party_id").isNotNull())
+        .groupBy("party_type", "party_id")
+        .agg(
+            F.sum("n").alias("refund_count"),
+            F.coalesce(F.sum("refunded").cast("decimal(28,2)"), zero).alias("refund_total"),
+            F.coalesce(F.sum("spent").cast("decimal(28,2)"), zero).alias("purchase_total"),
+        )
+        .where((F.col("refund_count") > least) & (F.col("refund_total") > F.col("purchase_total") * F.lit(share).cast("decimal(4,2)")))
+    )
+
+
 def same_day_countries(t: DataFrame, key: str = "account_id", threshold: int = 2) -> DataFrame:
     """(entity, day) pairs with more than ``threshold`` merchant countries.
 
@@ -198,6 +238,25 @@ DAILY_OUTFLOW_SQL = f"""WITH {CURRENT_TXNS}
 SELECT account_id, CAST(txn_timestamp AS DATE) AS txn_date, CAST(sum(amount) AS DECIMAL(28,2)) AS total_out
 FROM t WHERE lower(trim(transaction_type)) = 'debit' GROUP BY 1, 2 HAVING sum(amount) > 100000"""
 
+DAILY_BALANCE_DROP_SQL = f"""WITH {CURRENT_TXNS}, o AS (
+  SELECT account_id, CAST(txn_timestamp AS DATE) AS txn_date, CAST(sum(amount) AS DECIMAL(28,2)) AS total_out
+  FROM t WHERE lower(trim(transaction_type)) = 'debit' GROUP BY 1, 2
+)
+SELECT account_id, txn_date, total_out, balance FROM o JOIN accounts USING (account_id)
+WHERE balance > 0 AND 2 * total_out > balance"""
+
+REFUND_OUTLIERS_SQL = f"""WITH {CURRENT_TXNS}, p AS (
+  SELECT 'account' AS party_type, account_id AS party_id, lower(trim(transaction_type)) AS kind, amount FROM t
+  UNION ALL
+  SELECT 'merchant', merchant_id, lower(trim(transaction_type)), amount FROM t WHERE merchant_id IS NOT NULL
+), s AS (
+  SELECT party_type, party_id, count(*) FILTER (kind = 'refund') AS refund_count,
+    CAST(coalesce(sum(amount) FILTER (kind = 'refund'), 0) AS DECIMAL(28,2)) AS refund_total,
+    CAST(coalesce(sum(amount) FILTER (kind IN ('debit', 'payment')), 0) AS DECIMAL(28,2)) AS purchase_total
+  FROM p GROUP BY 1, 2
+)
+SELECT * FROM s WHERE refund_count > 3 AND 2 * refund_total > purchase_total"""
+
 SAME_DAY_COUNTRIES_SQL = f"""WITH {CURRENT_TXNS}
 SELECT account_id, CAST(txn_timestamp AS DATE) AS txn_date,
   count(DISTINCT lower(trim(merchant_country))) AS country_count

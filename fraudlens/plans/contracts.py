@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,15 +70,23 @@ def _typed(raw: Column, field) -> Column:
 def load_csv(
     spark: SparkSession, table: str, path: str, as_of: dt.datetime | None = None
 ) -> DataFrame:
-    """Load a headed CSV extract of ``table`` into its full typed schema.
+    """Load a headed CSV extract of ``table``, a file or a folder, into its full typed schema.
 
     Every field is read as text, bound to its column by header name, then
     typed; 0/1 flags become booleans and an empty field is null. Columns the
-    file lacks take their declared defaults.
+    file lacks take their declared defaults. Files of one folder may order their
+    columns differently. Inside a quoted field a doubled quote stands for one.
     """
-    decl = TABLES[table]
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    fields = {f.name: f for f in decl.schema.fields}
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file in map(unquote, reader.csv(path).inputFiles()):
+        alike.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    loaded = [_bind(reader.csv(files), table, as_of) for files in alike.values()]
+    return reduce(lambda a, b: a.unionByName(b), loaded or [_bind(reader.csv(path), table, as_of)])
+
+
+def _bind(raw: DataFrame, table: str, as_of: dt.datetime | None) -> DataFrame:
+    fields = {f.name: f for f in TABLES[table].schema.fields}
     bound = []
     for header in raw.columns:
         name = LEGACY_HEADERS.get(header.strip().lower(), header.strip().lower())

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions import norm
+from fraudlens.functions import is_json, norm
 from fraudlens.operators.latest import current_transactions
 from fraudlens.schemas import (
     ACCOUNT_STATUSES,
@@ -112,7 +112,7 @@ def clean_transactions(
             ("channel_invalid", F.col("channel").isNotNull() & ~F.col("channel").isin(*CHANNELS)),
             (
                 "txn_raw_json_invalid",
-                F.col("txn_raw_json").isNotNull() & F.try_parse_json("txn_raw_json").isNull(),
+                F.col("txn_raw_json").isNotNull() & ~is_json(F.col("txn_raw_json")),
             ),
             ("account_unknown", _unknown("_acct")),
             ("card_unknown", _unknown("_card")),
@@ -170,7 +170,7 @@ def clean_reference_tables(tables: dict[str, DataFrame]) -> dict[str, tuple[Data
     """(accepted, rejected) for customers, branches, accounts, cards and merchants.
 
     A customer is also rejected when its email (trimmed, case-blind) repeats
-    that of a customer with a smaller id that passes the other checks.
+    that of a customer with a smaller id whose other columns pass.
     References are checked against the parents that were accepted.
     """
     out: dict[str, tuple[DataFrame, DataFrame]] = {}
@@ -178,7 +178,7 @@ def clean_reference_tables(tables: dict[str, DataFrame]) -> dict[str, tuple[Data
     cust = tables["customers"].withColumn("_base", _reasons(*_contract_checks("customers")))
     email = norm("email")
     first_owner = (
-        cust.where((F.size("_base") == 0) & email.isNotNull())
+        cust.where((F.size(F.array_remove("_base", "email_too_long")) == 0) & email.isNotNull())
         .groupBy(email.alias("_email"))
         .agg(F.min("customer_id").alias("_owner"))
     )

@@ -42,8 +42,13 @@ def create_transaction_table(t: DataFrame, path: str) -> DataFrame:
     ).select(*TXN_COLUMNS)
 
 
-def _overwrite_dates(rows: DataFrame, path: str, staging: str) -> None:
-    """Replace the date partitions present in ``rows`` (with date column) at ``path``."""
+def _overwrite_dates(rows: DataFrame, path: str, dates: list, staging: str) -> None:
+    """Replace the date partitions ``dates`` at ``path`` by ``rows`` (with date column).
+
+    A date that lost all its rows gets an empty partition, after the others are
+    written: a run that stops in between leaves both versions of a moved row, and
+    the next merge of the batch finds the older one and finishes the move.
+    """
     spark = rows.sparkSession
     laid = layout_by_date(rows.drop(DATE_COLUMN), TS, ["account_id", TS])
     laid.write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy(DATE_COLUMN).parquet(staging)
@@ -54,6 +59,9 @@ def _overwrite_dates(rows: DataFrame, path: str, staging: str) -> None:
         .partitionBy(DATE_COLUMN)
         .parquet(path)
     )
+    filled = {r[0] for r in staged.select(DATE_COLUMN).distinct().collect()}
+    for date in set(dates) - filled:
+        staged.drop(DATE_COLUMN).where("false").write.mode("overwrite").parquet(os.path.join(path, f"{DATE_COLUMN}={date}"))
 
 
 def _winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -62,6 +70,8 @@ def _winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
     current = stored.select(
         "transaction_id", F.col("created_at").alias("_stored_at"), F.col(DATE_COLUMN).alias("_old_date")
     )
+    # Only the batch's ids are looked up: a small batch is broadcast, and the stored table isn't shuffled.
+    current = current.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi")
     return (
         candidates.join(current, "transaction_id", "left")
         .where(F.col("_stored_at").isNull() | (F.col("created_at") > F.col("_stored_at")))
@@ -104,7 +114,7 @@ def apply_merge(spark: SparkSession, path: str, winners: DataFrame, dates: list,
             winners.select("transaction_id"), "transaction_id", "left_anti"
         )
         rebuilt = kept.unionByName(winners.select(*TXN_COLUMNS, DATE_COLUMN))
-        _overwrite_dates(rebuilt, path, os.path.join(staging, "rebuilt"))
+        _overwrite_dates(rebuilt, path, dates, os.path.join(staging, "rebuilt"))
     return spark.read.parquet(path).select(*TXN_COLUMNS)
 
 

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions import norm
+from fraudlens.functions import is_json, norm
 from fraudlens.schemas import BANK_TABLES, TABLES
 
 # (table, column, compared case-blind) for every key or unique column.
@@ -178,7 +178,7 @@ def invalid_values(tables: dict[str, DataFrame]) -> DataFrame:
         for column, limit in VALUE_LENGTHS.get(table, {}).items():
             checks.append((column, F.char_length(column) > limit, F.col(column)))
         for column in decl.json_columns:
-            bad = F.col(column).isNotNull() & F.try_parse_json(column).isNull()
+            bad = F.col(column).isNotNull() & ~is_json(F.col(column))
             checks.append((column, bad, F.col(column)))
         if checks:
             found.append(_violations(table, tables[table], checks))

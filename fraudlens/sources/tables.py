@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(decl.schema).parquet(table_path(root, name)).select(*decl.columns)
 
 
+def stored_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The declared columns of ``name`` that its files really have."""
+    there = set(spark.read.parquet(table_path(root, name)).columns)
+    return [c for c in TABLES[name].columns if c in there]
+
+
 class BankTables:
     """Lazy accessors for the raw tables under ``root``.
 

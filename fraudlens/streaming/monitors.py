@@ -237,9 +237,7 @@ def stream_login_bursts(
     spark = stream.sparkSession
     store = os.path.join(state, "logins")
     result = os.path.join(state, "result")
-    if seconds > 86400:
-        raise ValueError("the login store is read a day back; spans over a day are not supported")
-    day = dt.timedelta(days=1)
+    reach = [dt.timedelta(days=k) for k in range(-(-seconds // 86400) + 1)]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stage = os.path.join(state, "staging", f"batch-{batch_id}")
@@ -252,13 +250,14 @@ def stream_login_bursts(
             return
         new = arrived
         if _exists(spark, store):
-            new = arrived.join(spark.read.parquet(store).select("login_id"), "login_id", "left_anti")
+            same_days = spark.read.parquet(store).where(F.col(DATE_COLUMN).isin(dates))
+            new = arrived.join(same_days.select("login_id"), "login_id", "left_anti")
         new.write.mode("append").partitionBy(DATE_COLUMN).parquet(store)
         # A login raises the counts of logins up to ``seconds`` later: recount
-        # the batch's customers on its dates and the day after, reading one
-        # more day back for the look-back.
-        counted_days = sorted({d for x in dates for d in (x, x + day)})
-        read_days = sorted({d for x in counted_days for d in (x, x - day)})
+        # the batch's customers on its dates and as many days after as the span
+        # reaches, reading as many days back for the look-back.
+        counted_days = sorted({x + d for x in dates for d in reach})
+        read_days = sorted({x - d for x in counted_days for d in reach})
         touched = arrived.select("customer_id").distinct()
         rows = (
             spark.read.parquet(store)
