@@ -64,21 +64,24 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def first_values(body: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` values (7 at most, each below 512) from every place on, as one number."""
+    padded = np.concatenate((body, np.zeros(count, body.dtype))).astype(np.int64)
+    return sum(padded[k : k + len(body)] << (9 * (count - 1 - k)) for k in range(count))
+
+
 def suffix_array(body: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes in the order of their first ``depth`` values or more, by doubling the compared length."""
-    n = len(body)
-    padded = np.concatenate((body, np.zeros(4, body.dtype))).astype(np.int64)
-    rank = sum(padded[k : k + n] << (9 * (3 - k)) for k in range(4))
-    compared = 4
+    n, compared = len(body), 7
+    rank = first_values(body, compared)
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ordered = rank[order]
         group = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1])))
         if compared >= depth or group[-1] == n - 1:
             return order
-        place = np.empty(n + compared, np.int64)
+        place = np.zeros(n + compared, np.int64)
         place[order] = group + 1
-        place[n:] = 0
         rank = place[:n] * (n + 1) + place[compared:]
         compared *= 2
 
@@ -88,16 +91,20 @@ def long_prefixes(body: np.ndarray, order: np.ndarray, least: int) -> np.ndarray
 
     Intervals of suffixes that begin with the same string are extended backwards, breadth first, through the
     Burrows-Wheeler transform. The end of a new interval of strings of n + 1 values marks a common prefix of n,
-    unless a shorter one was found there. Intervals that mark nothing new aren't extended.
+    unless a shorter one was found there. Intervals that mark nothing new aren't extended. The search begins
+    with the intervals of all strings of a few values, which can be read off directly.
     """
     n = len(body)
     before = body[order - 1]
     back = np.empty(n, np.int64)
     back[np.argsort(before, kind="stable")] = np.arange(n)
     open_ = np.ones(n + 1, bool)
-    open_[[0, n]] = False
-    low, high = np.array([0]), np.array([n - 1])
-    for _ in range(least):
+    begin = min(7, least)
+    values = first_values(body, begin)[order]
+    low = np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1))
+    high = np.append(low[1:], n) - 1
+    open_[low] = open_[n] = False
+    for _ in range(begin, least):
         sizes = high - low + 1
         owner = np.repeat(np.arange(len(low)), sizes)
         rows = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
