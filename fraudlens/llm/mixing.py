@@ -143,5 +143,7 @@ def take(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], doc_id
     first = next(iter(targets.values())) / sum(targets.values())
     total = max(have["all"] or 0.0, (have["first"] or 0.0) / first)
     steps = fit_rates(scored, list(targets.values()), total)
-    taken = scored.withColumn("_copies", copies(rate_after(F.col("chances"), steps), F.col(doc_id)))
+    rate = F.col("_rate")  # within the accuracy of the fit, a rate of about one is one
+    settled = F.when(F.abs(rate - 1) < 0.02, 1.0).otherwise(rate)
+    taken = scored.withColumn("_rate", rate_after(F.col("chances"), steps)).withColumn("_copies", copies(settled, F.coalesce(doc_id, F.lit(0))))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).where("_copies > 0").select(*docs.columns)
