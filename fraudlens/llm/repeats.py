@@ -5,24 +5,26 @@ removed. One suffix array of a whole corpus would need one machine, so the corpu
 first cut into groups that can be searched apart, without losing a match:
 
 1. Each window of ``length`` bytes names an anchor, its 32-byte string with the smallest
-   hash. Equal windows name equal anchors. Windows in a row with one anchor form a
-   segment; segments whose anchor occurs only once hold no repeated window.
-2. The other segments are grouped by anchor; equal ones count as one, with their number.
+   hash. Equal windows name equal anchors, so a window whose anchor occurs only once
+   isn't repeated.
+2. Anchors that occur in the same texts form a group. Windows in a row whose anchors are
+   of one group make a segment; equal segments count as one, with their number.
 3. Each group is joined into one text with its suffix array and Burrows-Wheeler
    transform. Backward extension, breadth first, derives the common prefixes of
    neighbouring suffixes by increasing value, and stops at ``length``: what is then still
    open is a repeated window.
 
-An anchor inside a passage that very many documents share has a segment for each
-different context. Such groups are cut finer: into fewer windows at a time, regrouped
-by the bytes that these have in common, in the end into single windows. So groups
-stay small however often a passage occurs.
+A passage that very many documents share has a segment for each different context.
+Such groups are cut finer: first at each anchor, then into fewer windows at a time,
+regrouped by the bytes that these have in common, in the end into single windows. So
+groups stay small however often a passage occurs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -145,6 +147,23 @@ def short_hash(data: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
+def cut_at_anchors(segments: DataFrame, length: int) -> DataFrame:
+    """Segments of the windows with one anchor, keyed by it."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for r in b.itertuples(index=False):
+                for first, at, keys in anchors(np.frombuffer(r.piece, np.uint8), length):
+                    stop = np.append(first[1:], min(first[0] + BLOCK, len(r.piece) - length + 1))
+                    for s, e, place, key in zip(first, stop, at, keys, strict=True):
+                        piece = r.piece[s : e + length - 1]
+                        rows.append((key, short_hash(piece), r.text_hash, r.start + s, place - s, r.copies, piece))
+            yield pd.DataFrame(rows, columns=list(b.columns))
+
+    return segments.mapInPandas(run, SEGMENT)
+
+
 def cut_finer(segments: DataFrame, length: int, width: int) -> DataFrame:
     """Segments of up to ``width`` windows, keyed by the bytes that all windows at the same distance from the anchor share."""
 
@@ -163,13 +182,18 @@ def cut_finer(segments: DataFrame, length: int, width: int) -> DataFrame:
     return segments.mapInPandas(run, SEGMENT)
 
 
-def search_groups(segments: DataFrame, length: int, folder: str, group_bytes: int, widths: tuple[int, ...]) -> DataFrame:
-    """(text_hash, first, last): bytes of each text inside repeated windows, from segments grouped by ``key``."""
+def search_groups(segments: DataFrame, length: int, folder: str, group_bytes: int,
+                  cuts: tuple[Callable[[DataFrame, int], DataFrame], ...], least_copies: int = 2) -> DataFrame:
+    """(text_hash, first, last): bytes of each text inside repeated windows, from segments grouped by ``key``.
+
+    Groups of more than ``group_bytes`` are cut by the first of ``cuts``, and what is then still too large by the next.
+    Groups of fewer than ``least_copies`` segments hold no repeated window.
+    """
     spark = segments.sparkSession
     segments.write.parquet(f"{folder}/segments")
     segments = spark.read.parquet(f"{folder}/segments")
     sizes = segments.groupBy("key", "part").agg(F.sum("copies").alias("copies"), F.max(F.length("piece")).alias("size"))
-    sizes = sizes.groupBy("key").agg(F.sum("size").alias("bytes"), F.sum("copies").alias("copies")).where("copies > 1")
+    sizes = sizes.groupBy("key").agg(F.sum("size").alias("bytes"), F.sum("copies").alias("copies")).where(F.col("copies") >= least_copies)
     sizes.write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     small, large = groups.where(F.col("bytes") <= group_bytes), groups.where(F.col("bytes") > group_bytes)
@@ -193,9 +217,9 @@ def search_groups(segments: DataFrame, length: int, folder: str, group_bytes: in
     out = segments.select("key", "part", "text_hash", "start").join(found.select("key", "part", F.explode(pairs).alias("s")), ["key", "part"]).select(
         "text_hash", (F.col("start") + F.col("s.a")).alias("first"), (F.col("start") + F.col("s.b") + length - 1).alias("last")
     )
-    if widths and not large.isEmpty():
-        finer = cut_finer(segments.join(large.select("key"), "key", "left_semi"), length, widths[0])
-        out = out.unionByName(search_groups(finer, length, f"{folder}/finer", group_bytes, widths[1:]))
+    if cuts and not large.isEmpty():
+        finer = cuts[0](segments.join(large.select("key"), "key", "left_semi"), length)
+        out = out.unionByName(search_groups(finer, length, f"{folder}/finer", group_bytes, cuts[1:]))
     return out
 
 
@@ -223,8 +247,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = long_texts.select("text_hash", "text").mapInPandas(find_anchors, "text_hash long, at long, key long, copies long")
     named.groupBy("text_hash", "at", "key").agg(F.sum("copies").alias("copies")).write.parquet(f"{folder}/anchors")
     named = spark.read.parquet(f"{folder}/anchors")
-    again = named.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key")
-    marked = named.join(again, "key", "left_semi").groupBy("text_hash").agg(F.sort_array(F.collect_list("at")).alias("marks"), F.max("copies").alias("copies"))
+    # Sums of two parts of the hashes stand for the texts that an anchor occurs in: 24 bits each, so that they don't overflow.
+    halves = (F.sum(F.shiftrightunsigned("text_hash", 40)).alias("high"), F.sum(F.col("text_hash").bitwiseAND(0xFFFFFF)).alias("low"))
+    again = named.groupBy("key").agg(F.sum("copies").alias("n"), *halves).where("n > 1").select("key", F.xxhash64("high", "low").alias("group"))
+    marks = F.sort_array(F.collect_list(F.struct("at", "group")))
+    marked = named.join(again, "key").groupBy("text_hash").agg(marks.alias("marks"), F.max("copies").alias("copies"))
+    marked = marked.select("text_hash", "copies", F.col("marks.at").alias("places"), F.col("marks.group").alias("groups"))
     marked.write.parquet(f"{folder}/marked")
     marked = spark.read.parquet(f"{folder}/marked")
     long_texts.select("text_hash", "text").join(marked.select("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"]).write.parquet(f"{folder}/texts")
@@ -235,15 +263,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             for r in b.itertuples():
                 whole = r.text.encode("utf-8", "surrogatepass")
                 rows = []
-                for first, at, keys in anchors(as_bytes(r.text), length):
+                for first, at, _ in anchors(as_bytes(r.text), length):
                     stop = np.append(first[1:], min(first[0] + BLOCK, len(whole) - length + 1))
-                    for k in np.flatnonzero(np.isin(at, r.marks)):
-                        piece = whole[first[k] : stop[k] + length - 1]
-                        rows.append((keys[k], short_hash(piece), r.text_hash, first[k], at[k] - first[k], r.copies, piece))
+                    mark = np.minimum(np.searchsorted(r.places, at), len(r.places) - 1)
+                    marked_here, group = r.places[mark] == at, r.groups[mark]
+                    joined = marked_here[1:] & marked_here[:-1] & (group[1:] == group[:-1])
+                    begins = np.flatnonzero(marked_here & ~np.append(False, joined))
+                    ends = np.flatnonzero(marked_here & ~np.append(joined, False))
+                    for s, e, key in zip(first[begins], stop[ends], group[begins], strict=True):
+                        piece = whole[s : e + length - 1]
+                        rows.append((key, short_hash(piece), r.text_hash, s, 0, r.copies, piece))
                 yield pd.DataFrame(rows, columns=["key", "part", "text_hash", "start", "lead", "copies", "piece"])
 
     segments = texts.join(marked, "text_hash").mapInPandas(cut, SEGMENT)
-    spans = search_groups(segments, length, folder, group_bytes, (48, 6, 1))
+    spans = search_groups(segments, length, folder, group_bytes, (cut_at_anchors, *(partial(cut_finer, width=w) for w in (48, 6, 1))), least_copies=1)
     spans = spans.groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
     @F.pandas_udf("struct<removed:long,spans:long,kept:binary>")
