@@ -31,6 +31,7 @@ from fraudlens.schemas import TABLES
 from fraudlens.session import scratch_dir
 from fraudlens.sources import BankTables
 from fraudlens.sources.tables import stored_columns
+from fraudlens.sources.versions import read_latest, replace_table
 from fraudlens.sources.writer import write_by_date
 from fraudlens.streaming import monitors
 
@@ -514,9 +515,16 @@ def write_partitioned_tables(spark: SparkSession, root: str, out: str | None = N
     return maintenance.write_and_verify(_bank(spark, root).txns, f"{out}/txns")
 
 
-def apply_customer_updates(spark: SparkSession, root: str) -> DataFrame:
+def apply_customer_updates(spark: SparkSession, root: str, customers_table: str | None = None) -> DataFrame:
+    """Merge the change feed into the customer table at ``customers_table``; return the stored table.
+
+    The table starts from the customers under ``root`` when it does not exist yet.
+    """
     b = _bank(spark, root)
-    return maintenance.apply_customer_updates(b.customers, b.customer_updates)
+    customers_table = customers_table or scratch_dir(spark, "customers")
+    stored = read_latest(spark, customers_table)
+    merged = maintenance.apply_customer_updates(b.customers if stored is None else stored, b.customer_updates)
+    return replace_table(merged, customers_table)
 
 
 # Networks

@@ -23,6 +23,7 @@ from fraudlens.functions.decimals import money_sum
 from fraudlens.operators.latest import current_transactions
 from fraudlens.plans import summaries
 from fraudlens.schemas import TABLES
+from fraudlens.sources.versions import read_latest, replace_table
 from fraudlens.sources.writer import DATE_COLUMN, layout_by_date, write_by_date
 
 TS = "txn_timestamp"
@@ -201,10 +202,8 @@ def summary_for_dates(t: DataFrame) -> DataFrame:
 
 
 def create_daily_summary(t: DataFrame, path: str) -> DataFrame:
-    """Write the daily summary of ``t`` partitioned by date."""
-    s = summary_for_dates(t)
-    s.withColumn("_d", F.col("txn_date")).write.mode("overwrite").partitionBy("_d").parquet(path)
-    return t.sparkSession.read.parquet(path).drop("_d")
+    """Write the daily summary of ``t`` as a new version of the table at ``path``."""
+    return replace_table(summary_for_dates(t), path)
 
 
 def recorded_dates(spark: SparkSession, record: str, compute) -> list:
@@ -243,18 +242,16 @@ def update_daily_summary(
     winners, planned = plan_merge(spark, txn_path, batch, os.path.join(staging, "txns"))
     dates = recorded_dates(spark, record, lambda: planned)
     apply_merge(spark, txn_path, winners, planned, os.path.join(staging, "txns"))
-    summary = spark.read.parquet(summary_path)
+    summary = read_latest(spark, summary_path)
     if not dates:
-        return summary.drop("_d")
+        return summary
     fresh = summary_for_dates(spark.read.parquet(txn_path).where(F.col(DATE_COLUMN).isin(dates)))
     # The summary holds one row per day, so it is rebuilt whole: untouched days
     # as stored, touched days fresh; a day left without transactions drops out.
-    merged = summary.where(~F.col("txn_date").isin(dates)).drop("_d").unionByName(fresh)
-    stage = os.path.join(staging, "summary")
-    merged.withColumn("_d", F.col("txn_date")).write.mode("overwrite").partitionBy("_d").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").partitionBy("_d").parquet(summary_path)
+    merged = summary.where(~F.col("txn_date").isin(dates)).unionByName(fresh)
+    updated = replace_table(merged, summary_path)
     clear_record(spark, record)
-    return spark.read.parquet(summary_path).drop("_d")
+    return updated
 
 
 def write_and_verify(txns: DataFrame, path: str) -> DataFrame:

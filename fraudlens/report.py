@@ -6,9 +6,10 @@ result and writes it as its own table under an output root, then returns
 one row per result with its row count.
 
 A result is written to its folder only as a whole: Spark's commit protocol
-marks a finished table with ``_SUCCESS``. A rerun skips finished results, so
-a run stopped midway restarts where it stopped and never writes a result
-twice.
+marks a finished table with ``_SUCCESS``. A rerun over the same input files
+skips finished results, so a run stopped midway restarts where it stopped and
+never writes a result twice. Other or changed input files get a folder of
+results of their own.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.plans import kpis, rules, views
+from fraudlens.schemas import BANK_TABLES
 from fraudlens.sources import BankTables
+from fraudlens.sources.tables import table_path
 
 Result = Callable[[BankTables], DataFrame]
 
@@ -103,6 +106,14 @@ def _write_once(df_of: Callable[[], DataFrame], path: str, spark: SparkSession)
     return spark.read.parquet(path)
 
 
+def results_folder(spark: SparkSession, source_root: str, output_root: str) -> str:
+    """The folder under ``output_root`` for results of the files now under ``source_root``: their paths, sizes and times name it."""
+    paths = [table_path(source_root, n) for n in BANK_TABLES if n != "transaction_labels"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return os.path.join(output_root, f"input-{(mark or 0) % (1 << 64):016x}")
+
+
 class _Materialised(BankTables):
     """Bank tables whose current transactions come from a written table."""
 
@@ -118,12 +129,13 @@ def run_results(
     results: dict[str, Result],
     concurrent_jobs: int = 4,
 ) -> DataFrame:
-    """Write each of ``results`` under ``output_root``; one (output_name, row_count) row each.
+    """Write each of ``results`` to its ``results_folder``; one (output_name, row_count) row each.
 
     Results are submitted from ``concurrent_jobs`` threads, so small results
     overlap instead of leaving the cluster idle between jobs.
     """
     bank = BankTables(spark, source_root)
+    output_root = results_folder(spark, source_root, output_root)
     current = _write_once(lambda: bank.current_txns, os.path.join(output_root, "_current_txns"), spark)
     bank = _Materialised(spark, source_root, current)
 

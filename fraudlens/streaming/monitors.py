@@ -5,7 +5,7 @@ the feeds arrive.
 Layout under a job's state folder:
 
 * ``txns`` (or ``logins``): the current rows, partitioned by event date;
-* ``result``: the monitor's result table;
+* ``result``: the monitor's result table, in versions (``sources.versions.read_latest`` reads it);
 * ``pending``: for each micro-batch, the dates it changes, written before
   the batch is applied;
 * ``checkpoint``: the stream's offsets and commits.
@@ -41,6 +41,7 @@ from fraudlens.operators.latest import current_transactions
 from fraudlens.plans import behaviour, maintenance, rules
 from fraudlens.schemas import TABLES
 from fraudlens.sources.tables import table_path
+from fraudlens.sources.versions import read_latest, replace_table
 from fraudlens.sources.writer import DATE_COLUMN
 
 TS = "txn_timestamp"
@@ -129,33 +130,28 @@ def _refresh_by_date(
     state: str,
     dates: list,
     compute: Callable[[DataFrame], DataFrame],
-    batch_id: int,
 ) -> None:
     """Recompute the result rows of ``dates`` from the stored transactions.
 
     ``compute`` returns result rows with a ``_day`` column. The result table is
-    rebuilt as its rows of other days plus the fresh rows, written to a
-    staging folder and copied over the result; rows of a day whose fresh
-    result is empty disappear.
+    rebuilt as its rows of other days plus the fresh rows and written as its next
+    version; rows of a day whose fresh result is empty disappear.
     """
     if not dates:
         return
     rows = spark.read.parquet(os.path.join(state, "txns")).where(F.col(DATE_COLUMN).isin(dates))
     fresh = compute(rows.drop(DATE_COLUMN))
     result = os.path.join(state, "result")
-    if _exists(spark, result):
-        fresh = spark.read.parquet(result).where(~F.col("_day").isin(dates)).unionByName(fresh)
-    stage = os.path.join(state, "staging", f"result-{batch_id}")
-    fresh.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(result)
+    old = read_latest(spark, result)
+    if old is not None:
+        fresh = old.where(~F.col("_day").isin(dates)).unionByName(fresh)
+    replace_table(fresh, result)
 
 
 def _result(spark: SparkSession, state: str, schema: str) -> DataFrame:
-    path = os.path.join(state, "result")
     empty = spark.createDataFrame([], schema)
-    if not _exists(spark, path):
-        return empty
-    return spark.read.parquet(path).select(*empty.columns)
+    stored = read_latest(spark, os.path.join(state, "result"))
+    return empty if stored is None else stored.select(*empty.columns)
 
 
 def stream_transactions_ingest(stream: DataFrame, state: str, every: str | None = None):
@@ -185,7 +181,7 @@ def _transaction_monitor(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dates = _apply_transactions(spark, batch, state, batch_id)
-        _refresh_by_date(spark, state, dates, compute, batch_id)
+        _refresh_by_date(spark, state, dates, compute)
 
     running = _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"), every)
     return running if running is not None else _result(spark, state, schema)
@@ -268,8 +264,8 @@ def stream_login_bursts(
             rows.select("customer_id", "login_time", DATE_COLUMN), ["customer_id"], "login_time", seconds
         ).where(F.col(DATE_COLUMN).isin(counted_days))
         delta = sequence.breaches(counted, ["customer_id"], "login_time", threshold)
-        if _exists(spark, result):
-            old = spark.read.parquet(result)
+        old = read_latest(spark, result)
+        if old is not None:
             delta = (
                 old.alias("o")
                 .join(delta.alias("n"), "customer_id", "full_outer")
@@ -279,9 +275,7 @@ def stream_login_bursts(
                     F.least("o.first_breach", "n.first_breach").alias("first_breach"),
                 )
             )
-        out = os.path.join(state, "staging", f"result-{batch_id}")
-        delta.write.mode("overwrite").parquet(out)
-        spark.read.parquet(out).write.mode("overwrite").parquet(result)
+        replace_table(delta, result)
 
     running = _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"), every)
     if running is not None:

@@ -12,6 +12,7 @@ from compare import duck
 from fraudlens import jobs, report
 from fraudlens.plans import model
 from fraudlens.sources import BankTables
+from fraudlens.sources.versions import read_latest, replace_table
 
 
 def _scratch():
@@ -115,10 +116,35 @@ def test_report_restarts_without_rewriting(spark, sf0001):
     out = _scratch()
     first = {r.output_name: r.row_count for r in jobs.full_report_run(spark, sf0001, out).collect()}
     assert len(first) == 51
-    stamp = os.path.getmtime(os.path.join(out, "refunds", "_SUCCESS"))
+    folder = report.results_folder(spark, sf0001, out)
+    stamp = os.path.getmtime(os.path.join(folder, "refunds", "_SUCCESS"))
     again = {r.output_name: r.row_count for r in jobs.full_report_run(spark, sf0001, out).collect()}
     assert again == first
-    assert os.path.getmtime(os.path.join(out, "refunds", "_SUCCESS")) == stamp
+    assert os.path.getmtime(os.path.join(folder, "refunds", "_SUCCESS")) == stamp
+
+
+def test_reports_of_other_input_are_computed_anew(spark, sf0001, sf001):
+    out = _scratch()
+    few = {"risky_merchants": report.RULES["risky_merchants"]}
+    rows = [report.run_results(spark, root, out, few).first().row_count for root in (sf0001, sf001)]
+    assert rows == [jobs.risky_merchants(spark, root).count() for root in (sf0001, sf001)]
+
+
+def test_customer_changes_are_stored_once(spark, sf001):
+    table = _scratch()
+    first = sorted(map(str, jobs.apply_customer_updates(spark, sf001, table).collect()))
+    assert sorted(map(str, jobs.apply_customer_updates(spark, sf001, table).collect())) == first
+
+
+def test_a_half_written_version_is_never_read(spark):
+    table = _scratch()
+    replace_table(spark.range(3), table)
+    stopped = os.path.join(table, "version-2")
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stopped)
+    assert not os.path.exists(os.path.join(stopped, "_SUCCESS"))
+    assert read_latest(spark, table).count() == 3
+    replace_table(read_latest(spark, table).where("id > 0"), table)
+    assert read_latest(spark, table).count() == 2
 
 
 @pytest.mark.parametrize("name", sorted(report.REPORT))

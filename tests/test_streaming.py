@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators.latest import current_transactions
 from fraudlens.plans import behaviour, maintenance, rules
 from fraudlens.sources import BankTables
+from fraudlens.sources.versions import read_latest
 from fraudlens.streaming import monitors
 
 
@@ -86,7 +87,7 @@ def test_running_monitor_keeps_up_with_landing_files(spark, sf001):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = spark.read.parquet(os.path.join(state, "result")).select("account_id", "txn_date", "total_out")
+    got = read_latest(spark, os.path.join(state, "result")).select("account_id", "txn_date", "total_out")
     want = behaviour.daily_outflow(current_transactions(BankTables(spark, sf001).txns))
     assert sorted(got.collect()) == sorted(want.collect())
 
