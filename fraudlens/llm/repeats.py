@@ -214,7 +214,7 @@ def search_groups(segments: DataFrame, length: int, folder: str, group_bytes: in
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     pairs = F.expr("transform(sequence(0, size(spans) - 2, 2), i -> struct(spans[i] as a, spans[i + 1] as b))")
-    out = segments.select("key", "part", "text_hash", "start").join(found.select("key", "part", F.explode(pairs).alias("s")), ["key", "part"]).select(
+    out = segments.select("key", "part", "text_hash", "start").join(found, ["key", "part"]).select("text_hash", "start", F.explode(pairs).alias("s")).select(
         "text_hash", (F.col("start") + F.col("s.a")).alias("first"), (F.col("start") + F.col("s.b") + length - 1).alias("last")
     )
     if cuts and not large.isEmpty():
@@ -239,9 +239,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             counted = b.groupby("text_hash").agg(text=("text", "first"), copies=("text", "size"))
-            for r in counted.itertuples():
-                for _, at, keys in anchors(as_bytes(r.text), length):
-                    yield pd.DataFrame({"text_hash": r.Index, "at": at, "key": keys, "copies": r.copies})
+            found = [(r.Index, r.copies, at, keys) for r in counted.itertuples() for _, at, keys in anchors(as_bytes(r.text), length)]
+            if found:
+                hashes, copies, at, keys = zip(*found)
+                sizes = [len(x) for x in at]
+                yield pd.DataFrame({
+                    "text_hash": np.repeat(hashes, sizes), "at": np.concatenate(at), "key": np.concatenate(keys), "copies": np.repeat(copies, sizes)
+                })
 
     long_texts = rows.where(F.octet_length("text") >= length)
     named = long_texts.select("text_hash", "text").mapInPandas(find_anchors, "text_hash long, at long, key long, copies long")
@@ -259,10 +263,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = spark.read.parquet(f"{folder}/texts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["key", "part", "text_hash", "start", "lead", "copies", "piece"]
         for b in batches:
+            rows, size = [], 0
             for r in b.itertuples():
                 whole = r.text.encode("utf-8", "surrogatepass")
-                rows = []
                 for first, at, _ in anchors(as_bytes(r.text), length):
                     stop = np.append(first[1:], min(first[0] + BLOCK, len(whole) - length + 1))
                     mark = np.minimum(np.searchsorted(r.places, at), len(r.places) - 1)
@@ -273,7 +278,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     for s, e, key in zip(first[begins], stop[ends], group[begins], strict=True):
                         piece = whole[s : e + length - 1]
                         rows.append((key, short_hash(piece), r.text_hash, s, 0, r.copies, piece))
-                yield pd.DataFrame(rows, columns=["key", "part", "text_hash", "start", "lead", "copies", "piece"])
+                        size += len(piece)
+                if size > BLOCK:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=names)
 
     segments = texts.join(marked, "text_hash").mapInPandas(cut, SEGMENT)
     spans = search_groups(segments, length, folder, group_bytes, (cut_at_anchors, *(partial(cut_finer, width=w) for w in (48, 6, 1))), least_copies=1)
