@@ -21,6 +21,7 @@ from fraudlens.plans import (
     maintenance,
     model,
     networks,
+    payloads,
     quality,
     rules,
     summaries,
@@ -295,6 +296,31 @@ def refund_outliers(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.refund_outliers(_bank(spark, root).current_txns)
 
 
+def card_location_hops_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Cards used at merchants over 50 km apart within fifteen minutes."""
+    b = _bank(spark, root)
+    return behaviour.card_location_hops_by_distance(b.current_txns, b.merchant_locations)
+
+
+def account_takeover_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that follow a login from a device or address new to the customer."""
+    b = _bank(spark, root)
+    return behaviour.account_takeover_signals(b.current_txns, b.logins)
+
+
+def shared_ip_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """IP addresses used to access more than three accounts."""
+    return rules.shared_ip_accounts(_bank(spark, root).logins)
+
+
+def unpack_txn_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the unpacked payloads to ``out``, invalid ones in a partition of their own; return the valid ones."""
+    out = out or scratch_dir(spark, "payloads")
+    unpacked = payloads.unpack_payloads(_bank(spark, root).current_txns)
+    unpacked.write.partitionBy("valid").parquet(out)
+    return spark.read.schema(unpacked.schema).parquet(out).where("valid").drop("valid", "txn_raw_json")
+
+
 def same_day_countries(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.same_day_countries(_bank(spark, root).current_txns)
 

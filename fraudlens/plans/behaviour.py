@@ -22,7 +22,7 @@ together. All per-entity windows run over skew-safe slices
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions import int_div, norm, txn_date
@@ -32,6 +32,7 @@ from fraudlens.plans import kpis, rules
 from fraudlens.plans.sql_fragments import CURRENT_TXNS
 
 TS = "txn_timestamp"
+EARTH_RADIUS_KM = 6371
 
 
 def rolling_velocity(t: DataFrame, seconds: int = 300, threshold: int = 10) -> DataFrame:
@@ -104,40 +105,89 @@ def same_day_countries(t: DataFrame, key: str = "account_id", threshold: int = 2
     )
 
 
+def _successive_uses(located: DataFrame, span: int, place: list[str]) -> DataFrame:
+    """Each located card use with the one before, if less than ``span`` seconds earlier.
+
+    Uses are ordered by time, then transaction id. ``place`` columns of the earlier use get the prefix prev_.
+    """
+    expanded, part = sequence.time_sliced(located, ["card_id"], TS, span)
+    w = part.orderBy(sequence.MICROS, "transaction_id")
+    before = {f"prev_{c}": F.lag(c).over(w) for c in ("transaction_id", sequence.MICROS, *place)}
+    gap_us = F.col(sequence.MICROS) - F.col(f"prev_{sequence.MICROS}")
+    return (
+        expanded.withColumns(before)
+        .where(~F.col(sequence.CONTEXT) & F.col("prev_transaction_id").isNotNull() & (gap_us < span * 1_000_000))
+        .withColumn("gap_seconds", int_div(gap_us, 1_000_000))
+    )
+
+
+def _card_uses(t: DataFrame) -> DataFrame:
+    return t.where(F.col("card_id").isNotNull() & F.col("merchant_id").isNotNull()).select(
+        "card_id", "account_id", "transaction_id", "merchant_id", TS
+    )
+
+
 def card_location_hops(t: DataFrame, merchants: DataFrame, minutes: int = 15) -> DataFrame:
     """Consecutive located uses of one card in different cities under ``minutes`` apart.
 
-    A use is located when its merchant is known and has a city. Uses are
-    ordered by time, then transaction id; each is paired with the one before.
+    A use is located when its merchant is known and has a city.
     """
-    span = minutes * 60
-    located = (
-        t.where(F.col("card_id").isNotNull())
-        .select("card_id", "account_id", "transaction_id", "merchant_id", TS)
-        .join(
-            merchants.where(F.col("city").isNotNull()).select(
-                "merchant_id", norm("city").alias("city")
-            ),
-            "merchant_id",
-        )
+    cities = merchants.where(F.col("city").isNotNull()).select("merchant_id", norm("city").alias("city"))
+    uses = _successive_uses(_card_uses(t).join(cities, "merchant_id"), minutes * 60, ["city"])
+    return uses.where(F.col("city") != F.col("prev_city")).select(
+        "card_id", "account_id", "transaction_id", "prev_transaction_id", "prev_city", "city", "gap_seconds"
     )
-    expanded, part = sequence.time_sliced(located, ["card_id"], TS, span)
-    w = part.orderBy(sequence.MICROS, "transaction_id")
-    paired = (
-        expanded.withColumn("prev_transaction_id", F.lag("transaction_id").over(w))
-        .withColumn("prev_city", F.lag("city").over(w))
-        .withColumn("_prev_us", F.lag(sequence.MICROS).over(w))
-        .where(~F.col(sequence.CONTEXT) & F.col("prev_transaction_id").isNotNull())
+
+
+def card_location_hops_by_distance(t: DataFrame, locations: DataFrame, minutes: int = 15, km: float = 50) -> DataFrame:
+    """Consecutive located uses of one card more than ``km`` kilometres and under ``minutes`` apart.
+
+    A use is located when its merchant has valid coordinates. Distances are along
+    great circles of a sphere with the earth's mean radius.
+    """
+    placed = locations.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)).select(
+        "merchant_id", "latitude", "longitude"
     )
-    gap_us = F.col(sequence.MICROS) - F.col("_prev_us")
-    return paired.where((gap_us < span * 1_000_000) & (F.col("city") != F.col("prev_city"))).select(
-        "card_id",
-        "account_id",
-        "transaction_id",
-        "prev_transaction_id",
-        "prev_city",
-        "city",
-        int_div(gap_us, 1_000_000).alias("gap_seconds"),
+    uses = _successive_uses(_card_uses(t).join(placed, "merchant_id"), minutes * 60, ["latitude", "longitude"])
+    half = lambda c: F.sin(F.radians(F.col(c) - F.col(f"prev_{c}")) / 2)
+    across = F.cos(F.radians("latitude")) * F.cos(F.radians("prev_latitude")) * half("longitude") * half("longitude")
+    chord = half("latitude") * half("latitude") + across
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
+    return uses.withColumn("distance_km", distance).where(F.col("distance_km") > km).select(
+        "card_id", "account_id", "transaction_id", "prev_transaction_id", "gap_seconds", "distance_km"
+    )
+
+
+def account_takeover_signals(t: DataFrame, logins: DataFrame, seconds: int = 86400) -> DataFrame:
+    """Transactions within ``seconds`` of a successful login from a device or address new to its customer.
+
+    A transaction belongs to the latest successful login that names its account.
+    What a customer's first login uses isn't new.
+    """
+    entered = logins.where("success").select(
+        "login_id", "customer_id", "account_id", "login_time", norm("device_info").alias("device"), norm("ip_address").alias("ip")
+    )
+    begun = entered.groupBy("customer_id").agg(F.min("login_time").alias("_begun"))
+    trail = entered.join(begun, "customer_id")
+    for value in ("device", "ip"):
+        seen = entered.where(F.col(value).isNotNull()).groupBy("customer_id", value).agg(F.min("login_time").alias("_seen"))
+        new = (F.col("_seen") == F.col("login_time")) & (F.col("_begun") < F.col("login_time"))
+        trail = trail.join(seen, ["customer_id", value], "left").withColumn(f"new_{value}", F.coalesce(new, F.lit(False))).drop("_seen")
+    login = F.struct("login_id", "customer_id", "login_time", "new_device", "new_ip")
+    events = trail.where(F.col("account_id").isNotNull()).select(
+        "account_id", F.col("login_time").alias(TS), "login_id", login.alias("login")
+    ).unionByName(
+        t.where(F.col("account_id").isNotNull()).select("account_id", TS, "transaction_id", "amount"), allowMissingColumns=True
+    )
+    # One second more than the span, as a login right at its start counts.
+    expanded, part = sequence.time_sliced(events, ["account_id"], TS, seconds + 1)
+    so_far = part.orderBy(sequence.MICROS, F.col("login").isNull(), "login_id").rowsBetween(Window.unboundedPreceding, 0)
+    followed = expanded.withColumn("last", F.last("login", ignorenulls=True).over(so_far)).where(
+        ~F.col(sequence.CONTEXT) & F.col("login").isNull() & (F.col("last.new_device") | F.col("last.new_ip"))
+    )
+    recent = F.timestamp_diff("MICROSECOND", F.col("last.login_time"), F.col(TS)) <= seconds * 1_000_000
+    return followed.where(recent).select(
+        "transaction_id", "account_id", "amount", "last.login_id", "last.customer_id", "last.new_device", "last.new_ip"
     )
 
 
@@ -315,3 +365,36 @@ GROUP BY account_id HAVING count(*) > 5"""
 CUSTOMER_FAILED_TRANSACTIONS_SQL = f"""WITH {CURRENT_TXNS}
 SELECT a.customer_id, count(*) AS failed_txns FROM t JOIN accounts a ON t.account_id = a.account_id
 WHERE lower(trim(t.status)) = 'failed' GROUP BY a.customer_id HAVING count(*) > 5"""
+
+CARD_LOCATION_HOPS_BY_DISTANCE_SQL = f"""WITH {CURRENT_TXNS}, u AS (
+  SELECT t.card_id, t.account_id, t.transaction_id, t.txn_timestamp, radians(latitude) AS lat, radians(longitude) AS lon
+  FROM t JOIN merchant_locations USING (merchant_id)
+  WHERE t.card_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), p AS (
+  SELECT *, lag(transaction_id) OVER w AS prev_transaction_id, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0,
+    epoch_us(txn_timestamp) - epoch_us(lag(txn_timestamp) OVER w) AS gap
+  FROM u WINDOW w AS (PARTITION BY card_id ORDER BY txn_timestamp, transaction_id)
+), d AS (
+  SELECT *, 12742 * asin(sqrt(least(1, sin((lat - lat0) / 2) ** 2 + cos(lat) * cos(lat0) * sin((lon - lon0) / 2) ** 2))) AS distance_km
+  FROM p WHERE gap < 900000000
+)
+SELECT card_id, account_id, transaction_id, prev_transaction_id, gap // 1000000 AS gap_seconds, distance_km
+FROM d WHERE distance_km > 50"""
+
+ACCOUNT_TAKEOVER_SIGNALS_SQL = f"""WITH {CURRENT_TXNS}, s AS (
+  SELECT DISTINCT login_id, customer_id, account_id, login_time, lower(trim(device_info)) AS device, lower(trim(ip_address)) AS ip
+  FROM logins WHERE success
+), m AS (
+  SELECT t.transaction_id, t.account_id, t.amount, s.* EXCLUDE (account_id) FROM t JOIN s ON s.account_id = t.account_id
+    AND s.login_time <= t.txn_timestamp AND s.login_time >= t.txn_timestamp - INTERVAL 86400 SECOND
+  QUALIFY row_number() OVER (PARTITION BY t.transaction_id ORDER BY s.login_time DESC, s.login_id DESC) = 1
+), f AS (
+  SELECT transaction_id, account_id, amount, login_id, customer_id,
+    EXISTS (FROM s WHERE s.customer_id = m.customer_id AND s.login_time < m.login_time) AS later,
+    device IS NOT NULL AND NOT EXISTS (
+      FROM s WHERE s.customer_id = m.customer_id AND s.login_time < m.login_time AND s.device = m.device) AS new_device,
+    ip IS NOT NULL AND NOT EXISTS (
+      FROM s WHERE s.customer_id = m.customer_id AND s.login_time < m.login_time AND s.ip = m.ip) AS new_ip
+  FROM m
+)
+SELECT * EXCLUDE (later) FROM f WHERE later AND (new_device OR new_ip)"""

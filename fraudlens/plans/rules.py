@@ -136,6 +136,12 @@ def shared_ips(
     )
 
 
+def shared_ip_accounts(logins: DataFrame, threshold: int = SHARED_IPS_LIMIT) -> DataFrame:
+    """Addresses used to access more than ``threshold`` accounts, whoever logs in."""
+    address = norm("ip_address").alias("ip_address")
+    return flag_groups(logins, [address], F.count_distinct("account_id"), "different_accounts", threshold, True)
+
+
 RISKY_CATEGORY_CODES = ("5411", "5814", "4111")
 
 
@@ -371,3 +377,6 @@ MANY_REFUNDS_SQL = f"""WITH {CURRENT_TXNS}
 SELECT account_id, count(*) AS refund_count FROM t
 WHERE lower(trim(transaction_type)) = 'refund'
 GROUP BY account_id HAVING count(*) > 3"""
+
+SHARED_IP_ACCOUNTS_SQL = """SELECT lower(trim(ip_address)) AS ip_address, count(DISTINCT account_id) AS different_accounts
+FROM logins WHERE ip_address IS NOT NULL GROUP BY 1 HAVING count(DISTINCT account_id) > 3"""

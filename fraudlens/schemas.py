@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -221,6 +222,13 @@ TXNS = Table(
     json_columns=("txn_raw_json",),
 )
 
+MERCHANT_LOCATIONS = Table(
+    name="merchant_locations",
+    schema=_schema(("merchant_id", LongType()), ("latitude", DoubleType()), ("longitude", DoubleType())),
+    key="merchant_id",
+    required=("merchant_id",),
+)
+
 LOGINS = Table(
     name="logins",
     schema=_schema(
@@ -320,6 +328,7 @@ TABLES: dict[str, Table] = {
         ACCOUNTS,
         CARDS,
         MERCHANTS,
+        MERCHANT_LOCATIONS,
         TXNS,
         LOGINS,
         FRAUD_ALERTS,

@@ -70,6 +70,10 @@ class BankTables:
     def merchants(self) -> DataFrame:
         return self.table("merchants")
 
+    @property
+    def merchant_locations(self) -> DataFrame:
+        return self.table("merchant_locations")
+
     @property
     def txns(self) -> DataFrame:
         return self.table("txns")

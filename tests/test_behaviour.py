@@ -148,3 +148,28 @@ def test_login_bursts_and_refund_bursts(spark):
     assert behaviour.refund_bursts(refunds).count() == 0
     burst = table(spark, "txns", [txn(i, f"2024-01-02 1{i}:00:00", kind=" Refund") for i in range(4)])
     assert behaviour.refund_bursts(burst).first().peak_count == 4
+
+
+def test_takeover_signals_need_a_recent_login_from_somewhere_new(spark):
+    at = lambda s: f"timestamp_ntz'2024-01-{s}'"
+    logins = spark.sql(f"""SELECT * FROM VALUES
+        (1L, 7L, 70L, {at('01 10:00:00')}, 'phone', '1.1.1.1', true),
+        (2L, 7L, 70L, {at('02 10:00:00')}, ' PHONE', '2.2.2.2', true),
+        (3L, 7L, 70L, {at('02 11:00:00')}, 'laptop', '1.1.1.1', false),
+        (4L, 7L, 71L, {at('05 10:00:00')}, 'laptop', null, true)
+        AS t(login_id, customer_id, account_id, login_time, device_info, ip_address, success)""")
+    txns = spark.sql(f"""SELECT id AS transaction_id, account_id, 5.00BD AS amount, ts AS txn_timestamp FROM VALUES
+        (1L, 70L, {at('01 10:00:00')}), (2L, 70L, {at('02 10:00:00')}), (3L, 70L, {at('03 10:00:00')}),
+        (4L, 70L, {at('03 10:00:01')}), (5L, 71L, {at('05 12:00:00')}), (6L, 70L, {at('05 12:00:00')}) AS t(id, account_id, ts)""")
+    found = behaviour.account_takeover_signals(txns, logins).select("transaction_id", "login_id", "new_device", "new_ip")
+    assert sorted(map(tuple, found.collect())) == [(2, 2, False, True), (3, 2, False, True), (5, 4, True, False)]
+
+
+def test_distant_card_uses(spark):
+    uses = spark.sql("""SELECT id AS transaction_id, 1L AS card_id, 9L AS account_id, m AS merchant_id, ts AS txn_timestamp FROM VALUES
+        (1L, 1L, timestamp_ntz'2024-01-01 10:00:00'), (2L, 2L, timestamp_ntz'2024-01-01 10:14:59'),
+        (3L, 1L, timestamp_ntz'2024-01-01 10:29:59'), (4L, 3L, timestamp_ntz'2024-01-01 10:30:00') AS t(id, m, ts)""")
+    places = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 95.0, 0.0)], "merchant_id long, latitude double, longitude double")
+    (hop,) = behaviour.card_location_hops_by_distance(uses, places).collect()
+    assert (hop.transaction_id, hop.prev_transaction_id, hop.gap_seconds) == (2, 1, 899)
+    assert abs(hop.distance_km - 111.19) < 0.01  # a degree along the equator

@@ -24,6 +24,7 @@ MODULES = [
     "fraudlens.plans.ingest",
     "fraudlens.plans.maintenance",
     "fraudlens.plans.networks",
+    "fraudlens.plans.payloads",
     "fraudlens.plans.alerts",
     "fraudlens.report",
     "fraudlens.streaming.monitors",
