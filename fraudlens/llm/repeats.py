@@ -239,7 +239,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             counted = b.groupby("text_hash").agg(text=("text", "first"), copies=("text", "size"))
-            found = [(r.Index, r.copies, at, keys) for r in counted.itertuples() for _, at, keys in anchors(as_bytes(r.text), length)]
+            found = []
+            for r in counted.itertuples():
+                last = -1
+                for _, at, keys in anchors(as_bytes(r.text), length):
+                    # Windows on both sides of a block's border can have the same anchor, which counts once.
+                    fresh = at > last
+                    found.append((r.Index, r.copies, at[fresh], keys[fresh]))
+                    last = at[-1]
             if found:
                 hashes, copies, at, keys = zip(*found)
                 sizes = [len(x) for x in at]
