@@ -224,9 +224,10 @@ def search_groups(segments: DataFrame, length: int, folder: str, group_bytes: in
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400, group_bytes: int = 1 << 20) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of ``docs``.
+    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs``.
 
-    n_spans counts the maximal runs of removed bytes; ``kept`` has the remaining bytes, joined. Null texts count
+    n_spans counts the maximal runs of removed bytes; ``kept`` has the remaining bytes, joined: they are
+    binary, since a repeated string can begin or end inside a character. Null texts count
     as empty; every row is a text of its own, so a repeated row of ``length`` bytes or more loses everything.
     Texts are told apart by 64-bit hashes.
     """
@@ -311,9 +312,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts.join(spans, "text_hash").select("text_hash", remove("text", "spans").alias("r")).select("text_hash", "r.*").write.parquet(f"{folder}/shortened")
     shortened = spark.read.parquet(f"{folder}/shortened")
     whole = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    plain = rows.select("doc_id", "text_hash", F.octet_length(whole).cast("long").alias("n_bytes"), F.sha2(whole, 256).alias("sha"))
-    cut_rows = shortened.select("text_hash", "removed", "spans", F.sha2("kept", 256).alias("cut_sha"))
-    return plain.join(cut_rows, "text_hash", "left").select(
+    plain = rows.select("doc_id", "text_hash", F.octet_length(whole).cast("long").alias("n_bytes"), whole.alias("whole"))
+    return plain.join(shortened, "text_hash", "left").select(
         "doc_id", "n_bytes", F.coalesce("removed", F.lit(0)).alias("n_removed"), F.coalesce("spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("cut_sha", "sha").alias("kept_sha256"),
+        F.coalesce("kept", "whole").alias("kept"),
     )
