@@ -63,20 +63,21 @@ def domain_chances(docs: DataFrame, model: PipelineModel, text: str = "text") ->
     )
 
 
-def rate_after(chances: Column, steps: list[np.ndarray]) -> Column:
-    """A document's rate after the given steps, each the change of rate per unit of chance."""
+def rate_after(chances: Column, steps: list[np.ndarray], least: Column | None = None) -> Column:
+    """A document's rate after the given steps, each the change of rate per unit of chance; never below ``least`` (0 to 1)."""
     if not steps:
         return F.lit(1.0)
     moves = F.array(*(F.array(*map(F.lit, map(float, s))) for s in steps))
     dot = lambda s: F.aggregate(F.zip_with(chances, s, lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
-    return F.aggregate(moves, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r + dot(s)))
+    least = F.lit(0.0) if least is None else least
+    return F.aggregate(moves, F.lit(1.0), lambda r, s: F.greatest(least, r + dot(s)))
 
 
 def fit_rates(scored: DataFrame, shares: list[float], total_tokens: float | None = None, tolerance: float = 1e-3,
-              most_steps: int = 40) -> list[np.ndarray]:
+              most_steps: int = 40, least: Column | None = None) -> list[np.ndarray]:
     """Steps for ``rate_after`` whose expected domain totals match ``shares`` of ``total_tokens``.
 
-    ``scored`` has n_tokens and chances. The total defaults to the tokens there are. Descent ends when
+    ``scored`` has n_tokens and chances, and ``least`` is the lowest rate of each row. The total defaults to the tokens there are. Descent ends when
     every domain is within ``tolerance`` of its target (as a part of the total) or the errors stop falling;
     targets that no rates reach get the closest totals in the sense of the squared errors.
     """
@@ -102,7 +103,7 @@ def fit_rates(scored: DataFrame, shares: list[float], total_tokens: float | None
             break
         error = now
         steps.append(-speed * weight * miss)
-        rate = rate_after(F.col("chances"), steps)
+        rate = rate_after(F.col("chances"), steps, least)
         got = scored.select("n_tokens", "chances", rate.alias("r")).agg(*(weighed(F.col("r") * cell(i)).alias(f"t{i}") for i in range(k))).first()
         totals = np.array([got[f"t{i}"] for i in range(k)])
     return steps
@@ -132,18 +133,24 @@ def copies(rate: Column, doc_id: Column) -> Column:
 def take(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, each as often as its rate says. Texts in the first domain of ``targets`` are never lost.
 
-    The total grows until the first domain's own texts have a rate of one or more: text of the other domains is
+    These are the texts labelled so and those whose likeliest domain it is. Their rates are one or more from the
+    start of the fit, so that the rates of the others make up for it. The total grows until the first domain's own texts have a rate of one or more: text of the other domains is
     thinned out or repeated, whatever its target needs.
     """
     model = fit_domains(labelled, list(targets), text)
     path = scratch_dir(docs.sparkSession, "mixing")
-    domain_chances(docs, model, text).write.parquet(path)
+    named = labelled.where(F.col(text).isNotNull() & (F.col("domain") == next(iter(targets))))
+    named = named.select(F.xxhash64(text).alias("_hash")).distinct().withColumn("_named", F.lit(True))
+    marked = docs.withColumn("_hash", F.xxhash64(text)).join(named, "_hash", "left")
+    likeliest = F.col("chances")[0] == F.array_max("chances")
+    least = F.when(F.col("_named") | likeliest, 1.0).otherwise(0.0)
+    domain_chances(marked, model, text).withColumn("_least", least).write.parquet(path)
     scored = docs.sparkSession.read.parquet(path)
     have = scored.agg(F.sum("n_tokens").alias("all"), F.sum(F.col("n_tokens") * F.col("chances")[0]).alias("first")).first()
     first = next(iter(targets.values())) / sum(targets.values())
     total = max(have["all"] or 0.0, (have["first"] or 0.0) / first)
-    steps = fit_rates(scored, list(targets.values()), total)
+    steps = fit_rates(scored, list(targets.values()), total, least=F.col("_least"))
     rate = F.col("_rate")  # within the accuracy of the fit, a rate of about one is one
     settled = F.when(F.abs(rate - 1) < 0.02, 1.0).otherwise(rate)
-    taken = scored.withColumn("_rate", rate_after(F.col("chances"), steps)).withColumn("_copies", copies(settled, F.coalesce(doc_id, F.lit(0))))
+    taken = scored.withColumn("_rate", rate_after(F.col("chances"), steps, F.col("_least"))).withColumn("_copies", copies(settled, F.coalesce(doc_id, F.lit(0))))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).where("_copies > 0").select(*docs.columns)
