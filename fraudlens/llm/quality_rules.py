@@ -4,9 +4,10 @@ Words are runs of characters other than the space and the controls from tab to
 return. ``document_counts`` measures each text by itself. ``repeated_lines``
 hashes every normalised line (trimmed, lower-cased, white space as one space,
 digits as 0) and counts, for each host, the different texts that hold it; exact
-copies of a text count once, since they say nothing about a line. Lines in more
-texts than ``line_limit`` allows are removed, and a document that keeps too
-little of its text is rejected.
+copies of a text count once, since they say nothing about a line. Lines in too many
+texts are removed, and a document that keeps too little of its text is rejected. The
+limit is a number of texts, the same for every host: a footer on twenty pages is one,
+however many other pages there are. A host with few pages has a lower limit, half of them.
 
 Everything is a DataFrame expression. A text is never exploded into words: its
 windows are sorted inside one array. Lines are counted with partial sums, so a
@@ -82,20 +83,23 @@ def text_lines(docs: DataFrame, text: str = "text", host: str = "source") -> Dat
     return rows.select("host", "text_hash", "place", F.xxhash64(normalised(F.col("line"))).alias("line"), words.alias("words")).distinct()
 
 
-def repeated_lines(lines: DataFrame, least_texts: int = 20, line_limit: float = 0.02) -> DataFrame:
-    """(host, line) of lines in more than ``line_limit`` of a host's different texts, and in ``least_texts`` at least."""
+def repeated_lines(lines: DataFrame, least_texts: int = 20, small_share: float = 0.5) -> DataFrame:
+    """(host, line) of lines in ``least_texts`` different texts of a host or more, whatever its size.
+
+    Lines in fewer texts count too if these are three or more, and more than ``small_share`` of the host's.
+    """
     held = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
     hosts = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("all_texts"))
     return (
-        held.where(F.col("texts") >= least_texts)
+        held.where(F.col("texts") >= min(3, least_texts))
         .join(hosts, "host")
-        .where(F.col("texts") > line_limit * F.col("all_texts"))
+        .where((F.col("texts") >= least_texts) | (F.col("texts") > small_share * F.col("all_texts")))
         .select("host", "line")
     )
 
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", least_left: float = 0.3,
-          least_texts: int = 20, line_limit: float = 0.02) -> DataFrame:
+          least_texts: int = 20, small_share: float = 0.5) -> DataFrame:
     """The counts of every document, base_failed, removed_words and ``kept``.
 
     removed_words counts the words in lines that its host repeats too often. ``kept`` is false if the document
@@ -105,7 +109,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
     folder = scratch_dir(docs.sparkSession, "lines")
     text_lines(docs, text, host).write.parquet(folder)
     lines = docs.sparkSession.read.parquet(folder)
-    common = repeated_lines(lines, least_texts, line_limit)
+    common = repeated_lines(lines, least_texts, small_share)
     removed = lines.join(common, ["host", "line"], "left_semi").groupBy("host", "text_hash").agg(F.sum("words").alias("removed_words"))
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(host).alias("host"), F.xxhash64(text).alias("text_hash"))
     counted = document_counts(own).drop("text").join(removed, ["host", "text_hash"], "left").drop("host", "text_hash")

@@ -36,6 +36,18 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert all(kept[200 + k] == (0, True) for k in range(30))
 
 
+def test_common_lines_go_whatever_the_size_of_the_host(spark):
+    """Made-up pages: a footer on 1% of a large host, on every page of a small one, and on two pages of a third."""
+    footer = " ".join(f"footer{k}" for k in range(200))
+    name = lambda k: "".join("abcdefghij"[int(c)] for c in str(k))  # digits don't tell lines apart
+    page = lambda k, footed: " ".join(name(k) + name(i) for i in range(60)) + f"\n{footer}" * footed
+    rows = [(k, page(k, k < 30), "large") for k in range(3000)]
+    rows += [(5000 + k, page(5000 + k, True), "small") for k in range(8)]
+    rows += [(6000 + k, page(6000 + k, k < 2), "other") for k in range(8)]
+    found = {r.doc_id: r.removed_words for r in judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {k for k, n in found.items() if n} == {*range(30), *range(5000, 5008)} and set(found.values()) == {0, 200}
+
+
 def test_odd_rows(odd_documents, no_documents):
     assert judge(odd_documents).count() == odd_documents.count()
     assert judge(no_documents).count() == 0
