@@ -12,8 +12,8 @@ ids that it has, so the most usual pair comes up as often as there are blocks.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, count, product
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -56,22 +56,11 @@ def piece_bytes(sp: SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(sp.id_to_piece(i)[3:-1], 16)]) if sp.is_byte(i) else piece(i) for i in range(sp.vocab_size())]
 
 
-def overlaps(a: Sequence[int], b: Sequence[int], size_a: list[int], size_b: list[int]) -> Iterator[tuple[int, int]]:
-    """The pairs of tokens with common bytes, for two lists that cover the same bytes."""
-    if len(a) == 1 or len(b) == 1:
-        return product(a, b)
-    out, i, j = [], 0, 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        out.append((a[i], b[j]))
-        if end_a == end_b:  # only at the end of the group
-            return iter(out)
-        if end_a < end_b:
-            i += 1
-            end_a += size_a[a[i]]
-        else:
-            j += 1
-            end_b += size_b[b[j]]
+def digits(ids: int) -> np.ndarray:
+    """The decimal digits of 0 to ids - 1 as bytes, after as many zero bytes as it takes, and room for a separator."""
+    names = np.array([str(i).rjust(len(str(ids))) + " " for i in range(ids)], bytes)
+    table = names.view(np.uint8).reshape(ids, -1)
+    return np.where(table == 32, 0, table).astype(np.uint8)
 
 
 class Aligner:
@@ -81,38 +70,55 @@ class Aligner:
         ranks = byte_ranks(byte_model)
         self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        at = {i: t for t, i in ranks.items()}
-        self.bytes_a, self.bytes_b = [at.get(i, b"") for i in range(max(at) + 1)], piece_bytes(self.b)
-        self.size_a, self.size_b = [list(map(len, t)) for t in (self.bytes_a, self.bytes_b)]
-        self.name_a, self.name_b = [list(map(str, range(len(t)))) for t in (self.bytes_a, self.bytes_b)]
-
-    def align(self, text: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, list[int]] | None:
-        """Tokens of both, groups, the groups as text, and the links as a * 2^32 + b; None if a list doesn't give the text back."""
-        raw = b" " + text.encode()
-        if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
+        self.bytes_b = piece_bytes(self.b)
+        self.size_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.size_a[list(ranks.values())] = list(map(len, ranks))
+        self.size_b = np.array(list(map(len, self.bytes_b)))
+        self.digits_a, self.digits_b = [np.pad(d, ((0, 0), (6 - (d.shape[1] - 1), 0))) for d in (digits(len(self.size_a)), digits(len(self.size_b)))]
+
+    def align(self, text: str, b: list[int]) -> tuple[int, int, int, bytes, np.ndarray] | None:
+        """Tokens of both, groups, the groups as text, and the links as a * 2^32 + b; None if b doesn't give the text back.
+
+        The byte-level tokens always do.
+        """
+        text = " " + text
+        if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
             return None
-        ends_a = dict(zip(accumulate(map(self.size_a.__getitem__, a)), count(1)))
-        ends_b = dict(zip(accumulate(map(self.size_b.__getitem__, b)), count(1)))
-        cuts = sorted(ends_a.keys() & ends_b.keys())
-        name_a, name_b = self.name_a, self.name_b
-        groups, links, i, j = [], [], 0, 0
-        for k, m in zip(map(ends_a.__getitem__, cuts), map(ends_b.__getitem__, cuts)):
-            if k == i + 1 and m == j + 1:
-                x, y = a[i], b[j]
-                groups.append(f"{name_a[x]}|{name_b[y]}")
-                links.append(x << 32 | y)
-            else:
-                some_a, some_b = a[i:k], b[j:m]
-                groups.append(",".join(map(name_a.__getitem__, some_a)) + "|" + ",".join(map(name_b.__getitem__, some_b)))
-                links += [x << 32 | y for x, y in overlaps(some_a, some_b, self.size_a, self.size_b)]
-            i, j = k, m
-        return len(a), len(b), len(cuts), ";".join(groups), links
-
-    def align_all(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, list[int]]]:
-        """``align`` for some texts; without tokens where there is no text or a list doesn't give it back."""
+        a, b = np.array(self.a.encode_ordinary(text)), np.array(b)
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        index_a, index_b = dict(zip(ends_a.tolist(), count(1))), dict(zip(ends_b.tolist(), count(1)))
+        cuts = sorted(index_a.keys() & index_b.keys())
+        stop = np.stack([np.fromiter(map(index.__getitem__, cuts), np.int64, len(cuts)) for index in (index_a, index_b)])
+        start = np.concatenate([np.zeros((2, 1), np.int64), stop[:, :-1]], axis=1)
+        return len(a), len(b), len(cuts), self.write(a, b, start, stop), self.link(a, b, ends_a, ends_b, start, stop)
+
+    def write(self, a: np.ndarray, b: np.ndarray, start: np.ndarray, stop: np.ndarray) -> bytes:
+        """The ids of each group, as in ``7,8|5;9|6,4``."""
+        rows = np.empty((len(a) + len(b), self.digits_a.shape[1]), np.uint8)
+        at_a = np.arange(len(a)) + np.repeat(start[1], stop[0] - start[0])
+        at_b = np.arange(len(b)) + np.repeat(stop[0], stop[1] - start[1])
+        rows[at_a], rows[at_b] = self.digits_a[a], self.digits_b[b]
+        rows[:, -1] = ord(",")
+        rows[at_a[stop[0] - 1], -1], rows[at_b[stop[1] - 1], -1] = ord("|"), ord(";")
+        return rows[rows > 0][:-1].tobytes()
+
+    def link(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The pairs of tokens with common bytes: all pairs of a group with one token on a side, else those that meet."""
+        n = stop - start
+        links = np.where(n.min(axis=0) == 1, n.max(axis=0), 0)
+        k = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
+        i, j = np.repeat(start, links, axis=1) + k * np.repeat(n > 1, links, axis=1)
+        # Groups with more tokens on both sides: every end there closes one overlap.
+        p, q = (np.flatnonzero(np.repeat(links == 0, size)) for size in n)
+        ends = np.union1d(ends_a[p], ends_b[q])
+        p, q = p[np.searchsorted(ends_a[p], ends)], q[np.searchsorted(ends_b[q], ends)]
+        return np.concatenate([a[i] << 32 | b[j], a[p] << 32 | b[q]])
+
+    def align_all(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, bytes, np.ndarray]]:
+        """``align`` for some texts; without tokens where there is no text or a vocabulary can't give it back."""
         coded = iter(self.b.encode([t for t in texts if t], num_threads=1))
         for t in texts:
-            yield t and self.align(t, self.a.encode_ordinary(" " + t), next(coded)) or (0, 0, 0, "", [])
+            yield t and self.align(t, next(coded)) or (0, 0, 0, b"", np.zeros(0, np.int64))
 
 
 def align_texts(docs: DataFrame, byte_model: str, piece_model: bytes, text: str = "text") -> DataFrame:
@@ -137,7 +143,7 @@ def align_texts(docs: DataFrame, byte_model: str, piece_model: bytes, text: str
                 b = whole.slice(at, TOGETHER)
                 rows = []
                 for n_a, n_b, n_groups, groups, links in aligner.align_all(b.column(own.index(text)).to_pylist()):
-                    pairs, times = np.unique(np.array(links, np.int64), return_counts=True)
+                    pairs, times = np.unique(links, return_counts=True)
                     rows.append((n_a, n_b, n_groups, len(links), groups, pairs, times.astype(np.int32)))
                 columns = [pa.array(c, kind) for c, (_, kind) in zip(zip(*rows), new)]
                 yield pa.RecordBatch.from_arrays(b.columns + columns, names=own + names)
