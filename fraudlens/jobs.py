@@ -12,10 +12,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.plans import (
+    activity,
     alerts,
     analytics,
     behaviour,
     contracts,
+    history,
     ingest,
     kpis,
     maintenance,
@@ -25,6 +27,7 @@ from fraudlens.plans import (
     quality,
     rules,
     summaries,
+    tracing,
     views,
 )
 from fraudlens import report
@@ -565,6 +568,60 @@ def shared_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return networks.shared_identity_clusters(b.accounts, b.cards, b.logins)
 
 
+def fraud_money_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that money from confirmed fraud could have reached, and when."""
+    b = _bank(spark, root)
+    return tracing.money_trail(b.current_txns, b.transaction_labels, b.transfers)
+
+
+def fraud_training_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the training table of the fraud labels to ``out`` and return it."""
+    b = _bank(spark, root)
+    out = out or scratch_dir(spark, "training-features")
+    history.training_features(b.current_txns, b.transaction_labels, b.logins).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def card_testing(spark: SparkSession, root: str) -> DataFrame:
+    """Large card payments that follow several small ones on the same card."""
+    return history.card_testing(_bank(spark, root).current_txns)
+
+
+def common_purchase_points(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants where cards were used before fraud struck them."""
+    b = _bank(spark, root)
+    return history.common_purchase_points(b.current_txns, b.transaction_labels)
+
+
+def spending_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each account's usual amount changed most, and whether chance could explain it."""
+    return history.spending_level_shifts(_bank(spark, root).current_txns)
+
+
+def customer_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records that probably describe one person."""
+    return networks.customer_duplicates(_bank(spark, root).customers)
+
+
+def rolling_active_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the feed's days into the sketches stored at ``out``; active customers per day, week and month from these."""
+    b = _bank(spark, root)
+    out = out or scratch_dir(spark, "daily-customers")
+    days = replace_table(activity.add_days(read_latest(spark, out), activity.daily_customers(b.txns, b.accounts)), out)
+    return activity.rolling_active_customers(days)
+
+
+def round_trip_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers whose money can be back with its sender within thirty days."""
+    return tracing.round_trips(_bank(spark, root).transfers)
+
+
+def fraud_proximity(spark: SparkSession, root: str) -> DataFrame:
+    """How closely transfers tie each account to accounts with confirmed fraud."""
+    b = _bank(spark, root)
+    return tracing.fraud_proximity(b.current_txns, b.transaction_labels, b.transfers)
+
+
 # Alerts
 
 

@@ -176,3 +176,16 @@ def row_sliced(
         .drop("_copy")
     )
     return expanded, Window.partitionBy(*keys, SLICE).orderBy(POS)
+
+
+def running_total(df: DataFrame, keys: Sequence[str], part: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over an entity's rows up to and with this one, by ``order``.
+
+    ``part`` must rise with ``order``. Its totals carry over from one part to
+    the next, so the largest window partition is one part of an entity.
+    """
+    before = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*keys, part).agg(F.sum(value).alias("_sum"))
+    carried = totals.withColumn("_carried", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum")
+    within = Window.partitionBy(*keys, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return df.join(carried, [*keys, part]).withColumn(name, F.col("_carried") + F.sum(value).over(within)).drop("_carried")

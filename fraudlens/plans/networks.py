@@ -3,7 +3,8 @@
 * ``transfer_network_components``: accounts grouped into networks connected
   by transfers in either direction, exposing rings of linked accounts;
 * ``shared_identity_clusters``: customers linked by cards with the same card
-  number or by logging in to each other's accounts.
+  number or by logging in to each other's accounts;
+* ``customer_duplicates``: customer records that probably describe one person.
 
 Links that come from a shared attribute (one card number on many owners) are
 written as a star to the attribute's smallest owner rather than as all pairs,
@@ -12,11 +13,18 @@ which keeps the edge list linear in the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.functions import norm
 from fraudlens.operators.components import connected_components, with_sizes
 
+#: Edits between two spellings of one name.
+NAME_EDITS = 2
+
+#: Names up to this length are compared by what is left after dropping letters, longer ones by their thirds.
+LONGEST_DROPPED = 32
+
 
 def transfer_network_components(transfers: DataFrame) -> DataFrame:
     """(account_id, component_id, component_size) for every account in a transfer."""
@@ -64,6 +72,57 @@ def shared_identity_clusters(accounts: DataFrame, cards: DataFrame, logins: Data
     )
 
 
+def _name_keys(name: Column) -> Column:
+    """Hashes of which any two names at most two edits apart have one in common.
+
+    Two edits leave two short names with a common rest after dropping up to two letters from each. In a long name
+    they leave one third whole, at most two places off; it is looked for there for every length the other can have.
+    """
+    size = F.char_length(name)
+    dropped = F.flatten(F.transform(F.sequence(F.lit(0), size), lambda i: F.transform(F.sequence(i, size), lambda j: F.xxhash64(
+        F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1, j - i - 1), F.substr(name, j + 1))
+    ))))
+    third = lambda length, part: F.floor(length * part / 3).cast("int")
+    places = F.sequence(F.lit(-NAME_EDITS), F.lit(NAME_EDITS))
+    part_of = lambda length, part, shift: F.xxhash64(
+        length, part, F.substr(name, F.greatest(third(length, part) + 1 + shift, F.lit(1)), third(length, part + 1) - third(length, part))
+    )
+    thirds = F.flatten(F.transform(places, lambda more: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.lit(2)), lambda part: F.transform(places, lambda shift: part_of(size + more, part, shift))
+    ))))
+    none = F.array().cast("array<bigint>")
+    short = F.when(size <= LONGEST_DROPPED, dropped).otherwise(none)
+    return F.array_distinct(F.concat(short, F.when(size > LONGEST_DROPPED - NAME_EDITS, thirds).otherwise(none)))
+
+
+def duplicate_links(customers: DataFrame) -> DataFrame:
+    """Edges (src, dst) between customers with one email address, or with one birth date and names two edits apart.
+
+    Customers with equal names and birth dates are a star; only different names are compared, and only those that
+    share a key.
+    """
+    email = customers.select("customer_id", norm("email").alias("email")).where("email <> ''")
+    by_email = email.join(email.groupBy("email").agg(F.min("customer_id").alias("dst")), "email").select(F.col("customer_id").alias("src"), "dst")
+    named = customers.select("customer_id", "date_of_birth", norm("first_name").alias("a"), norm("last_name").alias("b")).where(
+        "a <> '' and b <> '' and date_of_birth is not null"
+    ).select("customer_id", "date_of_birth", F.concat_ws(" ", "a", "b").alias("name"))
+    names = named.groupBy("date_of_birth", "name").agg(F.min("customer_id").alias("dst"))
+    by_name = named.join(names, ["date_of_birth", "name"]).select(F.col("customer_id").alias("src"), "dst")
+    keyed = names.select("date_of_birth", "name", F.col("dst").alias("id"), F.explode(_name_keys(F.col("name"))).alias("key"))
+    other = keyed.select("date_of_birth", "key", F.col("name").alias("other"), F.col("id").alias("dst"))
+    near = keyed.join(other, ["date_of_birth", "key"]).where("id < dst").select(F.col("id").alias("src"), "dst", "name", "other").distinct()
+    by_spelling = near.where(F.levenshtein("name", "other", NAME_EDITS) >= 0).select("src", "dst")
+    return by_email.unionByName(by_name).unionByName(by_spelling).where(F.col("src") != F.col("dst")).distinct()
+
+
+def customer_duplicates(customers: DataFrame) -> DataFrame:
+    """(customer_id, group_id, group_size) for customer records that probably describe one person."""
+    labels = with_sizes(connected_components(duplicate_links(customers)))
+    return labels.select(
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
+    )
+
+
 def _components_sql(edges: str, nodes: str) -> str:
     return f"""WITH RECURSIVE e AS ({edges}),
 sym AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
@@ -93,3 +152,14 @@ _IDENTITY_EDGES = """SELECT DISTINCT a1.customer_id AS a, a2.customer_id AS b
 
 SHARED_IDENTITY_CLUSTERS_SQL = f"""SELECT node AS customer_id, comp AS cluster_id, size AS cluster_size FROM (
 {_components_sql(_IDENTITY_EDGES, "SELECT a AS node FROM e UNION SELECT b FROM e")}) WHERE size >= 2"""
+
+_DUPLICATE_EDGES = """SELECT x.customer_id AS a, y.customer_id AS b FROM n x JOIN n y ON x.customer_id <> y.customer_id
+  AND ((x.email = y.email AND x.email <> '')
+    OR (x.date_of_birth = y.date_of_birth AND x.a <> '' AND x.b <> '' AND y.a <> '' AND y.b <> ''
+      AND levenshtein(x.a || ' ' || x.b, y.a || ' ' || y.b) <= 2))"""
+
+CUSTOMER_DUPLICATES_SQL = f"""WITH n AS (
+  SELECT customer_id, date_of_birth, lower(trim(email)) AS email, lower(trim(first_name)) AS a, lower(trim(last_name)) AS b FROM customers
+)
+SELECT node AS customer_id, comp AS group_id, size AS group_size FROM (
+{_components_sql(_DUPLICATE_EDGES, "SELECT a AS node FROM e")}) WHERE size >= 2"""

@@ -21,10 +21,12 @@ MODULES = [
     "fraudlens.plans.summaries",
     "fraudlens.plans.analytics",
     "fraudlens.plans.contracts",
+    "fraudlens.plans.history",
     "fraudlens.plans.ingest",
     "fraudlens.plans.maintenance",
     "fraudlens.plans.networks",
     "fraudlens.plans.payloads",
+    "fraudlens.plans.tracing",
     "fraudlens.plans.alerts",
     "fraudlens.report",
     "fraudlens.streaming.monitors",
