@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.features import code_points, gram_buckets
+from fraudlens.llm.samples import sample_texts
 
 BITS = 12
 UNKNOWN = "und"
@@ -65,21 +66,18 @@ def fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 400) -> LanguageModel:
-    """Learn from rows with a language and a text that has letters; other rows are passed over."""
-    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text")
-    )
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return LanguageModel((), np.zeros((0, 1 + (1 << BITS))), (), np.zeros((0, 1 + (1 << BITS))))
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    """Learn from up to ``per_language`` different texts of each language; rows without one or without letters are passed over."""
+    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    hashed = rows.select(F.col(lang).alias("label"), F.xxhash64(text).alias("text_hash"))
+    chosen = sample_texts(rows, hashed, per_language, text)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"lang": b["lang"], "x": [text_vector(t).tobytes() for t in b["text"]]})
+            yield pd.DataFrame({"lang": b["label"], "x": [text_vector(t).tobytes() for t in b["text"]]})
 
-    sample = rows.where(place < share[F.col("lang")]).mapInPandas(vectors, "lang string, x binary").toPandas()
+    sample = chosen.mapInPandas(vectors, "lang string, x binary").toPandas()
+    if sample.empty:
+        return LanguageModel((), np.zeros((0, 1 + (1 << BITS))), (), np.zeros((0, 1 + (1 << BITS))))
     langs = sorted(sample["lang"].unique())
     x = np.stack([np.frombuffer(v, np.float32) for v in sample["x"]])
     y = sample["lang"].to_numpy()

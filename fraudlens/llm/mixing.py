@@ -28,34 +28,35 @@ from fraudlens.session import scratch_dir
 BUCKETS = 1 << 14
 
 
-def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", domain: str = "domain",
-                per_domain: int = 2000) -> PipelineModel:
-    """Fit the domain classifier on ``per_domain`` texts of each domain, picked by a hash of the text.
+def known_targets(sample: DataFrame, targets: dict[str, float]) -> dict[str, float]:
+    """The targets of the domains with a text in ``sample``, which alone can be told apart."""
+    found = {r["label"] for r in sample.select("label").distinct().collect()}
+    return {d: t for d, t in targets.items() if d in found}
 
-    Rows whose text is null or whose domain isn't listed are passed over. Each domain weighs as
-    much as it has rows in the whole labelled table.
+
+def fit_domains(sample: DataFrame, domains: list[str]) -> PipelineModel | None:
+    """Fit the domain classifier on a sample (label, text, weight); None if there are fewer than two domains.
+
+    Rows whose label isn't listed are passed over.
     """
-    number = F.array_position(F.array(*map(F.lit, domains)), F.col(domain)) - 1
-    rows = labelled.where(F.col(text).isNotNull() & F.col(domain).isin(domains)).select(
-        F.col(text).alias("_text"), number.cast("double").alias("_label")
-    )
-    counts = {int(r["_label"]): r["n"] for r in rows.groupBy("_label").agg(F.count("*").alias("n")).collect()}
-    if len(counts) < len(domains):
-        raise ValueError(f"no labelled text for {[d for k, d in enumerate(domains) if k not in counts]}")
-    share = F.array(*(F.lit(min(1.0, per_domain / counts[k])) for k in range(len(domains))))[F.col("_label").cast("int")]
-    place = F.pmod(F.xxhash64("_text"), F.lit(1 << 20)) / (1 << 20)
-    sample = rows.where(place < share).withColumn("_weight", 1 / share)
+    if len(domains) < 2:
+        return None
+    number = F.array_position(F.array(*map(F.lit, domains)), F.col("label")) - 1
+    rows = sample.where(F.col("label").isin(domains)).select(F.col("text").alias("_text"), number.cast("double").alias("_label"), F.col("weight").alias("_weight"))
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\x20\x09-\x0D]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=BUCKETS),
         Normalizer(inputCol="_counts", outputCol="_shares", p=2.0),
         LogisticRegression(featuresCol="_shares", labelCol="_label", weightCol="_weight", probabilityCol="_chances",
                            rawPredictionCol="_raw", predictionCol="_domain", family="multinomial", regParam=1e-4, maxIter=30),
-    ]).fit(sample)
+    ]).fit(rows)
 
 
-def domain_chances(docs: DataFrame, model: PipelineModel, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` (words) and ``chances`` (one for each domain, adding up to 1)."""
+def domain_chances(docs: DataFrame, model: PipelineModel | None, text: str = "text") -> DataFrame:
+    """Add ``n_tokens`` (words) and ``chances`` (one for each domain, adding up to 1). Without a model there is one domain."""
+    if model is None:
+        words = F.size(F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
+        return docs.withColumns({"n_tokens": words, "chances": F.array(F.lit(1.0))})
     scored = model.transform(docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))))
     words = F.size(F.filter("_words", lambda w: w != "")).cast("long")
     return scored.withColumns({"n_tokens": words, "chances": vector_to_array("_chances")}).drop(
@@ -109,18 +110,20 @@ def fit_rates(scored: DataFrame, shares: list[float], total_tokens: float | None
     return steps
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], doc_id: str = "doc_id", text: str = "text",
+def mix(docs: DataFrame, sample: DataFrame, targets: dict[str, float], doc_id: str = "doc_id", text: str = "text",
         total_tokens: float | None = None) -> DataFrame:
     """(doc_id, n_tokens, chances, rate) for every row of ``docs``.
 
-    ``labelled`` has ``text`` and ``domain``; ``targets`` gives each domain's share of tokens. A null or
-    empty text has no tokens, and gets the rate that its chances imply. Repeated rows keep their own rates.
+    ``sample`` (label, text, weight) has texts of the domains; ``targets`` gives each domain's share of tokens.
+    A domain without a text in the sample is left out, and the others share its part. A null or empty text has
+    no tokens, and gets the rate that its chances imply. Repeated rows keep their own rates.
     """
-    model = fit_domains(labelled, list(targets), text)
+    targets = known_targets(sample, targets)
+    model = fit_domains(sample, list(targets))
     path = scratch_dir(docs.sparkSession, "mixing")
     domain_chances(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), model).drop("text").write.parquet(path)
     scored = docs.sparkSession.read.parquet(path)
-    steps = fit_rates(scored, list(targets.values()), total_tokens)
+    steps = fit_rates(scored, list(targets.values()) or [1.0], total_tokens)
     return scored.withColumn("rate", rate_after(F.col("chances"), steps))
 
 
@@ -130,20 +133,24 @@ def copies(rate: Column, doc_id: Column) -> Column:
     return F.floor(rate + place).cast("int")
 
 
-def take(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def take(docs: DataFrame, sample: DataFrame, kept: DataFrame, targets: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, each as often as its rate says. Texts in the first domain of ``targets`` are never lost.
 
-    These are the texts labelled so and those whose likeliest domain it is. Their rates are one or more from the
-    start of the fit, so that the rates of the others make up for it. The total grows until the first domain's own texts have a rate of one or more: text of the other domains is
-    thinned out or repeated, whatever its target needs.
+    These are the documents whose ids are in ``kept`` and those whose likeliest domain it is. Their rates are one
+    or more from the start of the fit, so that the rates of the others make up for it. The total grows until the
+    first domain's own texts have a rate of one or more: text of the other domains is thinned out or repeated,
+    whatever its target needs. Without a text of the first domain in ``sample``, every row is taken once.
     """
-    model = fit_domains(labelled, list(targets), text)
+    first_domain = next(iter(targets))
+    targets = known_targets(sample, targets)
+    if first_domain not in targets:
+        return docs
+    model = fit_domains(sample, list(targets))
     path = scratch_dir(docs.sparkSession, "mixing")
-    named = labelled.where(F.col(text).isNotNull() & (F.col("domain") == next(iter(targets))))
-    named = named.select(F.xxhash64(text).alias("_hash")).distinct().withColumn("_named", F.lit(True))
-    marked = docs.withColumn("_hash", F.xxhash64(text)).join(named, "_hash", "left")
+    named = kept.toDF("_kept").where("_kept is not null").distinct().withColumn("_named", F.lit(True))
+    marked = docs.join(named, F.col(doc_id) == F.col("_kept"), "left").drop("_kept")
     likeliest = F.col("chances")[0] == F.array_max("chances")
-    least = F.when(F.col("_named") | likeliest, 1.0).otherwise(0.0)
+    least = F.when(F.coalesce("_named", F.lit(False)) | likeliest, 1.0).otherwise(0.0)
     domain_chances(marked, model, text).withColumn("_least", least).write.parquet(path)
     scored = docs.sparkSession.read.parquet(path)
     have = scored.agg(F.sum("n_tokens").alias("all"), F.sum(F.col("n_tokens") * F.col("chances")[0]).alias("first")).first()

@@ -3,7 +3,7 @@
 Each word and each run of 2 to 5 characters is hashed to a learned vector; so is the
 pair of a word with itself, one vector for all words, which counts tenfold. A text is
 the mean of its vectors, and a softmax layer turns that into the chance of each label. Both layers are trained together by stochastic gradient descent on
-a bounded sample of labelled texts (``per_label`` of each label).
+a bounded sample of labelled texts.
 
 As the model is linear in the counts, each bucket's vector and the output layer
 fold into one number per bucket once training ends, so that scoring costs one
@@ -63,30 +63,25 @@ def train(x: np.ndarray, y: np.ndarray, dims: int = 16, epochs: int = 12, rate:
     return np.append(pull, bias[1] - bias[0]).astype(np.float64)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", per_label: int = 1500) -> np.ndarray:
-    """Learn from rows with a label 0 or 1 and a non-empty text; other rows are passed over.
+def fit(sample: DataFrame) -> np.ndarray:
+    """Learn from a sample (label, text, weight) of texts labelled 0 or 1; other labels and empty texts are passed over.
 
     With no such row every text scores 0.5; with one label only, its side of 0.5.
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0)).select(
-        F.col(label).cast("int").alias("y"), F.col(text).alias("text")
-    )
-    counts = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count("*").alias("n")).collect()}
-    if len(counts) < 2:
-        return np.append(np.zeros(1 << BITS), {(): 0.0, (0,): -2.0, (1,): 2.0}[tuple(counts)])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    share = F.when(F.col("y") == 1, min(1.0, per_label / counts[1])).otherwise(min(1.0, per_label / counts[0]))
-
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             counted = (np.bincount(f := buckets(t), minlength=1 << BITS) / len(f) for t in b["text"])
-            yield pd.DataFrame({"y": b["y"], "x": [c.astype(np.float16).tobytes() for c in counted]})
-
-    sample = rows.where(place < share).mapInPandas(features, "y int, x binary").toPandas()
-    x = np.stack([np.frombuffer(v, np.float16) for v in sample["x"]]).astype(np.float32)
-    model = train(x, sample["y"].to_numpy())
-    odds = (counts[1] / counts[0]) / (max(1, (sample["y"] == 1).sum()) / max(1, (sample["y"] == 0).sum()))
-    model[-1] += np.log(odds)  # back from the sample's mix of labels to that of all rows
+            yield pd.DataFrame({"y": b["label"], "x": [c.astype(np.float16).tobytes() for c in counted], "weight": b["weight"]})
+
+    rows = sample.where(F.col("label").isin(0, 1) & (F.length("text") > 0)).withColumn("label", F.col("label").cast("int"))
+    found = rows.mapInPandas(features, "y int, x binary, weight double").toPandas()
+    known = set(found["y"])
+    if len(known) < 2:
+        return np.append(np.zeros(1 << BITS), {(): 0.0, (0,): -2.0, (1,): 2.0}[tuple(known)])
+    x = np.stack([np.frombuffer(v, np.float16) for v in found["x"]]).astype(np.float32)
+    model = train(x, found["y"].to_numpy())
+    weight = found.groupby("y")["weight"].first()
+    model[-1] += np.log(weight[1] / weight[0])  # back from the sample's mix of labels to that of all rows
     return model
 
 
