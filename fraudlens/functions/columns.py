@@ -60,8 +60,10 @@ def is_json(text: Column) -> Column:
     """Whether a text is one JSON value and nothing else; null for null.
 
     Inside an array, before another element, trailing text breaks the array and a
-    value that closes it early changes its length.
+    value that closes it early changes its length. Inside an object, a list that
+    closes early breaks the object; no text closes both.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", options)
-    return F.when(text.isNotNull(), F.coalesce(F.size(parsed) == 2, F.lit(False)))
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"g":0}')), "v string, g int", options)
+    return F.when(text.isNotNull(), F.coalesce((F.size(parsed) == 2) & (member["g"] == 0), F.lit(False)))

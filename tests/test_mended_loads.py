@@ -24,7 +24,7 @@ def test_a_transaction_that_moves_to_another_day_leaves_its_old_one(spark, tmp_p
 
 def test_json_is_one_whole_value(spark):
     good = ['{"a":1}', '{"a":1,"a":2}', "[1]", "3", "null", ' {"a": [1, {}]} ']
-    bad = ['{"a":1} x', '{"a":1}]', "{'a':1}", "{", "", "1,2", "nope"]
+    bad = ['{"a":1} x', '{"a":1}]', "{'a':1}", "{", "", "1,2", "nope", "1,2]", '{"a":1},{"b":2}]', '{"a":1},{"b":2}] x', '1,"g":0', '1,"g":0}']
     df = spark.createDataFrame([(x,) for x in good + bad], "j string").select("j", is_json(F.col("j")).alias("ok"))
     assert {r.j for r in df.collect() if r.ok} == set(good)
 
