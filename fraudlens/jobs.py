@@ -31,6 +31,7 @@ from fraudlens.plans import (
     views,
 )
 from fraudlens import report
+from fraudlens.functions import norm
 from fraudlens.schemas import TABLES
 from fraudlens.session import scratch_dir
 from fraudlens.sources import BankTables
@@ -146,11 +147,11 @@ def minute_velocity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def large_amounts(spark: SparkSession, root: str) -> DataFrame:
-    return rules.large_amounts(_bank(spark, root).current_txns)
+    return rules.large_amounts(_bank(spark, root).current_where(rules.is_large()))
 
 
 def night_activity(spark: SparkSession, root: str) -> DataFrame:
-    return rules.night_activity(_bank(spark, root).current_txns)
+    return rules.night_activity(_bank(spark, root).current_where(rules.is_at_night()))
 
 
 def many_ips(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +205,7 @@ def merchant_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refunds(spark: SparkSession, root: str) -> DataFrame:
-    return rules.refunds(_bank(spark, root).current_txns)
+    return rules.refunds(_bank(spark, root).current_where(norm("transaction_type") == "refund"))
 
 
 def multi_account_logins(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +234,7 @@ def high_avg_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risky_locations(spark: SparkSession, root: str) -> DataFrame:
-    return rules.risky_locations(_bank(spark, root).current_txns)
+    return rules.risky_locations(_bank(spark, root).current_where(rules.is_risky_location()))
 
 
 def many_logins(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RN = "__version_rank"
@@ -31,3 +31,15 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], version_col: str) -
 def current_transactions(txns: DataFrame) -> DataFrame:
     """One row per transaction_id: the version with the latest created_at."""
     return latest_per_key(txns, "transaction_id", "created_at")
+
+
+def latest_where(df: DataFrame, key: str, version_col: str, condition: Column) -> DataFrame:
+    """The latest row of each key, where it meets ``condition``.
+
+    Only the key and version of the other rows are shuffled: they still decide
+    which row is the latest, but their remaining columns stay behind.
+    """
+    others = [c for c in df.columns if c not in (key, version_col)]
+    narrow = df.select(key, version_col, F.when(condition, F.struct(*others)).alias("_row"))
+    latest = latest_per_key(narrow, key, version_col).where("_row is not null")
+    return latest.select(*(c if c in (key, version_col) else F.col(f"_row.{c}").alias(c) for c in df.columns))

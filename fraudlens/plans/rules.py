@@ -100,14 +100,22 @@ def minute_velocity(t: DataFrame, threshold: int = MINUTE_VELOCITY_LIMIT) -> Dat
     )
 
 
+def is_large(threshold=LARGE_AMOUNT) -> Column:
+    return F.col("amount") > threshold
+
+
+def is_at_night(first_hour: int = 0, last_hour: int = 4) -> Column:
+    return F.hour(TS).between(first_hour, last_hour)
+
+
 def large_amounts(t: DataFrame, threshold=LARGE_AMOUNT) -> DataFrame:
     """Transactions with an amount strictly above ``threshold``."""
-    return t.where(F.col("amount") > threshold)
+    return t.where(is_large(threshold))
 
 
 def night_activity(t: DataFrame, first_hour: int = 0, last_hour: int = 4) -> DataFrame:
     """Transactions whose wall-clock hour lies in [first_hour, last_hour]."""
-    return t.where(F.hour(TS).between(first_hour, last_hour))
+    return t.where(is_at_night(first_hour, last_hour))
 
 
 def many_ips(logins: DataFrame, threshold: int = MANY_IPS_LIMIT) -> DataFrame:
@@ -263,9 +271,13 @@ def high_avg_amount(t: DataFrame, threshold=HIGH_AVG_AMOUNT_LIMIT) -> DataFrame:
 RISKY_CITIES = ("unknown", "outside india")
 
 
+def is_risky_location(cities: Sequence[str] = RISKY_CITIES) -> Column:
+    return norm("merchant_city").isin(*[c.lower() for c in cities])
+
+
 def risky_locations(t: DataFrame, cities: Sequence[str] = RISKY_CITIES) -> DataFrame:
     """Transactions whose own merchant_city is one of ``cities`` (any case)."""
-    return t.where(norm("merchant_city").isin(*[c.lower() for c in cities]))
+    return t.where(is_risky_location(cities))
 
 
 def many_logins(logins: DataFrame, threshold: int = MANY_LOGINS_LIMIT) -> DataFrame:

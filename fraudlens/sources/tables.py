@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from fraudlens.operators.latest import current_transactions
+from fraudlens.operators.latest import current_transactions, latest_where
 from fraudlens.schemas import TABLES
 
 
@@ -108,6 +108,12 @@ class BankTables:
     def current_txns(self) -> DataFrame:
         return current_transactions(self.txns)
 
+    def current_where(self, condition: Column) -> DataFrame:
+        """The current transactions that meet ``condition``; the others' wide columns are never shuffled."""
+        if "current_txns" in self.__dict__:
+            return self.current_txns.where(condition)
+        return latest_where(self.txns, "transaction_id", "created_at", condition)
+
     def materialise_current(self, path: str, columns: list[str] | None = None) -> "BankTables":
         """Write the current transactions to ``path`` once and read them from there.
 

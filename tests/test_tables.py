@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import UTC, table, ts, txn
 from fraudlens.operators.components import connected_components
-from fraudlens.operators.latest import current_transactions
+from fraudlens.operators.latest import current_transactions, latest_where
 from fraudlens.plans import alerts, contracts, maintenance, networks, summaries
 from fraudlens.sources import BankTables
 
@@ -205,3 +205,12 @@ def test_summary_retry_after_a_stop_between_merge_and_refresh(spark, sf001):
     got = maintenance.update_daily_summary(spark, f"{base}/txns", f"{base}/summary", batch, f"{base}/stage1")
     want = summaries.daily_activity_summary(current_transactions(txns))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_rows_that_meet_a_condition_are_still_the_latest(spark):
+    """An older version that meets it doesn't count when the latest one doesn't."""
+    rows = [(1, 1, 900, "a"), (1, 2, 5, "b"), (2, 1, 5, None), (2, 3, 900, None), (3, 1, 900, "c"), (3, 1, 900, "c"), (4, 1, None, "d")]
+    df = spark.createDataFrame(rows, "id int, version int, amount int, note string")
+    found = latest_where(df, "id", "version", F.col("amount") > 100)
+    assert found.columns == df.columns
+    assert sorted(map(tuple, found.collect())) == [(2, 3, 900, None), (3, 1, 900, "c")]
