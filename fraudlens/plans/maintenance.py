@@ -4,9 +4,10 @@ transaction layout.
 
 Stored fact tables are partitioned by transaction date. A merge finds the
 dates it changes (dates of the incoming rows and of the stored rows they
-replace), rebuilds just those date partitions in a staging folder and swaps
+replace), stores the rebuilt date partitions beside the table and then swaps
 them in with a dynamic partition overwrite; every other partition is left
-untouched. A merge that changes nothing writes nothing, so replaying a batch
+untouched. A merge that was stopped during the swap is finished by the next one
+from these stored rows. A merge that changes nothing writes nothing, so replaying a batch
 (after a retry or a restart) is harmless.
 """
 
@@ -23,7 +24,7 @@ from fraudlens.functions.decimals import money_sum
 from fraudlens.operators.latest import current_transactions
 from fraudlens.plans import summaries
 from fraudlens.schemas import TABLES
-from fraudlens.sources.versions import read_latest, replace_table
+from fraudlens.sources.versions import read_latest, remove_own, replace_table, version_numbers
 from fraudlens.sources.writer import DATE_COLUMN, layout_by_date, write_by_date
 
 TS = "txn_timestamp"
@@ -43,26 +44,42 @@ def create_transaction_table(t: DataFrame, path: str) -> DataFrame:
     ).select(*TXN_COLUMNS)
 
 
-def _overwrite_dates(rows: DataFrame, path: str, dates: list, staging: str) -> None:
-    """Replace the date partitions ``dates`` at ``path`` by ``rows`` (with date column).
+def _swaps(path: str) -> str:
+    return f"{path.rstrip('/')}-swaps"
 
-    A date that lost all its rows gets an empty partition, after the others are
-    written: a run that stops in between leaves both versions of a moved row, and
-    the next merge of the batch finds the older one and finishes the move.
+
+def _swap_dates(spark: SparkSession, path: str, number: int) -> None:
+    """Put the stored rows of a swap in place of its date partitions at ``path``. Doing it again changes nothing."""
+    folder = f"{_swaps(path)}/version-{number}"
+    staged = spark.read.parquet(f"{folder}/rows")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COLUMN).parquet(path)
+    filled = {r[0] for r in staged.select(DATE_COLUMN).distinct().collect()}
+    for (date,) in spark.read.parquet(f"{folder}/dates").collect():
+        if date not in filled:  # a day that lost all its rows
+            staged.drop(DATE_COLUMN).where("false").write.mode("overwrite").parquet(os.path.join(path, f"{DATE_COLUMN}={date}"))
+    spark.range(0).write.mode("overwrite").parquet(f"{folder}/done")
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Finish what a merge into ``path`` had begun to swap when it was stopped.
+
+    Its new days are stored whole before the first old one goes, so nothing is lost however far it got.
     """
+    ready, done = (set(version_numbers(spark, _swaps(path), f"/{part}/_SUCCESS")) for part in ("rows", "done"))
+    for number in sorted(ready - done):
+        _swap_dates(spark, path, number)
+
+
+def _overwrite_dates(rows: DataFrame, path: str, dates: list) -> None:
+    """Replace the date partitions ``dates`` at ``path`` by ``rows`` (with date column)."""
     spark = rows.sparkSession
+    number = max(version_numbers(spark, _swaps(path)), default=0) + 1
+    folder = f"{_swaps(path)}/version-{number}"
+    spark.createDataFrame([(d,) for d in dates], "d date").coalesce(1).write.parquet(f"{folder}/dates")
     laid = layout_by_date(rows.drop(DATE_COLUMN), TS, ["account_id", TS])
-    laid.write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy(DATE_COLUMN).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_COLUMN)
-        .parquet(path)
-    )
-    filled = {r[0] for r in staged.select(DATE_COLUMN).distinct().collect()}
-    for date in set(dates) - filled:
-        staged.drop(DATE_COLUMN).where("false").write.mode("overwrite").parquet(os.path.join(path, f"{DATE_COLUMN}={date}"))
+    laid.write.option("maxRecordsPerFile", 5_000_000).partitionBy(DATE_COLUMN).parquet(f"{folder}/rows")
+    _swap_dates(spark, path, number)
+    remove_own(spark, f"{folder}/rows")
 
 
 def _winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -96,6 +113,7 @@ def plan_merge(spark: SparkSession, path: str, batch: DataFrame, staging: str) -
     The winning rows are stored under ``staging`` once, so the lookup of the
     batch's ids in the table runs a single time.
     """
+    finish_swaps(spark, path)
     winners_path = os.path.join(staging, "winners")
     _winners(spark.read.parquet(path), batch).write.mode("overwrite").parquet(winners_path)
     winners = spark.read.parquet(winners_path)
@@ -104,10 +122,11 @@ def plan_merge(spark: SparkSession, path: str, batch: DataFrame, staging: str) -
 
 def changed_dates(spark: SparkSession, path: str, batch: DataFrame) -> list:
     """Dates whose rows a merge of ``batch`` into ``path`` would change."""
+    finish_swaps(spark, path)
     return _dates_of(_winners(spark.read.parquet(path), batch))
 
 
-def apply_merge(spark: SparkSession, path: str, winners: DataFrame, dates: list, staging: str) -> DataFrame:
+def apply_merge(spark: SparkSession, path: str, winners: DataFrame, dates: list) -> DataFrame:
     """Rewrite the ``dates`` partitions of ``path`` with ``winners`` in place of older rows."""
     stored = spark.read.parquet(path)
     if dates:
@@ -115,7 +134,7 @@ def apply_merge(spark: SparkSession, path: str, winners: DataFrame, dates: list,
             winners.select("transaction_id"), "transaction_id", "left_anti"
         )
         rebuilt = kept.unionByName(winners.select(*TXN_COLUMNS, DATE_COLUMN))
-        _overwrite_dates(rebuilt, path, dates, os.path.join(staging, "rebuilt"))
+        _overwrite_dates(rebuilt, path, dates)
     return spark.read.parquet(path).select(*TXN_COLUMNS)
 
 
@@ -131,7 +150,7 @@ def merge_transactions(
     the dates that changed.
     """
     winners, dates = plan_merge(spark, path, batch, staging)
-    return apply_merge(spark, path, winners, dates, staging), dates
+    return apply_merge(spark, path, winners, dates), dates
 
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone", "date_of_birth")
@@ -241,7 +260,7 @@ def update_daily_summary(
     record = summary_path.rstrip("/") + "_pending"
     winners, planned = plan_merge(spark, txn_path, batch, os.path.join(staging, "txns"))
     dates = recorded_dates(spark, record, lambda: planned)
-    apply_merge(spark, txn_path, winners, planned, os.path.join(staging, "txns"))
+    apply_merge(spark, txn_path, winners, planned)
     summary = read_latest(spark, summary_path)
     if not dates:
         return summary

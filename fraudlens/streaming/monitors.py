@@ -41,7 +41,7 @@ from fraudlens.operators.latest import current_transactions
 from fraudlens.plans import behaviour, maintenance, rules
 from fraudlens.schemas import TABLES
 from fraudlens.sources.tables import table_path
-from fraudlens.sources.versions import read_latest, replace_table
+from fraudlens.sources.versions import read_latest, remove_own, replace_table
 from fraudlens.sources.writer import DATE_COLUMN
 
 TS = "txn_timestamp"
@@ -121,7 +121,8 @@ def _apply_transactions(spark: SparkSession, batch: DataFrame, state: str, batch
         return dates
     winners, planned = maintenance.plan_merge(spark, table, batch, stage)
     dates = _pending_dates(spark, state, batch_id, lambda: planned)
-    maintenance.apply_merge(spark, table, winners, planned, stage)
+    maintenance.apply_merge(spark, table, winners, planned)
+    remove_own(spark, os.path.join(stage, "winners"))
     return dates
 
 
@@ -130,6 +131,7 @@ def _refresh_by_date(
     state: str,
     dates: list,
     compute: Callable[[DataFrame], DataFrame],
+    made: list[str],
 ) -> None:
     """Recompute the result rows of ``dates`` from the stored transactions.
 
@@ -145,7 +147,7 @@ def _refresh_by_date(
     old = read_latest(spark, result)
     if old is not None:
         fresh = old.where(~F.col("_day").isin(dates)).unionByName(fresh)
-    replace_table(fresh, result)
+    replace_table(fresh, result, made)
 
 
 def _result(spark: SparkSession, state: str, schema: str) -> DataFrame:
@@ -178,10 +180,11 @@ def _transaction_monitor(
     every: str | None = None,
 ):
     spark = stream.sparkSession
+    made: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dates = _apply_transactions(spark, batch, state, batch_id)
-        _refresh_by_date(spark, state, dates, compute)
+        _refresh_by_date(spark, state, dates, compute, made)
 
     running = _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"), every)
     return running if running is not None else _result(spark, state, schema)
@@ -233,6 +236,7 @@ def stream_login_bursts(
     spark = stream.sparkSession
     store = os.path.join(state, "logins")
     result = os.path.join(state, "result")
+    made: list[str] = []
     reach = [dt.timedelta(days=k) for k in range(-(-seconds // 86400) + 1)]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -275,7 +279,7 @@ def stream_login_bursts(
                     F.least("o.first_breach", "n.first_breach").alias("first_breach"),
                 )
             )
-        replace_table(delta, result)
+        replace_table(delta, result, made)
 
     running = _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"), every)
     if running is not None:

@@ -1,14 +1,18 @@
 """Merges that move rows between days, and loaders given unusual files. All rows are made up for the tests."""
 
+import datetime as dt
 import os
+import shutil
 
-from builders import table, ts, txn
+import pytest
+from builders import ARRIVAL, table, ts, txn
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from fraudlens import jobs
 from fraudlens.functions import is_json
 from fraudlens.plans import behaviour, contracts, ingest, maintenance
+from fraudlens.sources.versions import read_latest, replace_table
 
 
 def test_a_transaction_that_moves_to_another_day_leaves_its_old_one(spark, tmp_path):
@@ -57,3 +61,38 @@ def test_an_email_belongs_to_the_first_customer_even_if_too_long(spark):
 def test_balance_drops_and_refund_outliers_match_sql(spark, sf001):
     assert_same(jobs.daily_balance_drop(spark, sf001), duck(sf001), behaviour.DAILY_BALANCE_DROP_SQL, columns=True)
     assert_same(jobs.refund_outliers(spark, sf001), duck(sf001), behaviour.REFUND_OUTLIERS_SQL, columns=True)
+
+
+def test_a_merge_stopped_after_old_files_are_gone_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    """The stop is made up: the first day's folder is deleted, then the merge fails."""
+    path = str(tmp_path / "txns")
+    rows = [txn(1, "2024-01-02 10:00:00"), txn(2, "2024-01-02 11:00:00"), txn(3, "2024-01-03 10:00:00")]
+    maintenance.create_transaction_table(table(spark, "txns", rows), path)
+    later = ARRIVAL + dt.timedelta(days=1)
+    batch = table(spark, "txns", [txn(1, "2024-01-04 10:00:00", amount=5, created_at=later), txn(3, "2024-01-02 09:00:00", created_at=later)])
+
+    def stop(*_):
+        shutil.rmtree(tmp_path / "txns" / "txn_date=2024-01-02")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(maintenance, "_swap_dates", stop)
+        with pytest.raises(RuntimeError):
+            maintenance.merge_transactions(spark, path, batch, str(tmp_path / "a"))
+    merged, dates = maintenance.merge_transactions(spark, path, batch, str(tmp_path / "b"))
+    assert sorted((r.transaction_id, str(r.txn_timestamp)) for r in merged.collect()) == [
+        (1, "2024-01-04 10:00:00"), (2, "2024-01-02 11:00:00"), (3, "2024-01-02 09:00:00")
+    ]
+    assert dates == []
+
+
+def test_old_versions_and_staged_days_do_not_pile_up(spark, tmp_path):
+    path, made = str(tmp_path / "table"), []
+    for k in range(5):
+        replace_table(spark.range(k + 1), path, made)
+    assert read_latest(spark, path).count() == 5 and len(list((tmp_path / "table").glob("version-*"))) == 2
+    txns = str(tmp_path / "txns")
+    maintenance.create_transaction_table(table(spark, "txns", [txn(0, "2024-01-02 10:00:00")]), txns)
+    for k in range(1, 4):
+        maintenance.merge_transactions(spark, txns, table(spark, "txns", [txn(k, "2024-01-02 10:00:00")]), str(tmp_path / f"s{k}"))
+    assert spark.read.parquet(txns).count() == 4 and not list((tmp_path / "txns-swaps").glob("*/rows"))
