@@ -1,9 +1,9 @@
 """Text quality scored by supervised subword embeddings.
 
-Each word and each run of 2 to 5 characters is hashed to a learned vector; so is the
-pair of a word with itself, one vector for all words, which counts tenfold. A text is
-the mean of its vectors, and a softmax layer turns that into the chance of each label. Both layers are trained together by stochastic gradient descent on
-a bounded sample of labelled texts.
+Each word, each pair of neighbouring words and each run of 2 to 5 characters is hashed to
+a learned vector. A text is the mean of its vectors, and a softmax layer turns that into
+the chance of each label. Both layers are trained together by stochastic gradient descent
+on a bounded sample of labelled texts.
 
 As the model is linear in the counts, each bucket's vector and the output layer
 fold into one number per bucket once training ends, so that scoring costs one
@@ -24,15 +24,11 @@ from fraudlens.llm.features import code_points, gram_buckets, word_hashes
 BITS = 13
 
 
-AGAIN = 0
-
-
 def buckets(text: str) -> np.ndarray:
     codes = code_points(f" {text} ")
     hashes = word_hashes(codes)
-    words = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
-    again = np.full(10 * int((hashes[1:] == hashes[:-1]).sum()), AGAIN)
-    return np.concatenate((words, again, gram_buckets(codes, range(2, 6), BITS)))
+    words = np.concatenate((hashes, hashes[1:] ^ hashes[:-1]))
+    return np.concatenate(((words >> np.uint64(64 - BITS)).astype(np.int64), gram_buckets(codes, range(2, 6), BITS)))
 
 
 def train(x: np.ndarray, y: np.ndarray, dims: int = 16, epochs: int = 12, rate: float = 0.5, seed: int = 7) -> np.ndarray:
