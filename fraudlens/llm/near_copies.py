@@ -182,8 +182,11 @@ def sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, "set_id long, n long, bits binary")
 
 
-def compare(pairs: DataFrame, texts: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
-    """(src, dst) of the pairs (a, b) whose texts are alike. ``texts``: set_id, text; ``bitmaps``: set_id, n, bits."""
+def compare(pairs: DataFrame, texts: DataFrame, bitmaps: DataFrame, percent: int, path: str) -> DataFrame:
+    """(src, dst) of the pairs (a, b) whose texts are alike. ``texts``: set_id, text; ``bitmaps``: set_id, n, bits.
+
+    Pairs that the bitmaps leave are stored at ``path``, so that a task never runs both comparisons at once.
+    """
 
     @F.pandas_udf("boolean")
     def possible(x: pd.Series, y: pd.Series, total: pd.Series) -> pd.Series:
@@ -196,6 +199,8 @@ def compare(pairs: DataFrame, texts: DataFrame, bitmaps: DataFrame, percent: int
         .where(possible("bits_a", "bits_b", F.col("na") + F.col("nb")))
         .select("a", "b")
     )
+    near.write.parquet(path)
+    near = pairs.sparkSession.read.parquet(path)
     both = near.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -236,7 +241,7 @@ def find_components(spark: SparkSession, filed_sets: DataFrame, texts_of: Callab
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs.write.parquet(f"{folder}/pairs-{step}")
         pairs = spark.read.parquet(f"{folder}/pairs-{step}")
-        compare(pairs, texts, bitmaps, percent).write.parquet(f"{folder}/links-{step}")
+        compare(pairs, texts, bitmaps, percent, f"{folder}/near-{step}").write.parquet(f"{folder}/links-{step}")
         links = spark.read.parquet(f"{folder}/links-{step}")
         checked = pairs if checked is None else checked.unionByName(pairs)
         edges = links if edges is None else edges.unionByName(links)
