@@ -557,6 +557,18 @@ def apply_customer_updates(spark: SparkSession, root: str, customers_table: str
     return replace_table(merged, customers_table)
 
 
+def customer_history(spark: SparkSession, root: str, history_table: str | None = None) -> DataFrame:
+    """Merge the change feed into the versions of all customers stored at ``history_table``; return them.
+
+    The table starts from the customers under ``root`` when it does not exist yet.
+    """
+    b = _bank(spark, root)
+    history_table = history_table or scratch_dir(spark, "customer-history")
+    stored = read_latest(spark, history_table)
+    known = maintenance.first_versions(b.customers) if stored is None else stored
+    return replace_table(maintenance.extend_history(known, b.customer_updates), history_table)
+
+
 # Networks
 
 

@@ -215,6 +215,49 @@ def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFram
     return untouched.unionByName(touched)
 
 
+def first_versions(customers: DataFrame) -> DataFrame:
+    """Customers as the history that they start with."""
+    return customers.select("customer_id", *CUSTOMER_FIELDS, F.lit(None).cast("timestamp").alias("valid_from"))
+
+
+def extend_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each customer's details with the time it was valid.
+
+    ``history`` has the versions known so far (customer_id, the fields, valid_from; null for a first one), and
+    ``updates`` the change feed. A change starts a version if any field differs from the version before it,
+    compared exactly. Of changes at one time, the one with the greatest fields counts. Applying a feed again adds
+    nothing. A change that came with an earlier feed and altered nothing then isn't kept, so feeds should be
+    applied in the order of their times.
+    """
+    fields = F.struct(*CUSTOMER_FIELDS)
+    changes = updates.select("customer_id", *CUSTOMER_FIELDS, F.col("changed_at").alias("valid_from"))
+    known = history.select("customer_id", *CUSTOMER_FIELDS, "valid_from").unionByName(changes)
+    states = known.groupBy("customer_id", "valid_from").agg(F.max(fields).alias("now"))
+    in_time = Window.partitionBy("customer_id").orderBy(F.col("valid_from").asc_nulls_first())
+    versions = states.withColumn("before", F.lag("now").over(in_time)).where(~F.col("before").eqNullSafe(F.col("now")))
+    return versions.select(
+        "customer_id", F.row_number().over(in_time).alias("version"), "now.*", "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"), F.lead(F.lit(1)).over(in_time).isNull().alias("is_current"),
+    )
+
+
+CUSTOMER_HISTORY_SQL = """WITH states AS (
+  SELECT customer_id, first_name, last_name, email, phone, date_of_birth, NULL::TIMESTAMPTZ AS valid_from FROM customers
+  UNION ALL
+  SELECT customer_id, first_name, last_name, email, phone, date_of_birth, changed_at FROM customer_updates
+  QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+    email DESC NULLS LAST, phone DESC NULLS LAST, date_of_birth DESC NULLS LAST) = 1
+),
+versions AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR (first_name, last_name, email, phone, date_of_birth) IS DISTINCT FROM
+    (lag(first_name) OVER w, lag(last_name) OVER w, lag(email) OVER w, lag(phone) OVER w, lag(date_of_birth) OVER w)
+)
+SELECT customer_id, (row_number() OVER w)::INT AS version, first_name, last_name, email, phone, date_of_birth, valid_from,
+  lead(valid_from) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)"""
+
+
 def summary_for_dates(t: DataFrame) -> DataFrame:
     """The daily activity summary of the given current transactions."""
     return summaries.daily_activity_summary(t)

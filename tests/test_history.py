@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import table, ts, txn
+from fraudlens import jobs
 from fraudlens.plans import activity, history, networks
+from fraudlens.sources.versions import read_latest
 
 
 def test_later_rows_change_no_feature(spark):
@@ -88,3 +90,11 @@ def test_active_customers_from_stored_days(spark):
             assert abs(found / exact - 1) < 0.05
     some = activity.active_customers(days, "2024-01-03", "2024-01-12").first().active
     assert abs(some / len(set().union(*(active[d] for d in range(2, 12)))) - 1) < 0.05
+
+
+def test_customer_history_grows_by_changes_only(spark, sf0001, tmp_path):
+    path = str(tmp_path / "history")
+    first = sorted(map(repr, jobs.customer_history(spark, sf0001, path).collect()))
+    assert sorted(map(repr, jobs.customer_history(spark, sf0001, path).collect())) == first
+    current = {(r.customer_id, r.email, r.phone) for r in read_latest(spark, path).where("is_current").collect()}
+    assert current == {(r.customer_id, r.email, r.phone) for r in jobs.apply_customer_updates(spark, sf0001).collect()}
