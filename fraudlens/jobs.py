@@ -321,7 +321,7 @@ def unpack_txn_payloads(spark: SparkSession, root: str, out: str | None = None)
     """Write the unpacked payloads to ``out``, invalid ones in a partition of their own; return the valid ones."""
     out = out or scratch_dir(spark, "payloads")
     unpacked = payloads.unpack_payloads(_bank(spark, root).current_txns)
-    unpacked.write.partitionBy("valid").parquet(out)
+    unpacked.write.mode("overwrite").partitionBy("valid").parquet(out)
     return spark.read.schema(unpacked.schema).parquet(out).where("valid").drop("valid", "txn_raw_json")
 
 
