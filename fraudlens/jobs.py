@@ -22,6 +22,7 @@ from fraudlens.plans import (
     kpis,
     maintenance,
     model,
+    monthly,
     networks,
     payloads,
     quality,
@@ -659,6 +660,11 @@ def raise_fraud_alerts(spark: SparkSession, root: str, alerts_table: str | None
     return raised
 
 
+def monthly_alert_run(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Apply the feed month by month to the tables under ``state``; one summary row per month of arrival."""
+    return monthly.run_months(_bank(spark, root).txns, state or scratch_dir(spark, "monthly-alerts"))
+
+
 # Whole report runs
 
 
