@@ -80,11 +80,11 @@ class WindowSet:
                 continue
             bounds = bounds or word_bounds(codes)
             for k, e in zip(at[same].tolist(), entry[same].tolist()):
-                at = starts[e]
-                if b" ".join(plain[bounds[0][k] : bounds[1][k + n - 1]].split()) == self.pieces[piece[at]][first[at] : last[at]]:
+                one = starts[e]
+                if b" ".join(plain[bounds[0][k] : bounds[1][k + n - 1]].split()) == self.pieces[piece[one]][first[one] : last[one]]:
                     inside[k] += 1
                     inside[k + n] -= 1
-                    items.update(self.items[p] for p in piece[at : starts[e + 1]] if self.items[p] is not None)
+                    items.update(self.items[p] for p in piece[one : starts[e + 1]] if self.items[p] is not None)
         edges = np.flatnonzero(np.diff(np.cumsum(inside) > 0, prepend=False))
         return len(words), list(zip(edges[::2].tolist(), edges[1::2].tolist())), sorted(items)
 
