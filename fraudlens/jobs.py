@@ -716,6 +716,11 @@ def stream_login_bursts(spark: SparkSession, root: str, state: str | None = None
     return monitors.stream_login_bursts(feed, state or scratch_dir(spark, "stream-logins"))
 
 
+def stream_account_alerts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    feed = monitors.read_feed(spark, root, "txns")
+    return monitors.stream_account_alerts(feed, state or scratch_dir(spark, "stream-alerts"))
+
+
 def stream_same_day_countries(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     feed = monitors.read_feed(spark, root, "txns")
     return monitors.stream_same_day_countries(feed, state or scratch_dir(spark, "stream-countries"))

@@ -1,6 +1,6 @@
 """Streaming ingestion and monitors: the deduplicated transaction table, minute
-velocity, daily outflow, same-day countries and login bursts, kept current as
-the feeds arrive.
+velocity, daily outflow, same-day countries, login bursts and account alerts, kept
+current as the feeds arrive.
 
 Layout under a job's state folder:
 
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions import txn_date
 from fraudlens.operators import sequence
 from fraudlens.operators.latest import current_transactions
-from fraudlens.plans import behaviour, maintenance, rules
+from fraudlens.plans import alerts, behaviour, maintenance, rules
 from fraudlens.schemas import TABLES
 from fraudlens.sources.tables import table_path
 from fraudlens.sources.versions import read_latest, remove_own, replace_table
@@ -287,6 +287,31 @@ def stream_login_bursts(
     return _result(spark, state, "customer_id bigint, peak_count bigint, first_breach timestamp_ntz")
 
 
+ALERT_DAYS = (
+    "account_id bigint, opened_at timestamp_ntz, last_hit_at timestamp_ntz, hit_count bigint, "
+    "total_amount decimal(28,2), newest timestamp_ntz"
+)
+
+
+def read_account_alerts(spark: SparkSession, state: str, quiet_seconds: int = 86400) -> DataFrame:
+    """The alerts that the stored days under ``state`` add up to, as of the newest transaction so far."""
+    return alerts.account_alerts(_result(spark, state, ALERT_DAYS), quiet_seconds)
+
+
+def stream_account_alerts(
+    stream: DataFrame, state: str, threshold=rules.LARGE_AMOUNT, quiet_seconds: int = 86400, every: str | None = None
+):
+    """One alert for each account's run of transactions above ``threshold``, closed after ``quiet_seconds`` without one.
+
+    The state is one row per account and day with such transactions, so late rows and corrections only
+    rebuild their own days, and a busy account costs no more than a row a day. Alerts are put together
+    from these rows when they are read: ``read_account_alerts`` does so at any time while the stream
+    runs. An alert closes as soon as any account's transactions show that its quiet time has passed.
+    """
+    running = _transaction_monitor(stream, state, lambda t: alerts.alert_days(t, threshold), ALERT_DAYS, every)
+    return running if every is not None else read_account_alerts(stream.sparkSession, state, quiet_seconds)
+
+
 # Reference SQL: after the whole feed, each stream equals its batch form.
 
 STREAM_TRANSACTIONS_INGEST_SQL = maintenance.CURRENT_NORMALISED_TXNS_SQL
@@ -294,3 +319,4 @@ STREAM_MINUTE_VELOCITY_SQL = rules.MINUTE_VELOCITY_SQL
 STREAM_DAILY_OUTFLOW_SQL = behaviour.DAILY_OUTFLOW_SQL
 STREAM_LOGIN_BURSTS_SQL = behaviour.LOGIN_BURSTS_SQL
 STREAM_SAME_DAY_COUNTRIES_SQL = behaviour.SAME_DAY_COUNTRIES_SQL
+STREAM_ACCOUNT_ALERTS_SQL = alerts.ACCOUNT_ALERTS_SQL

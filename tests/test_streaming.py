@@ -1,14 +1,16 @@
 """Streaming jobs stopped and restarted from their checkpoint end where one
 uninterrupted run ends: the batch answer over the whole feed."""
 
+import datetime as dt
 import os
 import tempfile
 
+from builders import ARRIVAL, table, txn
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.latest import current_transactions
-from fraudlens.plans import behaviour, maintenance, rules
+from fraudlens.plans import alerts, behaviour, maintenance, rules
 from fraudlens.sources import BankTables
 from fraudlens.sources.versions import read_latest
 from fraudlens.streaming import monitors
@@ -96,3 +98,38 @@ def test_same_day_countries_survive_restart(spark, sf001):
     got = _run_in_two_goes(spark, sf001, "txns", "created_at", monitors.stream_same_day_countries)
     want = behaviour.same_day_countries(current_transactions(BankTables(spark, sf001).txns))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_account_alerts_join_split_and_close(spark):
+    def days_later(k):
+        return ARRIVAL + dt.timedelta(days=k)
+
+    # Each list is a batch, in order of arrival; all transactions are made up for the test.
+    batches = [
+        [txn(1, "2024-03-01 10:00", amount=60000), txn(2, "2024-03-03 09:00", amount=70000), txn(9, "2024-03-01 11:00", account=2, amount=50000)],
+        # A late hit joins the two alerts, and a small transaction of another account lets them close.
+        [txn(3, "2024-03-02 10:00", amount=80000), txn(4, "2024-03-04 09:00:01", account=2, amount=5)],
+        # A correction takes the joining hit away again; its first version arrives once more.
+        [txn(3, "2024-03-02 10:00", amount=8, created_at=days_later(1)), txn(5, "2024-03-04 12:00", account=3, amount=90000)],
+        [txn(3, "2024-03-02 10:00", amount=80000)],
+    ]
+    root = tempfile.mkdtemp(prefix="fraudlens-alerts-")
+    state = os.path.join(root, "state")
+    seen = []
+    for rows in batches:
+        table(spark, "txns", rows).coalesce(1).write.mode("append").parquet(os.path.join(root, "txns.parquet"))
+        alerts = monitors.stream_account_alerts(monitors.read_feed(spark, root, "txns"), state)
+        seen.append(sorted((r.account_id, str(r.opened_at), r.hit_count, int(r.total_amount), r.alert_status, str(r.closed_at)) for r in alerts.collect()))
+    first = (1, "2024-03-01 10:00:00", 1, 60000, "closed", "2024-03-02 10:00:00")
+    second = (1, "2024-03-03 09:00:00", 1, 70000)
+    assert seen[0] == [first, (*second, "open", "None")]
+    assert seen[1] == [(1, "2024-03-01 10:00:00", 3, 210000, "closed", "2024-03-04 09:00:00")]
+    assert seen[2] == [first, (*second, "closed", "2024-03-04 09:00:00"), (3, "2024-03-04 12:00:00", 1, 90000, "open", "None")]
+    assert seen[3] == seen[2]
+
+
+def test_account_alerts_survive_restart(spark, sf001):
+    got = _run_in_two_goes(spark, sf001, "txns", "created_at", monitors.stream_account_alerts)
+    want = alerts.account_alerts(alerts.alert_days(current_transactions(BankTables(spark, sf001).txns), 50000))
+    assert got.count() > 0
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
