@@ -11,11 +11,13 @@ itself, so only its very first shingles count; what very many texts have in comm
 comes last and brings no two sets together by itself.
 
 Documents with equal sets are one node from the start. In a list, nodes are first
-compared with one of them only, then with another one for each list; a large group
-of near-copies so becomes one component after comparing each of its members with some
-others, not each with each.
-What remains is every pair of one list whose members are in different components:
-those are all compared, so no link between components is lost. A comparison first
+compared with one of them only: the most typical one, whose shingles are the most
+frequent. In a group of near-copies that is the text they were made from, or close to it.
+Then they are compared with another one for each list; a large group so becomes one
+component after comparing each of its members with some others, not each with each.
+What remains is every pair of one list whose members are in different components, and
+that can still share enough: two sets that first meet late in their order have too much
+of their own before. Those are all compared, so no link between components is lost. A comparison first
 looks at parity bitmaps, which differ in no more bits than the sets do in shingles;
 pairs that pass are compared exactly, on whole texts.
 
@@ -29,7 +31,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.features import MIX, scramble, word_hashes
@@ -67,9 +69,9 @@ def required(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def required_of_smaller(size: int, percent: int) -> int:
-    """Shingles that a set of this size shares with any set that it links with and that isn't smaller."""
-    return -(-2 * percent * size // (100 + percent))
+def needed_of_smaller(percent: int) -> Column:
+    """Shingles that a set of ``n`` shares, at least, with any set that it links with and that isn't smaller."""
+    return 2 * percent * F.col("n") / (100 + percent)
 
 
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -113,31 +115,32 @@ def boundary(meetings: float, percent: int) -> int:
     return max(cheap, default=3)
 
 
-def filed(s: np.ndarray, ranked: np.ndarray, ranks: np.ndarray, split: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that a set is filed under, and whether each also counts where this set is the smaller one.
+def filed(s: np.ndarray, ranked: np.ndarray, ranks: np.ndarray, split: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The keys that a set is filed under, and for each how much the set can share with one that it first meets there.
 
-    ``ranked``: frequent shingles, sorted; ``ranks``: their places by rising frequency.
+    ``ranked``: frequent shingles, sorted; ``ranks``: their places by rising frequency. The last value
+    returned is the mean of these places: the higher, the less a set has of its own.
     """
     n = len(s)
-    free, free_small = n - required(n, percent), n - required_of_smaller(n, percent)
+    free = n - required(n, percent)
     rank = np.zeros(n, np.int64)
     if len(ranked):
         at = np.minimum(np.searchsorted(ranked, s), len(ranked) - 1)
         rank = np.where(ranked[at] == s, ranks[at], 0)
     first = s[np.lexsort((s, rank))][: free + 2]
-    keys, early = [], []
+    keys, most = [], []
     if n <= split:
         a, b = np.triu_indices(len(first), 1)
         keys.append(scramble(np.minimum(first[a], first[b]) * MIX + np.maximum(first[a], first[b])))
-        early.append(b < free_small + 2)
+        most.append(n - b + 1)
     if n >= required(split + 1, percent):
         keys.append(first[: free + 1])
-        early.append(np.arange(free + 1) < free_small + 1)
-    return np.concatenate(keys), np.concatenate(early)
+        most.append(n - np.arange(free + 1))
+    return np.concatenate(keys), np.concatenate(most), int(rank.mean())
 
 
 def file_sets(docs: DataFrame, text: str, common: np.ndarray, split: int, percent: int) -> DataFrame:
-    """(key, set_id, n, early): each set under its keys, once for each batch. ``common``: frequent shingles by rising frequency."""
+    """(key, set_id, n, most, typical): each set under its keys, once for each batch. ``common``: frequent shingles by rising frequency."""
     by_hash = np.argsort(common)
     ranked, ranks = common[by_hash], by_hash + 1
 
@@ -149,13 +152,13 @@ def file_sets(docs: DataFrame, text: str, common: np.ndarray, split: int, percen
                 s = shingles(t)
                 if len(s) >= 3 and (number := set_number(s)) not in done:
                     done.add(number)
-                    keys, early = filed(s, ranked, ranks, split, percent)
-                    rows.append((keys, np.full(len(keys), number), np.full(len(keys), len(s), np.int32), early))
+                    keys, most, typical = filed(s, ranked, ranks, split, percent)
+                    rows.append((keys, np.full(len(keys), number), np.full(len(keys), len(s)), most, np.full(len(keys), typical)))
             if rows:
-                keys, ids, n, early = map(np.concatenate, zip(*rows))
-                yield pd.DataFrame({"key": keys.view(np.int64), "set_id": ids, "n": n, "early": early})
+                keys, ids, n, most, typical = map(np.concatenate, zip(*rows))
+                yield pd.DataFrame({"key": keys.view(np.int64), "set_id": ids, "n": n, "most": most, "typical": typical})
 
-    return docs.select(F.col(text).alias("text")).mapInPandas(run, "key long, set_id long, n int, early boolean")
+    return docs.select(F.col(text).alias("text")).mapInPandas(run, "key long, set_id long, n int, most int, typical int")
 
 
 def parity_bits(s: np.ndarray) -> bytes:
@@ -215,24 +218,26 @@ def compare(pairs: DataFrame, texts: DataFrame, bitmaps: DataFrame, percent: int
 
 
 def find_components(spark: SparkSession, filed_sets: DataFrame, texts_of: Callable[[DataFrame], DataFrame], folder: str, percent: int) -> DataFrame:
-    """(node, component) of all sets with a link, from (key, set_id, n, early) of keys that several sets share."""
+    """(node, component) of all sets with a link, from (key, set_id, n, most, typical) of keys that several sets share."""
     members = filed_sets.select("set_id").distinct()
     texts_of(members).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     sketches(texts).write.parquet(f"{folder}/bitmaps")
     bitmaps = spark.read.parquet(f"{folder}/bitmaps")
     edges = checked = None
+    first_of_smaller = F.col("most") >= needed_of_smaller(percent)
     component = filed_sets.withColumn("component", F.col("set_id"))
-    for step in ("least", "mixed", "again", "all"):
+    for step in ("typical", "mixed", "again", "all"):
         ends = component.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.lit(0) if step == "least" else F.xxhash64("key", "set_id", F.lit(step)), "component", "set_id")).alias("pivot"),
+            F.min(F.struct(-F.col("typical") if step == "typical" else F.xxhash64("key", "set_id", F.lit(step)), "component", "set_id")).alias("pivot"),
         ).where(F.col("low") < F.col("high"))
         if step == "all":
             left = component.join(ends.select("key"), "key", "left_semi")
-            right = left.select("key", F.col("set_id").alias("b"), F.col("component").alias("other"), F.col("n").alias("nb"))
-            pairs = left.withColumnRenamed("set_id", "a").where("early").join(right, "key").where(
+            right = left.select("key", F.col("set_id").alias("b"), F.col("component").alias("other"), F.col("n").alias("nb"), F.col("most").alias("most_b"))
+            pairs = left.withColumnRenamed("set_id", "a").where(first_of_smaller).join(right, "key").where(
                 (F.col("component") != F.col("other")) & (F.col("n") <= F.col("nb")) & (100 * F.col("n") >= percent * F.col("nb"))
+                & ((100 + percent) * F.least("most", "most_b") >= percent * (F.col("n") + F.col("nb")))
             )
         else:
             pairs = component.withColumnRenamed("set_id", "a").join(ends.select("key", F.col("pivot.set_id").alias("b"), F.col("pivot.component").alias("other")), "key").where("component <> other")
@@ -274,7 +279,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     common = frequent.toPandas().sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64).view(np.uint64)
 
     by_key = Window.partitionBy("key")
-    shared = (F.min("set_id").over(by_key) < F.max("set_id").over(by_key)) & F.max("early").over(by_key)
+    shared = (F.min("set_id").over(by_key) < F.max("set_id").over(by_key)) & F.max(F.col("most") >= needed_of_smaller(percent)).over(by_key)
     file_sets(docs, text, common, split, percent).withColumn("shared", shared).where("shared").drop("shared").distinct().write.parquet(f"{folder}/filed")
 
     def texts_of(members: DataFrame) -> DataFrame:
