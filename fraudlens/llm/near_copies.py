@@ -13,7 +13,7 @@ comes last and brings no two sets together by itself.
 Documents with equal sets are one node from the start. In a list, nodes are first
 compared with one of them only: the most typical one, whose shingles are the most
 frequent. In a group of near-copies that is the text they were made from, or close to it.
-Then they are compared with another one for each list; a large group so becomes one
+Then they are compared with one more for each list; a large group so becomes one
 component after comparing each of its members with some others, not each with each.
 What remains is every pair of one list whose members are in different components, and
 that can still share enough: two sets that first meet late in their order have too much
@@ -227,7 +227,7 @@ def find_components(spark: SparkSession, filed_sets: DataFrame, texts_of: Callab
     edges = checked = None
     first_of_smaller = F.col("most") >= needed_of_smaller(percent)
     component = filed_sets.withColumn("component", F.col("set_id"))
-    for step in ("typical", "mixed", "again", "all"):
+    for step in ("typical", "mixed", "all"):
         ends = component.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.min(F.struct(-F.col("typical") if step == "typical" else F.xxhash64("key", "set_id", F.lit(step)), "component", "set_id")).alias("pivot"),
