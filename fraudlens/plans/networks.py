@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import norm
 from fraudlens.operators.components import connected_components, with_sizes
+from fraudlens.session import scratch_dir
 
 #: Edits between two spellings of one name.
 NAME_EDITS = 2
@@ -99,25 +100,31 @@ def duplicate_links(customers: DataFrame) -> DataFrame:
     """Edges (src, dst) between customers with one email address, or with one birth date and names two edits apart.
 
     Customers with equal names and birth dates are a star; only different names are compared, and only those that
-    share a key.
+    share a key. A name has hundreds of keys, so these are paired as bare numbers, and names are looked up for the
+    pairs alone. All joins are shuffles: a table that grows with the customers must not pass through the driver.
     """
     email = customers.select("customer_id", norm("email").alias("email")).where("email <> ''")
-    by_email = email.join(email.groupBy("email").agg(F.min("customer_id").alias("dst")), "email").select(F.col("customer_id").alias("src"), "dst")
+    by_email = email.hint("merge").join(email.groupBy("email").agg(F.min("customer_id").alias("dst")), "email").select(F.col("customer_id").alias("src"), "dst")
     named = customers.select("customer_id", "date_of_birth", norm("first_name").alias("a"), norm("last_name").alias("b")).where(
         "a <> '' and b <> '' and date_of_birth is not null"
     ).select("customer_id", "date_of_birth", F.concat_ws(" ", "a", "b").alias("name"))
     names = named.groupBy("date_of_birth", "name").agg(F.min("customer_id").alias("dst"))
-    by_name = named.join(names, ["date_of_birth", "name"]).select(F.col("customer_id").alias("src"), "dst")
-    keyed = names.select("date_of_birth", "name", F.col("dst").alias("id"), F.explode(_name_keys(F.col("name"))).alias("key"))
-    other = keyed.select("date_of_birth", "key", F.col("name").alias("other"), F.col("id").alias("dst"))
-    near = keyed.join(other, ["date_of_birth", "key"]).where("id < dst").select(F.col("id").alias("src"), "dst", "name", "other").distinct()
-    by_spelling = near.where(F.levenshtein("name", "other", NAME_EDITS) >= 0).select("src", "dst")
+    by_name = named.hint("merge").join(names, ["date_of_birth", "name"]).select(F.col("customer_id").alias("src"), "dst")
+    exploded = names.select("date_of_birth", F.col("dst").alias("id"), F.explode(_name_keys(F.col("name"))).alias("key"))
+    keyed = exploded.select(F.xxhash64("date_of_birth", "key").alias("key"), "id")
+    pairs = keyed.hint("merge").join(keyed.select("key", F.col("id").alias("dst")), "key").where("id < dst").select("id", "dst").distinct()
+    one = names.select(F.col("dst").alias("id"), "date_of_birth", "name")
+    other = names.select("dst", "date_of_birth", F.col("name").alias("other"))
+    near = pairs.hint("merge").join(one, "id").hint("merge").join(other, ["dst", "date_of_birth"]).where(F.levenshtein("name", "other", NAME_EDITS) >= 0)
+    by_spelling = near.select(F.col("id").alias("src"), "dst")
     return by_email.unionByName(by_name).unionByName(by_spelling).where(F.col("src") != F.col("dst")).distinct()
 
 
 def customer_duplicates(customers: DataFrame) -> DataFrame:
     """(customer_id, group_id, group_size) for customer records that probably describe one person."""
-    labels = with_sizes(connected_components(duplicate_links(customers)))
+    spark, folder = customers.sparkSession, scratch_dir(customers.sparkSession, "duplicate-links")
+    duplicate_links(customers).write.parquet(folder)
+    labels = with_sizes(connected_components(spark.read.parquet(folder)))
     return labels.select(
         F.col("node").alias("customer_id"), F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
     )

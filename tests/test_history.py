@@ -29,6 +29,14 @@ def test_later_rows_change_no_feature(spark):
     assert all(r == whole[r.transaction_id] for r in some)
 
 
+def test_name_keys_are_not_sent_to_every_task(spark, capsys):
+    """Made-up names: tables this small would be broadcast if nothing kept the joins from it."""
+    people = table(spark, "customers", [{"customer_id": k, "first_name": f"name{k}", "last_name": "x", "email": f"{k}@mail.test", "date_of_birth": dt.date(1990, 1, 1)} for k in range(50)])
+    networks.duplicate_links(people).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_card_testing_edges(spark):
     at = "2024-02-08 12:00:00"
     small = lambda i, when, **kw: txn(i, when, amount=kw.pop("amount", 10), card_id=kw.pop("card_id", 1), **kw)
