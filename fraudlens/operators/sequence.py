@@ -37,6 +37,7 @@ SLICE = "_slice"
 CONTEXT = "_context"
 POS = "_pos"
 MICROS = "_us"
+SIGN = "_sign"
 
 _MICRO = 1_000_000
 
@@ -85,6 +86,20 @@ def time_sliced(
     return expanded, Window.partitionBy(*keys, SLICE)
 
 
+def with_departures(expanded: DataFrame, keys: Sequence[str], span_seconds: int) -> DataFrame:
+    """Each row of ``time_sliced`` twice: when it comes (``_sign`` 1), and when it is ``span_seconds`` old (``_sign`` -1).
+
+    A trailing sum is then the sum of all signed values so far. A window that only grows reads each row once, while
+    one that slides adds up all its rows again for every row, which takes ever longer the busier an entity is.
+    Rows are dealt to their slices before they are doubled.
+    """
+    came = F.struct(F.col(MICROS).alias("at"), F.lit(1).alias("sign"))
+    left = F.struct((F.col(MICROS) + span_seconds * _MICRO).alias("at"), F.lit(-1).alias("sign"))
+    moves = F.when(F.col(MICROS).isNull(), F.array(came)).otherwise(F.array(came, left))
+    doubled = expanded.repartition(*keys, SLICE).withColumn("_move", F.explode(moves))
+    return doubled.withColumns({MICROS: F.col("_move.at"), SIGN: F.col("_move.sign")}).drop("_move")
+
+
 def trailing_counts(
     df: DataFrame,
     keys: Sequence[str],
@@ -98,11 +113,12 @@ def trailing_counts(
     microsecond.
     """
     expanded, part = time_sliced(df, keys, ts, span_seconds, slice_seconds)
-    frame = part.orderBy(MICROS).rangeBetween(-(span_seconds * _MICRO - 1), 0)
+    so_far = part.orderBy(MICROS).rangeBetween(Window.unboundedPreceding, 0)
     return (
-        expanded.withColumn("trailing_count", F.count(F.lit(1)).over(frame))
-        .where(~F.col(CONTEXT))
-        .drop(MICROS, SLICE, CONTEXT)
+        with_departures(expanded, keys, span_seconds)
+        .withColumn("trailing_count", F.sum(SIGN).over(so_far))
+        .where(~F.col(CONTEXT) & (F.col(SIGN) == 1))
+        .drop(MICROS, SLICE, CONTEXT, SIGN)
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import int_div, norm, txn_date
 from fraudlens.functions.decimals import MEAN_TYPE, SUM_TYPE, mean_of
-from fraudlens.operators.sequence import CONTEXT, MICROS, SLICE, running_total, time_sliced
+from fraudlens.operators.sequence import CONTEXT, MICROS, SIGN, SLICE, running_total, time_sliced, with_departures
 from fraudlens.session import scratch_dir
 
 SECOND = 1_000_000
@@ -40,16 +40,16 @@ def training_features(txns: DataFrame, labels: DataFrame, logins: DataFrame) ->
         F.lit(None).cast("decimal(18,2)").alias("amount"), F.lit(True).alias("failed_login"),
     )
     sliced, part = time_sliced(events.unionByName(failed), ["account_id"], "txn_timestamp", DAY_SECONDS)
-    in_time = part.orderBy(MICROS)
-    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
-    last_day = in_time.rangeBetween(-DAY_SECONDS * SECOND, -1)
-    txn, own = ~F.col("failed_login"), ~F.col("failed_login") & ~F.col(CONTEXT)
-    here = sliced.withColumns({
-        "n": F.count_if(own).over(earlier), "amounts": F.count(F.when(own, F.col("amount"))).over(earlier),
-        "sum": F.sum(F.when(own, F.col("amount"))).over(earlier), "last": F.max(F.when(txn, F.col(MICROS))).over(earlier),
-        "day_count": F.count_if(txn).over(last_day), "day_amount": F.sum("amount").over(last_day),
-        "failed_logins_day": F.count_if("failed_login").over(last_day),
-    }).where(own)
+    earlier = part.orderBy(MICROS).rangeBetween(Window.unboundedPreceding, -1)
+    txn, own, came = ~F.col("failed_login"), ~F.col("failed_login") & ~F.col(CONTEXT), F.col(SIGN) == 1
+    # What came a day and more ago counts against the day's totals, so they need no window of their own.
+    of_day = lambda condition, value: F.sum(F.when(condition, value)).over(earlier)
+    here = with_departures(sliced, ["account_id"], DAY_SECONDS).withColumns({
+        "n": F.count_if(own & came).over(earlier), "amounts": F.count(F.when(own & came, F.col("amount"))).over(earlier),
+        "sum": F.sum(F.when(own & came, F.col("amount"))).over(earlier), "last": F.max(F.when(txn & came, F.col(MICROS))).over(earlier),
+        "day_count": F.coalesce(of_day(txn, F.col(SIGN)), F.lit(0)), "day_amount": of_day(txn, F.when(came, F.col("amount")).otherwise(-F.col("amount"))),
+        "failed_logins_day": F.coalesce(of_day(F.col("failed_login"), F.col(SIGN)), F.lit(0)),
+    }).where(own & came)
     before = Window.partitionBy("account_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = sliced.where(own).groupBy("account_id", SLICE).agg(
         F.count("*").alias("n"), F.count("amount").alias("amounts"), F.sum("amount").alias("sum"), F.max(MICROS).alias("last")

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from builders import table, ts, txn
 from fraudlens import jobs
-from fraudlens.plans import activity, history, networks
+from fraudlens.plans import activity, behaviour, history, networks
 from fraudlens.sources.versions import read_latest
 
 
@@ -29,6 +30,15 @@ def test_later_rows_change_no_feature(spark):
     assert all(r == whole[r.transaction_id] for r in some)
 
 
+def test_no_feature_window_slides(spark, capsys):
+    """A sliding window adds up a busy account's whole day again for each of its rows."""
+    txns, labels, logins = (table(spark, name, []) for name in ("txns", "transaction_labels", "logins"))
+    history.training_features(txns, labels, logins).explain("extended")
+    behaviour.rolling_velocity(txns).explain("extended")
+    frames = re.findall(r"specifiedwindowframe\((\w+), ([^,]+),", capsys.readouterr().out)
+    assert frames and {start for _, start in frames} == {"unboundedpreceding$()"}
+
+
 def test_name_keys_are_not_sent_to_every_task(spark, capsys):
     """Made-up names: tables this small would be broadcast if nothing kept the joins from it."""
     people = table(spark, "customers", [{"customer_id": k, "first_name": f"name{k}", "last_name": "x", "email": f"{k}@mail.test", "date_of_birth": dt.date(1990, 1, 1)} for k in range(50)])
