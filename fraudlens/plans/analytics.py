@@ -199,13 +199,17 @@ def amount_quantiles(t: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_merchant_reach(t: DataFrame, accounts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per merchant (null merchant is one row)."""
+def approx_merchant_reach(t: DataFrame, accounts: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct customers per merchant (null merchant is one row).
+
+    A sketch has 2^``precision`` registers at most, for a standard error of 0.7%. It starts as a short list, so the
+    many merchants with few customers take little memory.
+    """
     pairs = t.select("merchant_id", "account_id").distinct()
     return (
         pairs.join(accounts.select("account_id", "customer_id"), "account_id")
         .groupBy("merchant_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).cast("double").alias("approx_customers"))
     )
 
 

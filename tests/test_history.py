@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import table, ts, txn
 from fraudlens import jobs
-from fraudlens.plans import activity, behaviour, history, networks
+from fraudlens.plans import activity, analytics, behaviour, history, networks
 from fraudlens.sources.versions import read_latest
 
 
@@ -110,6 +110,17 @@ def test_active_customers_from_stored_days(spark):
     assert abs(some / len(set().union(*(active[d] for d in range(2, 12)))) - 1) < 0.05
 
 
+def test_merchant_reach_with_small_sketches(spark, capsys):
+    """Made-up customers: one busy merchant, and many with a few customers, whose sketches must stay short."""
+    rows = [txn(k, "2024-01-01 00:00:00", account=k, merchant_id=0 if k < 3000 else k // 3) for k in range(6000)]
+    accounts = table(spark, "accounts", [{"account_id": k, "customer_id": k} for k in range(6000)])
+    reach = analytics.approx_merchant_reach(table(spark, "txns", rows), accounts)
+    found = {r.merchant_id: r.approx_customers for r in reach.collect()}
+    assert abs(found.pop(0) / 3000 - 1) < 0.05 and len(found) == 1000 and all(abs(n - 3) < 0.15 for n in found.values())
+    reach.explain()
+    assert "ObjectHashAggregate" in capsys.readouterr().out  # it goes over to sorting when it holds many sketches
+
+
 def test_customer_history_grows_by_changes_only(spark, sf0001, tmp_path):
     path = str(tmp_path / "history")
     first = sorted(map(repr, jobs.customer_history(spark, sf0001, path).collect()))
