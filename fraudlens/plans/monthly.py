@@ -20,9 +20,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.functions import txn_date
 from fraudlens.functions.decimals import money_sum
 from fraudlens.operators.latest import current_transactions
 from fraudlens.plans import behaviour, maintenance, rules
+from fraudlens.sources.writer import DATE_COLUMN
 
 SUMMARY = (
     "arrival_month date, new_transactions bigint, corrected_transactions bigint, stored_transactions bigint, "
@@ -44,6 +46,17 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if done is not None else None
 
 
+def _around(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the batch's days and of the days next to them.
+
+    Whatever is new to alert has a row of the batch in it, and no rule looks further than from one day to the next.
+    Older days have been judged with the months before.
+    """
+    days = {r[0] for r in batch.select(txn_date("txn_timestamp")).distinct().collect() if r[0] is not None}
+    near = sorted({day + dt.timedelta(days=k) for day in days for k in (-1, 0, 1)})
+    return stored.where(F.col(DATE_COLUMN).isNull() | F.col(DATE_COLUMN).isin(near))
+
+
 def run_month(txns: DataFrame, state: str, month: dt.date, earlier: list[dt.date]) -> None:
     """Apply the rows that arrived in ``month`` after those of the ``earlier`` months. A finished month stays as it is."""
     spark, table = txns.sparkSession, f"{state}/txns"
@@ -65,8 +78,9 @@ def run_month(txns: DataFrame, state: str, month: dt.date, earlier: list[dt.date
         maintenance.create_transaction_table(current_transactions(batch), table)
     stored = spark.read.parquet(table)
 
-    amounts = rules.large_amounts(stored).select(F.lit("amount").alias("kind"), F.col("transaction_id").alias("id"))
-    velocity = behaviour.rolling_velocity(stored).select(F.lit("velocity").alias("kind"), F.col("account_id").alias("id"))
+    changed = _around(stored, batch)
+    amounts = rules.large_amounts(changed).select(F.lit("amount").alias("kind"), F.col("transaction_id").alias("id"))
+    velocity = behaviour.rolling_velocity(changed).select(F.lit("velocity").alias("kind"), F.col("account_id").alias("id"))
     raised = amounts.unionByName(velocity)
     if earlier:
         raised = raised.join(spark.read.parquet(*(f"{state}/alerts/{m}" for m in earlier)), ["kind", "id"], "left_anti")

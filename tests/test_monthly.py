@@ -56,3 +56,12 @@ def test_last_month_holds_the_current_transactions(spark, sf0001):
     last = jobs.monthly_alert_run(spark, sf0001).orderBy(F.desc("arrival_month")).first()
     current = jobs.BankTables(spark, sf0001).current_txns.agg(F.count("*"), F.sum("amount")).first()
     assert (last.stored_transactions, last.stored_amount) == tuple(current)
+
+
+def test_rules_read_only_the_days_around_new_rows(spark, tmp_path, monkeypatch):
+    """Made-up arrivals: the second month brings one row, far from the five stored before."""
+    read, velocity = [], monthly.behaviour.rolling_velocity
+    monkeypatch.setattr(monthly.behaviour, "rolling_velocity", lambda t: read.append(t.count()) or velocity(t))
+    rows = [txn(k, "2024-01-02 10:00:00", created_at=came(1)) for k in range(5)] + [txn(9, "2024-02-10 10:00:00", created_at=came(2))]
+    monthly.run_months(table(spark, "txns", rows), str(tmp_path))
+    assert read == [5, 1]
