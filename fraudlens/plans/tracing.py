@@ -118,7 +118,8 @@ def fraud_proximity(
     The walker follows links between accounts with a successful transfer in either direction, all equally
     likely, and goes back to a random source with probability ``restart``, or always where there is no link.
     What it brings to an account in each step is added up until two steps in a row bring every account less
-    than ``precision`` of its sum, which keeps the result within 1% of the exact share.
+    than ``precision`` of its sum, which keeps the result within 1% of the exact share. Every step meets the links
+    in a shuffle: sent to all tasks, the accounts would pass through the driver once a step.
     """
     spark, folder = txns.sparkSession, scratch_dir(txns.sparkSession, "proximity")
     pairs = successful(transfers).select(F.col("from_account").alias("a"), F.col("to_account").alias("b"))
@@ -129,10 +130,10 @@ def fraud_proximity(
     walk = _store(sources, f"{folder}/0")
     for step in count(1):
         for _ in range(steps_per_round):
-            moved = links.join(walk.where("brought > 0"), F.col("a") == F.col("account_id")).groupBy(F.col("b").alias("account_id"))
+            moved = links.join(walk.where("brought > 0").hint("merge"), F.col("a") == F.col("account_id")).groupBy(F.col("b").alias("account_id"))
             moved = moved.agg(F.sum(F.col("brought") * F.col("weight")).alias("more"))
             more, so_far = F.coalesce("more", F.lit(0.0)), F.coalesce("total", F.lit(0.0))
-            walk = walk.join(moved, "account_id", "full").select(
+            walk = walk.hint("merge").join(moved, "account_id", "full").select(
                 "account_id", (so_far + more).alias("total"), more.alias("brought"), F.coalesce("brought", F.lit(0.0)).alias("earlier"),
                 F.coalesce("is_source", F.lit(False)).alias("is_source"),
             )

@@ -100,6 +100,19 @@ def test_proximity_matches_a_dense_solution(spark):
     assert {r.account_id for r in got if r.is_source} == {5, 100, 999}
 
 
+def test_no_step_sends_accounts_to_every_task(spark, monkeypatch):
+    plans, store = [], tracing._store
+
+    def keep(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, path)
+
+    monkeypatch.setattr(tracing, "_store", keep)
+    txns, labels = table(spark, "txns", [txn(1, "2024-01-05 00:00:00", account=3)]), table(spark, "transaction_labels", [{"transaction_id": 1, "is_fraud": True}])
+    tracing.fraud_proximity(txns, labels, table(spark, "transfers", random_transfers(5, 9, 20)))
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans[2:])
+
+
 def test_tables_without_fraud_or_transfers(spark):
     txns, labels = table(spark, "txns", [txn(1, "2024-01-05 00:00:00")]), table(spark, "transaction_labels", [{"transaction_id": 1, "is_fraud": False}])
     none = table(spark, "transfers", [])
