@@ -148,14 +148,14 @@ FRAUD_MONEY_TRAIL_SQL = """WITH RECURSIVE t AS (
   SELECT * FROM txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1
 ),
 sources AS (
-  SELECT account_id, min(txn_timestamp) AS at FROM t
+  SELECT account_id, min(txn_timestamp) AS since FROM t
   WHERE transaction_id IN (SELECT transaction_id FROM transaction_labels WHERE is_fraud) GROUP BY account_id
 ),
-reached(account_id, at) AS (
-  SELECT account_id, at FROM sources
+reached(account_id, since) AS (
+  SELECT account_id, since FROM sources
   UNION
   SELECT to_account, transfer_timestamp FROM reached JOIN transfers ON from_account = account_id
-  WHERE transfer_timestamp >= at AND lower(trim(status)) = 'success'
+  WHERE transfer_timestamp >= since AND lower(trim(status)) = 'success'
 )
-SELECT account_id, min(at) AS reached_at, account_id IN (SELECT account_id FROM sources) AS is_source
+SELECT account_id, min(since) AS reached_at, account_id IN (SELECT account_id FROM sources) AS is_source
 FROM reached GROUP BY account_id"""
