@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     Ids can be missing or repeat, so rows are told apart by a number that is stored with them first.
     """
     folder = scratch_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     rows = spark.read.parquet(folder)
     groups = near_copies.near_copy_groups(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))

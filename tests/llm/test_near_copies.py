@@ -1,7 +1,11 @@
 import random
 import re
+import tracemalloc
 
-from fraudlens.llm.near_copies import near_copy_groups
+import numpy as np
+
+from fraudlens.llm.near_copies import near_copy_groups, shared_shingles
+from fraudlens.session import small_batches
 
 
 def expected(rows):
@@ -55,3 +59,28 @@ def test_chains_of_edited_texts_of_every_size(spark):
 def test_odd_rows(odd_documents, no_documents):
     check(odd_documents)
     assert near_copy_groups(no_documents).count() == 0
+
+
+def test_counting_shingles_takes_less_memory_than_the_sets():
+    numbers = np.random.default_rng(5)
+    sets = [np.unique(numbers.integers(0, 1 << 64, 5000, np.uint64)) for _ in range(400)]
+    sets += [s[::2] for s in sets[:50]] + [sets[0][:10]]
+    tracemalloc.start()
+    counts = {int(h): int(k) for found, n in shared_shingles(sets) for h, k in zip(found[:5], n[:5])}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts and peak < sum(s.nbytes for s in sets) / 2
+    found, n = np.unique(np.concatenate(sets), return_counts=True)
+    whole = [(f.tolist(), k.tolist()) for f, k in shared_shingles(sets)]
+    assert [h for f, _ in whole for h in f] == found[n > 1].tolist()
+    assert [k for _, c in whole for k in c] == n[n > 1].tolist()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('long text ', 1000) AS text")
+    sizes = lambda batches: (b.assign(n=len(b))[["n"]][:1] for b in batches)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with small_batches(spark):
+        largest = texts.mapInPandas(sizes, "n long").agg({"n": "max"}).first()[0]
+    assert largest < 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
